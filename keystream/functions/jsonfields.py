@@ -50,7 +50,7 @@ def _path(name: str) -> str:
 
 def _jtype(v: Column, name: str) -> Column:
     """JSON type name of a field: NULL when absent, 'VOID' for JSON null."""
-    return F.schema_of_variant(F.variant_get(v, _path(name)))
+    return F.schema_of_variant(F.variant_get(v, _path(name), "variant"))
 
 
 def _exact_number(v: Column, name: str) -> Column:

@@ -349,3 +349,203 @@ def processing_time_window_counts(spark: SparkSession, base: str, seconds: int =
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return ------------------------------------
+
+# An 8-byte big-endian signed long read from a BLOB column named value.
+_SQL_I64 = ("CASE WHEN octet_length(value) = 8 THEN CAST(CASE WHEN CAST(('0x' || hex(value)) AS UBIGINT) "
+            "> 9223372036854775807 THEN CAST(('0x' || hex(value)) AS UBIGINT)::HUGEINT - 18446744073709551616 "
+            "ELSE CAST(('0x' || hex(value)) AS UBIGINT)::HUGEINT END AS BIGINT) END")
+
+
+def _sql_win(col: str, seconds: int) -> str:
+    return f"to_timestamp(floor(epoch_us({col}) / {seconds * 1_000_000}) * {seconds})"
+
+
+_SQL_READINGS = f"""
+r AS (SELECT DISTINCT "partition", "offset", key, value, "timestamp" FROM long_records
+      WHERE topic = 'longs' AND key IS NOT NULL AND octet_length(value) = 8),
+rd AS (SELECT "partition", "offset", key AS key_bytes, decode(key) AS key, "timestamp" AS ts,
+              {_SQL_I64} AS value FROM r)"""
+
+WINDOW_AVERAGES_10S_SQL = f"""
+WITH {_SQL_READINGS},
+a AS (SELECT key, {_sql_win('ts', 10)} AS window_start, count(*) AS n, CAST(sum(value) AS BIGINT) AS total
+      FROM rd GROUP BY 1, 2)
+SELECT key, window_start, n, total, CAST(total AS DOUBLE) / n AS avg,
+       CAST(CAST(total AS DOUBLE) / n AS VARCHAR) AS message FROM a
+"""
+
+WINDOW_AVERAGES_1S_SQL = f"""
+WITH {_SQL_READINGS}
+SELECT key, {_sql_win('ts', 1)} AS window_start, count(*) AS n, CAST(sum(value) AS BIGINT) AS total,
+       CAST(sum(value) AS DOUBLE) / count(*) AS avg FROM rd GROUP BY 1, 2
+"""
+
+WINDOW_REVISIONS_SQL = f"""
+WITH {_SQL_READINGS},
+w AS (SELECT *, {_sql_win('ts', 10)} AS window_start FROM rd)
+SELECT "partition", "offset", key, window_start,
+       count(*) OVER (PARTITION BY key, window_start ORDER BY "partition", "offset") AS n,
+       CAST(sum(value) OVER (PARTITION BY key, window_start ORDER BY "partition", "offset") AS BIGINT) AS total,
+       CAST(sum(value) OVER (PARTITION BY key, window_start ORDER BY "partition", "offset") AS DOUBLE)
+         / count(*) OVER (PARTITION BY key, window_start ORDER BY "partition", "offset") AS avg,
+       coalesce(max(window_start) OVER (PARTITION BY key ORDER BY "partition", "offset"
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > window_start, false) AS is_late
+FROM w
+"""
+
+VALUE_CODEC_SQL = f"""
+SELECT topic, "partition", "offset", decode(key) AS key, {_SQL_I64} AS value,
+       CASE WHEN value IS NULL THEN 'null' WHEN octet_length(value) = 8 THEN 'ok' ELSE 'bad_length' END AS status
+FROM (SELECT DISTINCT * FROM long_records)
+"""
+
+_SQL_DECODED_LONGS = f"""
+d AS (SELECT "partition", "offset", key, {_SQL_I64} AS value, "timestamp"
+      FROM (SELECT DISTINCT * FROM long_records WHERE topic = 'longs'))"""
+
+RANGE_FILTER_SQL = f"WITH {_SQL_DECODED_LONGS} SELECT * FROM d WHERE value BETWEEN 0 AND 500"
+
+RANGE_FILTER_NOT_SQL = f"WITH {_SQL_DECODED_LONGS} SELECT * FROM d WHERE NOT coalesce(value BETWEEN 0 AND 500, false)"
+
+TOPIC_HEAD_SQL = """
+SELECT topic, "partition", "offset", key, value, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS rn
+  FROM (SELECT DISTINCT * FROM long_records)) WHERE rn <= 100
+"""
+
+KEY_STATS_SQL = f"""
+WITH {_SQL_READINGS}
+SELECT key, count(*) AS n, CAST(sum(value) AS BIGINT) AS total, min(value) AS min_value, max(value) AS max_value,
+       CAST(sum(value) AS DOUBLE) / count(*) AS avg, min(ts) AS first_ts, max(ts) AS last_ts
+FROM rd GROUP BY key
+"""
+
+
+def _sql_long_table(topic: str, name: str) -> str:
+    return f"""(SELECT key, {name} FROM (
+      SELECT key, {_SQL_I64} AS {name}, value IS NULL AS deleted,
+             row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+      FROM (SELECT DISTINCT * FROM long_records WHERE topic = '{topic}' AND key IS NOT NULL
+            AND (value IS NULL OR octet_length(value) = 8))) WHERE rn = 1 AND NOT deleted)"""
+
+
+def _sql_table_join(how: str) -> str:
+    return f"""
+SELECT decode(coalesce(r.key, l.key)) AS key, r.reading, l."limit", l."limit" - r.reading AS headroom
+FROM {_sql_long_table('longs', 'reading')} r {how} JOIN {_sql_long_table('long-limits', '"limit"')} l ON r.key = l.key
+"""
+
+
+TABLE_JOIN_INNER_SQL = _sql_table_join("INNER")
+TABLE_JOIN_LEFT_SQL = _sql_table_join("LEFT")
+TABLE_JOIN_OUTER_SQL = _sql_table_join("FULL OUTER")
+
+
+def _sql_stream_join(how: str) -> str:
+    return f"""
+WITH {_SQL_READINGS},
+lr AS (SELECT DISTINCT "partition", "offset", key, value, "timestamp" FROM long_records
+       WHERE topic = 'long-limits' AND key IS NOT NULL AND octet_length(value) = 8),
+ld AS (SELECT "partition" AS limit_partition, "offset" AS limit_offset, key AS lkey, "timestamp" AS limit_ts,
+              {_SQL_I64} AS "limit" FROM lr)
+SELECT decode(coalesce(rd.key_bytes, ld.lkey)) AS key, rd."partition" AS reading_partition,
+       rd."offset" AS reading_offset, rd.ts AS reading_ts, rd.value AS reading,
+       limit_partition, limit_offset, limit_ts, "limit"
+FROM rd {how} JOIN ld ON rd.key_bytes = ld.lkey
+  AND abs(epoch_us(rd.ts) - epoch_us(ld.limit_ts)) <= 10000000
+"""
+
+
+STREAM_JOIN_INNER_SQL = _sql_stream_join("INNER")
+STREAM_JOIN_LEFT_SQL = _sql_stream_join("LEFT")
+STREAM_JOIN_OUTER_SQL = _sql_stream_join("FULL OUTER")
+
+_SQL_AS_OF = f"""
+WITH {_SQL_READINGS},
+ch AS (SELECT DISTINCT "partition", "offset", key, value, "timestamp" FROM long_records
+       WHERE topic = 'long-limits' AND key IS NOT NULL AND (value IS NULL OR octet_length(value) = 8)),
+cd AS (SELECT key AS ckey, "timestamp" AS cts, "partition" AS cp, "offset" AS co, {_SQL_I64} AS lim FROM ch),
+m AS (SELECT rd.*, cd.lim, cd.cts,
+             row_number() OVER (PARTITION BY rd."partition", rd."offset"
+                                ORDER BY cd.cts DESC NULLS LAST, cd.cp DESC NULLS LAST, cd.co DESC NULLS LAST) AS rn
+      FROM rd LEFT JOIN cd ON rd.key_bytes = cd.ckey AND cd.cts <= rd.ts),
+lk AS (SELECT "partition", "offset", key, ts, value AS reading, lim AS "limit", cts AS limit_ts FROM m WHERE rn = 1)"""
+
+READING_LIMIT_LOOKUP_SQL = _SQL_AS_OF + "\nSELECT * FROM lk\n"
+
+LIMIT_BREACH_COUNTS_SQL = _SQL_AS_OF + f"""
+SELECT key, {_sql_win('ts', 3600)} AS window_start, count(*) AS readings, count("limit") AS limited,
+       count(*) FILTER (WHERE reading > "limit") AS breaches FROM lk GROUP BY 1, 2
+"""
+
+TOPIC_COMPACT_SQL = """
+SELECT "partition", "offset", key, value, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY "partition", key ORDER BY "offset" DESC) AS rn
+  FROM (SELECT DISTINCT * FROM long_records WHERE topic = 'long-limits' AND key IS NOT NULL))
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+COPARTITION_CHECK_SQL = """
+WITH c AS (SELECT topic, key, "partition", count(*) AS c FROM (SELECT DISTINCT * FROM long_records)
+           WHERE key IS NOT NULL GROUP BY 1, 2, 3),
+m AS (SELECT topic, key, list_sort(list("partition")) AS partitions, CAST(sum(c) AS BIGINT) AS records,
+             arg_max("partition", c * 100000 - "partition") AS main_partition, max(c) AS main_c
+      FROM c GROUP BY 1, 2)
+SELECT topic, decode(key) AS key, partitions, records, main_partition, records - main_c AS stray
+FROM m WHERE len(partitions) >= 2
+"""
+
+REDELIVERY_DEDUP_SQL = """
+SELECT topic, min_by("partition", "partition" * 1e15 + "offset") AS "partition",
+       min_by("offset", "partition" * 1e15 + "offset") AS "offset", key, value, "timestamp", count(*) AS copies
+FROM (SELECT DISTINCT * FROM long_records) GROUP BY topic, key, value, "timestamp"
+"""
+
+MINUTE_COUNTS_SQL = f"""
+SELECT topic, decode(key) AS key, {_sql_win('"timestamp"', 60)} AS window_start, count(*) AS n,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones
+FROM (SELECT DISTINCT * FROM long_records) WHERE key IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+SITE_TOTALS_SQL = f"""
+WITH {_SQL_READINGS}
+SELECT split_part(key, '/', 1) AS site, {_sql_win('ts', 3600)} AS window_start, count(*) AS n,
+       CAST(sum(value) AS BIGINT) AS total, count(DISTINCT key_bytes) AS keys FROM rd GROUP BY 1, 2
+"""
+
+VALUE_CHANGES_SQL = f"""
+WITH {_SQL_READINGS},
+p AS (SELECT "partition", "offset", key, ts, value,
+             lag(value) OVER (PARTITION BY key ORDER BY "partition", "offset") AS prev_value FROM rd)
+SELECT * FROM p WHERE prev_value IS NULL OR value <> prev_value
+"""
+
+LATENESS_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM long_records),
+p AS (SELECT topic, "partition", greatest(coalesce(max(epoch_us("timestamp")) OVER (PARTITION BY topic, "partition"
+         ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - epoch_us("timestamp"), 0), 0) AS lat
+      FROM d)
+SELECT topic, "partition", count(*) AS records, count(*) FILTER (WHERE lat > 10000000) AS late,
+       CAST(floor(max(lat) / 1000) AS BIGINT) AS max_lateness_ms, count(*) FILTER (WHERE lat > 0) AS out_of_order
+FROM p GROUP BY 1, 2
+"""
+
+REPLAY_ALL_SQL = """
+SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp", timestamp_type FROM long_records WHERE topic = 'longs'
+"""
+
+ARCHIVE_SQL = """
+SELECT topic, "partition", "offset", key, value, "timestamp", timestamp_type,
+       CAST(to_timestamp(floor(epoch_us("timestamp") / 86400000000) * 86400) AT TIME ZONE 'UTC' AS DATE) AS date
+FROM (SELECT DISTINCT * FROM long_records)
+"""
+
+MIRROR_SQL = """
+SELECT topic, "partition", "offset" AS source_offset,
+       row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") - 1 AS target_offset,
+       key, value, "timestamp", timestamp_type
+FROM (SELECT DISTINCT * FROM long_records)
+"""
