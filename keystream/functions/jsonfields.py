@@ -134,3 +134,43 @@ PERSON_FIELDS = [
 ]
 NUMBER_FIELDS = [Field("nr", "int")]
 UPDATE_FIELDS = [Field("name", "string"), Field("count", "int")]
+
+
+# --- the same checks in DuckDB SQL, for reference queries ------------------------------------------
+
+def duckdb_check(j: str, fields: list[Field]) -> tuple[str, dict[str, str]]:
+    """SQL for the record error and typed field values of JSON text ``j`` (already null when invalid)."""
+    miss, wrong, out, vals = [], [], [], {}
+    for f in fields:
+        p = f"'{_path(f.name)}'"
+        t = f"json_type({j}, {p})"
+        present = f"({t} IS NOT NULL AND {t} <> 'NULL')"
+        if f.required:
+            miss.append(f"({t} IS NULL OR {t} = 'NULL')")
+        if f.kind in ("string", "boolean"):
+            want = "VARCHAR" if f.kind == "string" else "BOOLEAN"
+            bad = f"({present} AND {t} <> '{want}')"
+            ok_val = (f"json_extract_string({j}, {p})" if f.kind == "string"
+                      else f"CAST(json_extract_string({j}, {p}) AS BOOLEAN)")
+            rng = "false"
+        else:
+            lo, hi = INT_BOUNDS if f.kind == "int" else LONG_BOUNDS
+            num = f"CAST(json_extract_string({j}, {p}) AS DOUBLE)"
+            dec = f"TRY_CAST(json_extract_string({j}, {p}) AS DECIMAL(38,0))"
+            bad = (f"({present} AND NOT ({t} IN ('BIGINT', 'UBIGINT') OR "
+                   f"({t} = 'DOUBLE' AND isfinite({num}) AND {num} = floor({num})) OR ({t} = 'DOUBLE' AND NOT isfinite({num}))))")
+            inr = (f"(CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN {dec} BETWEEN {lo} AND {hi} "
+                   f"ELSE {num} BETWEEN {float(lo)} AND {float(hi)} AND {num} < {float(hi)} + 1 END)")
+            rng = f"({present} AND NOT {bad} AND NOT coalesce({inr}, false))"
+            ok_val = (f"CAST(CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN {dec} ELSE CAST({num} AS DECIMAL(38,0)) END "
+                      f"AS {'INTEGER' if f.kind == 'int' else 'BIGINT'})")
+        if not f.required and not f.null_ok:
+            bad = f"({bad} OR {t} = 'NULL')"
+        wrong.append(bad)
+        out.append(rng)
+        vals[f.name] = ok_val
+    err = (f"CASE WHEN {j} IS NULL OR json_type({j}) <> 'OBJECT' THEN 'malformed' "
+           f"WHEN {' OR '.join(miss) if miss else 'false'} THEN 'missing_field' "
+           f"WHEN {' OR '.join(wrong)} THEN 'wrong_type' "
+           f"WHEN {' OR '.join(out)} THEN 'out_of_range' END")
+    return err, {k: f"CASE WHEN ({err}) IS NULL THEN {v} END" for k, v in vals.items()}

@@ -105,3 +105,66 @@ def typed_scan(records: DataFrame) -> DataFrame:
 
 def topic_typed_scan(spark: SparkSession, base: str) -> DataFrame:
     return typed_scan(distinct_records(_records(spark, base)))
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return ------------------------------------
+
+def _sql_numbers() -> str:
+    from keystream.functions.jsonfields import duckdb_check
+    err, vals = duckdb_check("j", NUMBER_FIELDS)
+    return f"""
+src AS (SELECT DISTINCT "partition", "offset", key, value, "timestamp" FROM counter_records
+        WHERE topic = 'add-number' AND key IS NOT NULL AND value IS NOT NULL),
+js AS (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM src),
+num AS (SELECT "partition", "offset", key, "timestamp" AS ts, {vals['nr']} AS nr, {err} AS error FROM js),
+nums AS (SELECT * FROM num WHERE error IS NULL)"""
+
+
+NUMBER_COUNTS_SQL = f"WITH {_sql_numbers()} SELECT key, count(*) AS n FROM nums GROUP BY key"
+
+KEY_COUNT_LOOKUP_SQL = f"""
+WITH {_sql_numbers()},
+wanted AS (SELECT unnest(['counter-total', 'counter-0001', 'no-such-key']) AS key),
+c AS (SELECT key, count(*) AS n FROM nums GROUP BY key)
+SELECT w.key, c.n FROM wanted w LEFT JOIN c ON w.key = c.key
+"""
+
+RUNNING_SUMS_SQL = f"""
+WITH {_sql_numbers()}
+SELECT "partition", "offset", key, nr,
+       CAST(sum(nr) OVER (PARTITION BY key ORDER BY "partition", "offset") AS BIGINT) AS running_sum FROM nums
+"""
+
+INT_WRAP_SUMS_SQL = f"""
+WITH {_sql_numbers()},
+s AS (SELECT key, count(*) AS n, CAST(sum(nr) AS BIGINT) AS total_long FROM nums GROUP BY key)
+SELECT key, n, CAST(((total_long::HUGEINT + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INTEGER)
+       AS total_int, total_long FROM s
+"""
+
+PRINTOUT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM counter_records),
+n AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY "timestamp", "partition", "offset") AS n FROM d)
+SELECT topic, "partition", "offset", n,
+       '==> [' || topic || ' - ' || n || '] ==> key=''' || coalesce(key, 'null') || ''', value='''
+       || coalesce(value, 'null') || '''' AS line FROM n
+"""
+
+
+def _sql_typed_scan() -> str:
+    from keystream.functions.jsonfields import duckdb_check
+    ne, nv = duckdb_check("j", NUMBER_FIELDS)
+    ue, uv = duckdb_check("j", UPDATE_FIELDS)
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM counter_records),
+js AS (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM d)
+SELECT topic, "partition", "offset", "timestamp" AS ts, key,
+       CASE WHEN topic = 'add-number' THEN {nv['nr']} END AS nr,
+       CASE WHEN topic = 'updates' THEN {uv['name']} END AS name,
+       CASE WHEN topic = 'updates' THEN {uv['count']} END AS count,
+       CASE WHEN value IS NULL THEN 'null_value' WHEN topic = 'add-number' THEN {ne} ELSE {ue} END AS error
+FROM js WHERE topic IN ('add-number', 'updates')
+"""
+
+
+TYPED_SCAN_SQL = _sql_typed_scan()

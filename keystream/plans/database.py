@@ -36,3 +36,22 @@ def exportable_persons(messages: DataFrame) -> DataFrame:
 
 def topic_db_export(spark: SparkSession, base: str) -> DataFrame:
     return exportable_persons(read_table(spark, base, "person_messages"))
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return ------------------------------------
+
+INCREMENTAL_INGEST_SQL = "SELECT id, name, age, married, created_at, updated_at FROM person_rows WHERE id > 0"
+
+
+def _sql_topic_export() -> str:
+    from keystream.functions.jsonfields import PERSON_FIELDS, duckdb_check
+    e, v = duckdb_check("j", PERSON_FIELDS)
+    return f"""
+SELECT topic, "partition", "offset", {v['id']} AS id, {v['name']} AS name, {v['age']} AS age,
+       {v['married']} AS married, coalesce({v['children']}, 0) AS children
+FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM (SELECT DISTINCT * FROM person_messages)
+      WHERE value IS NOT NULL) WHERE ({e}) IS NULL
+"""
+
+
+TOPIC_EXPORT_SQL = _sql_topic_export()

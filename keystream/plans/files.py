@@ -118,3 +118,47 @@ def write_export_files(rendered: DataFrame, folder: str) -> None:
              .agg(F.sort_array(F.collect_list(F.struct("id", "text"))).alias("__recs"))
              .select("format", "file_no", F.array_join(F.col("__recs.text"), sep).alias("value")))
     files.repartition("format", "file_no").write.mode("errorifexists").partitionBy("format", "file_no").text(folder)
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return ------------------------------------
+
+LINE_INGEST_SQL = "SELECT path, line_no, regexp_replace(line, '\\r$', '') AS value FROM file_lines"
+
+
+def _sql_exported_parse() -> str:
+    from keystream.functions.jsonfields import duckdb_check
+    e, v = duckdb_check("j", EXPORT_FIELDS)
+    tup = SQL_TUPLE_PATTERN.replace("'", "''")
+    return f"""
+WITH t AS (SELECT path, line_no,
+                  CASE WHEN ends_with(path, '.json') THEN 'json' WHEN ends_with(path, '.sql') THEN 'sql'
+                       WHEN ends_with(path, '.txt') THEN 'txt' END AS kind,
+                  trim(regexp_replace(line, '\\r$', ''), ' ') AS t FROM file_lines),
+p AS (SELECT *, CASE WHEN kind = 'json' AND json_valid(t) THEN t END AS j,
+             regexp_extract(t, '{tup}', 1) AS sql_name,
+             TRY_CAST(regexp_extract(t, '{tup}', 2) AS BIGINT) AS sql_age
+      FROM t WHERE t <> ''),
+o AS (SELECT *, CASE WHEN kind = 'json' THEN ({e}) IS NULL
+                     WHEN kind = 'sql' THEN regexp_matches(t, '{tup}') AND sql_age IS NOT NULL
+                     WHEN kind = 'txt' THEN regexp_matches(t, '{UUID_PATTERN}') ELSE false END AS ok FROM p)
+SELECT path, line_no, kind,
+       CASE WHEN ok THEN (CASE WHEN kind = 'json' THEN {v['name']} WHEN kind = 'sql' THEN sql_name ELSE t END) END AS name,
+       CASE WHEN ok THEN (CASE WHEN kind = 'json' THEN {v['age']} WHEN kind = 'sql' THEN sql_age END) END AS age,
+       CASE WHEN NOT ok THEN 'malformed' END AS error FROM o
+"""
+
+
+EXPORTED_PARSE_SQL = _sql_exported_parse()
+
+TOPIC_LINES_SQL = """
+SELECT DISTINCT "partition", "offset", coalesce(value, 'null') AS line FROM person_messages
+WHERE topic = 'person-created-json'
+"""
+
+EXPORT_ROWS_SQL = """
+WITH r AS (SELECT *, CAST((row_number() OVER (ORDER BY id) - 1) // 50000 AS INTEGER) AS file_no FROM person_rows)
+SELECT 'json' AS format, file_no, id, json_object('name', name, 'age', age)::VARCHAR AS text FROM r
+UNION ALL
+SELECT 'sql', file_no, id, '(' || CASE WHEN name IS NULL THEN 'NULL' ELSE '''' || replace(name, '''', '''''') || '''' END
+       || ', ' || coalesce(CAST(age AS VARCHAR), 'NULL') || ')' FROM r
+"""

@@ -105,3 +105,45 @@ def command_time_minute_counts(spark: SparkSession, base: str) -> DataFrame:
     return (c.groupBy(window_start(F.timestamp_millis("cmd_time"), 60).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("entity_id").alias("entities"))
             .withColumn("repeats", F.col("n") - F.col("entities")))
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return ------------------------------------
+
+def _sql_events(where: str) -> str:
+    from keystream.functions.jsonfields import duckdb_check
+    e, v = duckdb_check("j", EVENT_FIELDS)
+    return f"""
+ev AS (SELECT *, {v['id']} AS p_id, {v['name']} AS p_name, {v['age']} AS p_age,
+              TRY_CAST(json_extract_string(j, '$.time') AS BIGINT) AS p_time
+       FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM person_journal WHERE {where})
+       WHERE ({e}) IS NULL)"""
+
+
+STATE_REBUILD_SQL = f"""
+WITH {_sql_events("event_manifest = 'PersonCreated'")},
+r AS (SELECT *, row_number() OVER (PARTITION BY persistence_id ORDER BY sequence_nr DESC, ordering DESC) AS rn FROM ev)
+SELECT substr(persistence_id, {len(ENTITY_PREFIX) + 1}) AS entity_id, p_id AS id, p_name AS name, p_age AS age,
+       sequence_nr AS last_sequence_nr, ordering AS last_ordering FROM r WHERE rn = 1
+"""
+
+CREATED_FEED_SQL = f"""
+WITH {_sql_events("tag = 'person-created'")}
+SELECT ordering, p_id AS key, p_id AS id, p_name AS name, p_age AS age, p_time AS time,
+       json_object('id', p_id, 'name', p_name, 'age', p_age, 'time', p_time)::VARCHAR AS message FROM ev
+"""
+
+COMMAND_HANDLING_SQL = f"""
+WITH known AS (SELECT DISTINCT substr(persistence_id, {len(ENTITY_PREFIX) + 1}) AS entity_id FROM person_journal
+               WHERE persistence_id LIKE '{ENTITY_PREFIX}%'),
+clock AS (SELECT max(epoch_us(written_at) // 1000) + 1 AS t FROM person_journal),
+c AS (SELECT *, row_number() OVER (PARTITION BY entity_id ORDER BY seq_nr) AS rn FROM person_commands),
+d AS (SELECT c.*, (c.rn = 1 AND k.entity_id IS NULL) AS accepted FROM c LEFT JOIN known k ON c.entity_id = k.entity_id)
+SELECT seq_nr, entity_id, accepted, CASE WHEN NOT accepted THEN 'exists' END AS reason, name, age,
+       CASE WHEN accepted THEN (SELECT t FROM clock) END AS time FROM d
+"""
+
+COMMAND_MINUTE_COUNTS_SQL = """
+SELECT to_timestamp(floor(cmd_time / 60000) * 60) AS window_start, count(*) AS n,
+       count(DISTINCT entity_id) AS entities, count(*) - count(DISTINCT entity_id) AS repeats
+FROM person_commands GROUP BY 1
+"""

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect, over views named after the tables) for the jobs whose result it
 can state. Each statement lives beside its job; this maps job names to them."""
 
-from keystream.plans import longs
+from keystream.plans import counters, database, files, journal, longs, persons, requests
 
 ORACLE_SQL: dict[str, str] = {
     "long_window_averages": longs.WINDOW_AVERAGES_10S_SQL,
@@ -30,4 +30,32 @@ ORACLE_SQL: dict[str, str] = {
     "topic_replay_from_offsets": longs.REPLAY_ALL_SQL,
     "topic_archive_daily": longs.ARCHIVE_SQL,
     "topic_mirror_copy": longs.MIRROR_SQL,
+    "number_key_counts": counters.NUMBER_COUNTS_SQL,
+    "key_count_lookup": counters.KEY_COUNT_LOOKUP_SQL,
+    "number_running_sums": counters.RUNNING_SUMS_SQL,
+    "number_sums_int_wrap": counters.INT_WRAP_SUMS_SQL,
+    "number_record_printout": counters.PRINTOUT_SQL,
+    "topic_typed_scan": counters.TYPED_SCAN_SQL,
+    "person_request_validate": requests.PERSON_REQUEST_VALIDATE_SQL,
+    "number_request_publish": requests.NUMBER_REQUEST_PUBLISH_SQL,
+    "request_outcome_hourly": requests.REQUEST_OUTCOME_HOURLY_SQL,
+    "person_schema_unify": persons.SCHEMA_UNIFY_SQL,
+    "person_latest_table": persons.LATEST_TABLE_SQL,
+    "person_table_merge": persons.LATEST_TABLE_SQL,
+    "person_changelog_project": persons.CHANGELOG_PROJECT_SQL,
+    "adult_person_table": persons.ADULT_TABLE_SQL,
+    "person_count_by_married": persons.COUNT_BY_MARRIED_SQL,
+    "name_dictionary_load": persons.NAME_DICTIONARY_SQL,
+    "person_state_rebuild": journal.STATE_REBUILD_SQL,
+    "person_created_feed": journal.CREATED_FEED_SQL,
+    "person_command_handling": journal.COMMAND_HANDLING_SQL,
+    "command_time_minute_counts": journal.COMMAND_MINUTE_COUNTS_SQL,
+    "file_line_ingest": files.LINE_INGEST_SQL,
+    "exported_line_parse": files.EXPORTED_PARSE_SQL,
+    "topic_file_export": files.TOPIC_LINES_SQL,
+    "person_export_files": files.EXPORT_ROWS_SQL,
+    "person_db_incremental_ingest": database.INCREMENTAL_INGEST_SQL,
+    "topic_db_export": database.TOPIC_EXPORT_SQL,
+    "person_request_commands": requests.PERSON_REQUEST_COMMANDS_SQL,
+    "person_request_publish": requests.PERSON_REQUEST_PUBLISH_SQL,
 }

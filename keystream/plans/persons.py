@@ -154,3 +154,54 @@ def rejected_persons(messages: DataFrame) -> DataFrame:
     """Records that do not fit, with their reason, for a rejects table."""
     return checked_persons(messages).where(F.col("error").isNotNull()).select(
         "topic", "partition", "offset", "key", "value", "error")
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return ------------------------------------
+
+def _sql_checked(where: str) -> str:
+    from keystream.functions.jsonfields import duckdb_check
+    e, v = duckdb_check("j", PERSON_FIELDS)
+    return f"""
+src AS (SELECT DISTINCT * FROM person_messages WHERE {where}),
+chk AS (SELECT *, {e} AS error, {v['id']} AS p_id, {v['name']} AS p_name, {v['age']} AS p_age,
+               {v['married']} AS p_married, CASE WHEN ({e}) IS NULL THEN coalesce({v['children']}, 0) END AS p_children
+        FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM src))"""
+
+
+SCHEMA_UNIFY_SQL = f"""
+WITH {_sql_checked('value IS NOT NULL')}
+SELECT topic, "partition", "offset", key, schema_id, p_id AS id, p_name AS name, p_age AS age,
+       p_married AS married, p_children AS children, error FROM chk
+"""
+
+_SQL_CHANGES = _sql_checked("key IS NOT NULL") + """,
+ch AS (SELECT *, value IS NULL AS deleted FROM chk WHERE value IS NULL OR error IS NULL),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key
+          ORDER BY "timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC) AS rn FROM ch)
+        WHERE rn = 1 AND NOT deleted)"""
+
+LATEST_TABLE_SQL = f"""
+WITH {_SQL_CHANGES}
+SELECT key, p_id AS id, p_name AS name, p_age AS age, p_married AS married, p_children AS children,
+       "timestamp" AS updated_at FROM cur
+"""
+
+CHANGELOG_PROJECT_SQL = f"""
+WITH {_SQL_CHANGES}
+SELECT topic, "partition", "offset", key, deleted, p_name AS name, p_age AS age FROM ch
+"""
+
+ADULT_TABLE_SQL = f"""
+WITH {_SQL_CHANGES}
+SELECT key, p_name AS name, p_age AS age, "timestamp" AS updated_at FROM cur WHERE p_age >= 18
+"""
+
+COUNT_BY_MARRIED_SQL = f"WITH {_SQL_CHANGES} SELECT p_married AS married, count(*) AS n FROM cur GROUP BY 1"
+
+NAME_DICTIONARY_SQL = """
+WITH d AS (SELECT CASE WHEN list IN ('first-female', 'first-male') THEN 'first' WHEN list = 'last' THEN 'last' END AS role,
+                  list, line_no, split_part(regexp_replace(line, '\\r$', ''), ',', 1) AS name,
+                  CASE WHEN list = 'first-male' THEN 1 ELSE 0 END AS lr FROM name_lines)
+SELECT role, CAST(row_number() OVER (PARTITION BY role ORDER BY lr, line_no) - 1 AS INTEGER) AS position,
+       list, line_no, name FROM d WHERE role IS NOT NULL AND name <> ''
+"""

@@ -97,3 +97,73 @@ def request_outcome_hourly(spark: SparkSession, base: str) -> DataFrame:
                  F.count(F.when(F.col("checked") & e.isNull(), 1)).alias("accepted"),
                  *[F.count(F.when(e == F.lit(k), 1)).alias(k)
                    for k in ("malformed", "missing_field", "wrong_type", "out_of_range")]))
+
+
+# --- reference SQL (DuckDB) stating what the jobs above return ------------------------------------
+
+def _sql_person_requests() -> str:
+    from keystream.functions.jsonfields import duckdb_check
+    ea, va = duckdb_check("j", API_PERSON_FIELDS)
+    et, vt = duckdb_check("j", TOPICS_PERSON_FIELDS)
+    return f"""
+pr AS (SELECT request_id, route, received_at,
+              CASE WHEN route = '{API_PERSON}' THEN {ea} ELSE {et} END AS error,
+              CASE WHEN route = '{API_PERSON}' THEN {va['name']} ELSE {vt['name']} END AS name,
+              CASE WHEN route = '{API_PERSON}' THEN CAST({va['age']} AS BIGINT) ELSE {vt['age']} END AS age
+       FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM create_requests
+             WHERE route IN ('{API_PERSON}', '{TOPICS_PERSON}')))"""
+
+
+def _sql_number_requests() -> str:
+    from keystream.functions.jsonfields import duckdb_check
+    e, v = duckdb_check("j", NUMBER_FIELDS)
+    return f"""
+nr AS (SELECT request_id, route, received_at, {e} AS error, {v['nr']} AS nr
+       FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM create_requests
+             WHERE route = '{TOPICS_NUMBER}'))"""
+
+
+PERSON_REQUEST_VALIDATE_SQL = f"WITH {_sql_person_requests()} SELECT request_id, route, error, name, age FROM pr"
+
+NUMBER_REQUEST_PUBLISH_SQL = f"""
+WITH {_sql_number_requests()}
+SELECT request_id, error, CASE WHEN error IS NULL THEN 'number' END AS key, nr,
+       CASE WHEN error IS NULL THEN '{{"nr":' || nr || '}}' END AS message FROM nr
+"""
+
+def _sql_uuid(seed: str, col: str) -> str:
+    h = f"md5('{seed}' || '|' || CAST({col} AS VARCHAR))"
+    return (f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-4' || substr({h}, 14, 3) || '-' "
+            f"|| substr({h}, 17, 4) || '-' || substr({h}, 21, 12)")
+
+
+PERSON_REQUEST_COMMANDS_SQL = f"""
+WITH {_sql_person_requests()}
+SELECT request_id, {_sql_uuid(ENTITY_ID_SEED, 'request_id')} AS entity_id, name, CAST(age AS INTEGER) AS age,
+       epoch_us(received_at) // 1000 AS cmd_time
+FROM pr WHERE route = '{API_PERSON}' AND error IS NULL
+"""
+
+PERSON_REQUEST_PUBLISH_SQL = f"""
+WITH {_sql_person_requests()},
+p AS (SELECT request_id, {_sql_uuid(PERSON_ID_SEED, 'request_id')} AS id, name,
+             CAST(((age::HUGEINT + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INTEGER) AS age
+      FROM pr WHERE route = '{TOPICS_PERSON}' AND error IS NULL)
+SELECT request_id, id, name, age, CAST(NULL AS BOOLEAN) AS married, 0 AS children,
+       json_object('id', id, 'name', name, 'age', age, 'children', 0)::VARCHAR AS message FROM p
+"""
+
+REQUEST_OUTCOME_HOURLY_SQL = f"""
+WITH {_sql_person_requests()}, {_sql_number_requests()},
+allr AS (SELECT route, received_at, error, true AS checked FROM pr
+         UNION ALL SELECT route, received_at, error, true FROM nr
+         UNION ALL SELECT route, received_at, NULL, false FROM create_requests
+                   WHERE route NOT IN ('{API_PERSON}', '{TOPICS_PERSON}', '{TOPICS_NUMBER}'))
+SELECT route, to_timestamp(floor(epoch_us(received_at) / 3600000000) * 3600) AS window_start,
+       count(*) AS requests, count(*) FILTER (WHERE checked AND error IS NULL) AS accepted,
+       count(*) FILTER (WHERE error = 'malformed') AS malformed,
+       count(*) FILTER (WHERE error = 'missing_field') AS missing_field,
+       count(*) FILTER (WHERE error = 'wrong_type') AS wrong_type,
+       count(*) FILTER (WHERE error = 'out_of_range') AS out_of_range
+FROM allr GROUP BY 1, 2
+"""
