@@ -114,14 +114,77 @@ def check_record(v: Column, fields: list[Field]) -> tuple[Column, dict[str, Colu
 
 def with_checked_record(df: DataFrame, text_col: str, fields: list[Field], error_col: str = "error",
                         prefix: str = "") -> DataFrame:
-    """Adds ``error`` and one typed column per field (named ``prefix + name``) to ``df``."""
-    v = parse(text_col)
+    """Adds ``error`` and one typed column per field (named ``prefix + name``) to ``df``.
+
+    The work is staged so that no expression is evaluated twice per row: the text is parsed once,
+    each field's JSON type (and exact number) is read once, then the flags, the error and the
+    values are derived from those columns.
+    """
     tmp = "__json_v"
-    df = df.withColumn(tmp, v)
-    error, values = check_record(F.col(tmp), fields)
-    cols = {error_col: error}
-    cols.update({prefix + k: c for k, c in values.items()})
-    return df.withColumns(cols).drop(tmp)
+    d = df.withColumn(tmp, parse(text_col))
+    return with_checked_variant(d, tmp, fields, error_col, prefix).drop(tmp)
+
+
+def with_checked_variant(df: DataFrame, v_col: str, fields: list[Field], error_col: str = "error",
+                         prefix: str = "") -> DataFrame:
+    """As ``with_checked_record`` for a column that already holds the parsed VARIANT."""
+    v = F.col(v_col)
+    stage = {"__j_obj": is_object(v)}
+    for f in fields:
+        stage[f"__j_t_{f.name}"] = _jtype(v, f.name)
+        if f.kind in ("int", "long"):
+            stage[f"__j_d_{f.name}"] = _exact_number(v, f.name)
+    d = df.withColumns(stage)
+    flags = {}
+    for f in fields:
+        t = F.col(f"__j_t_{f.name}")
+        absent, is_null = t.isNull(), t == F.lit("VOID")
+        present = ~absent & ~is_null
+        missing = (absent | is_null) if f.required else F.lit(False)
+        out = F.lit(False)
+        if f.kind == "string":
+            bad = present & (t != F.lit("STRING"))
+        elif f.kind == "boolean":
+            bad = present & (t != F.lit("BOOLEAN"))
+        elif f.kind in ("int", "long"):
+            lo, hi = INT_BOUNDS if f.kind == "int" else LONG_BOUNDS
+            num = F.col(f"__j_d_{f.name}")
+            numeric = t.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
+            integral = num.isNull() | (num == F.floor(num))
+            bad = present & (~numeric | ~F.coalesce(integral, F.lit(False)))
+            out = present & ~bad & ~(num.isNotNull() & (num >= F.lit(lo)) & (num <= F.lit(hi)))
+        else:
+            raise ValueError(f"unknown field kind {f.kind!r}")
+        if not f.required and not f.null_ok:
+            bad = bad | is_null
+        flags[f"__j_m_{f.name}"] = missing
+        flags[f"__j_w_{f.name}"] = bad
+        flags[f"__j_o_{f.name}"] = out
+    d = d.withColumns(flags)
+
+    def any_of(kind: str) -> Column:
+        cols = [F.col(f"__j_{kind}_{f.name}") for f in fields]
+        res = cols[0]
+        for c in cols[1:]:
+            res = res | c
+        return res
+
+    d = d.withColumn(error_col, F.when(~F.col("__j_obj"), F.lit("malformed"))
+                     .when(any_of("m"), F.lit("missing_field"))
+                     .when(any_of("w"), F.lit("wrong_type"))
+                     .when(any_of("o"), F.lit("out_of_range")))
+    ok = F.col(error_col).isNull()
+    values = {}
+    for f in fields:
+        present = F.col(f"__j_t_{f.name}").isNotNull() & (F.col(f"__j_t_{f.name}") != F.lit("VOID"))
+        if f.kind in ("int", "long"):
+            val = F.col(f"__j_d_{f.name}").cast(f.kind)
+        else:
+            val = F.variant_get(v, _path(f.name), f.kind)
+        values[prefix + f.name] = F.when(ok & present, val)
+    d = d.withColumns(values)
+    temps = [c for c in d.columns if c.startswith("__j_")]
+    return d.drop(*temps)
 
 
 # Record types used by the person and counter topics and the create requests.

@@ -18,17 +18,23 @@ def _col(c: str | Column) -> Column:
 
 
 def latest_by_key(changes: DataFrame, key: str | Sequence[str], order: Sequence[str],
-                  payload: Sequence[str], deleted: str = "deleted", keep_deleted: bool = False) -> DataFrame:
+                  payload: Sequence[str], deleted: str = "deleted", keep_deleted: bool = False,
+                  applies: Column | None = None) -> DataFrame:
     """The current row of every key: the payload of its newest record by ``order``.
 
     Keys whose newest record is a delete are dropped unless ``keep_deleted`` (then the ``deleted``
-    flag and the order columns stay, so a later merge can refuse older records).
+    flag and the order columns stay, so a later merge can refuse older records). ``applies``
+    marks the records that count; the others are skipped inside the aggregate (``max_by`` ignores
+    rows whose ordering is null), so no filter is pushed below an expensive projection.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    newest = F.max_by(F.struct(*[F.col(c) for c in list(payload) + list(order) + [deleted]]),
-                      F.struct(*[F.col(o) for o in order]))
+    ordering = F.struct(*[F.col(o) for o in order])
+    if applies is not None:
+        ordering = F.when(applies, ordering)
+    newest = F.max_by(F.struct(*[F.col(c) for c in list(payload) + list(order) + [deleted]]), ordering)
     t = (changes.where(F.col(keys[0]).isNotNull())
          .groupBy(*keys).agg(newest.alias("__r"))
+         .where(F.col("__r").isNotNull())
          .select(*keys, "__r.*"))
     if not keep_deleted:
         t = t.where(~F.col(deleted)).drop(deleted)

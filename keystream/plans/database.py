@@ -29,8 +29,8 @@ def database_topic_copy(spark: SparkSession, base: str) -> DataFrame:
 
 def exportable_persons(messages: DataFrame) -> DataFrame:
     """Fitting person records of a topic, one row per record, as database rows."""
-    m = distinct_records(messages.where(F.col("value").isNotNull()))
-    return checked_persons(m).where(F.col("error").isNull()).select(
+    m = checked_persons(messages.where(F.col("value").isNotNull())).drop("value")
+    return distinct_records(m).where(F.col("error").isNull()).select(
         "topic", "partition", "offset", "id", "name", "age", "married", "children")
 
 

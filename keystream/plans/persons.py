@@ -31,27 +31,37 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
 
 def checked_persons(messages: DataFrame) -> DataFrame:
     """Messages with the person record check: error (null when the value fits) and typed fields,
-    absent married null and absent children 0."""
+    absent married null and absent children 0.
+
+    Jobs run this check before keeping one row per record identity: a filter on the check's result
+    then sits above the dedup aggregate and cannot be pushed down, so each value is checked once.
+    """
     d = with_checked_record(messages, "value", PERSON_FIELDS)
     return d.withColumn("children", F.when(F.col("error").isNull(), F.coalesce("children", F.lit(0))))
 
 
 def person_schema_unify(spark: SparkSession, base: str) -> DataFrame:
-    m = distinct_records(_messages(spark, base).where(F.col("value").isNotNull()))
-    return checked_persons(m).select("topic", "partition", "offset", "key", "schema_id", *PAYLOAD, "error")
+    m = _messages(spark, base).where(F.col("value").isNotNull())
+    return distinct_records(checked_persons(m)).select("topic", "partition", "offset", "key", "schema_id", *PAYLOAD, "error")
+
+
+def checked_changes(messages: DataFrame) -> DataFrame:
+    """Every keyed person record, one per (topic, partition, offset), with ``deleted`` and
+    ``applies`` (a delete or a fitting value; other records change nothing)."""
+    d = checked_persons(messages.where(F.col("key").isNotNull()))
+    d = d.withColumns({"deleted": F.col("value").isNull(),
+                       "applies": F.col("value").isNull() | F.col("error").isNull()}).drop("value")
+    return distinct_records(d)
 
 
 def person_changes(messages: DataFrame) -> DataFrame:
     """The applied changes of the person table: fitting values and deletes, one per record."""
-    m = distinct_records(messages.where(F.col("key").isNotNull()))
-    d = checked_persons(m)
-    d = d.withColumn("deleted", F.col("value").isNull())
-    return d.where(F.col("deleted") | F.col("error").isNull())
+    return checked_changes(messages).where(F.col("applies"))
 
 
 def person_table(messages: DataFrame) -> DataFrame:
     """Current person per key, with updated_at the applied record's timestamp."""
-    t = latest_by_key(person_changes(messages), "key", ORDER, PAYLOAD)
+    t = latest_by_key(checked_changes(messages), "key", ORDER, PAYLOAD, applies=F.col("applies"))
     return t.select("key", *PAYLOAD, F.col("timestamp").alias("updated_at"))
 
 
@@ -143,9 +153,8 @@ def remap_names(persons: DataFrame, dictionary: DataFrame, seed: str = NAME_SEED
 
 
 def person_name_remap(spark: SparkSession, base: str) -> DataFrame:
-    m = distinct_records(_messages(spark, base).where(
-        (F.col("topic") == "person-created-avro") & F.col("value").isNotNull()))
-    fit = checked_persons(m).where(F.col("error").isNull())
+    m = _messages(spark, base).where((F.col("topic") == "person-created-avro") & F.col("value").isNotNull())
+    fit = distinct_records(checked_persons(m).drop("value")).where(F.col("error").isNull())
     out = remap_names(fit, name_dictionary(read_table(spark, base, "name_lines")))
     return out.select("partition", "offset", "key", "id", "name", "age", "married", "children")
 
