@@ -39,8 +39,8 @@ def read_line_files(spark: SparkSession, folder: str, stream: bool = False) -> D
     Each file is read whole so that line numbers are exact; on a stream only files not yet seen
     are read, and a restarted query resumes from its checkpoint.
     """
-    r = (spark.readStream if stream else spark.read).option("wholetext", "true")
-    files = r.text(folder).select(F.col("_metadata.file_path").alias("path"), F.col("value"))
+    r = spark.readStream if stream else spark.read
+    files = r.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     body = F.regexp_replace(F.col("value"), "\n$", "")
     return files.select("path", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
         "path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
