@@ -76,8 +76,8 @@ def exported_line_parse(spark: SparkSession, base: str) -> DataFrame:
 
 def topic_lines(messages: DataFrame, topic: str) -> DataFrame:
     """Topic values as text lines (the text null for a null value), one per record."""
-    return (messages.where(F.col("topic") == topic).dropDuplicates(["partition", "offset"])
-            .select("partition", "offset", F.coalesce(F.col("value"), F.lit("null")).alias("line")))
+    return (messages.where(F.col("topic") == topic)
+            .select("partition", "offset", F.coalesce(F.col("value"), F.lit("null")).alias("line")).distinct())
 
 
 def topic_file_export(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystream.functions.jsonfields import Field, check_record, parse
@@ -22,17 +22,18 @@ def decide_commands(commands: DataFrame, journal: DataFrame, clock_ms: int | Non
     """Decides create commands in seq_nr order: the first command of an entity with no journal
     event is accepted; every other is rejected with reason 'exists'.
 
-    An entity's commands are few (retries), so numbering them per entity_id is cheap; the set of
-    journaled entities is joined on entity_id.
+    The first command per entity comes from a ``min`` aggregate, which combines map-side, so an
+    entity with very many retries does not gather them into one task; the per-entity table is
+    then joined back (AQE splits a skewed join partition or broadcasts a small side).
     """
     clock = F.lit(int(clock_ms)) if clock_ms is not None else F.unix_millis(F.current_timestamp())
-    known = (journal.select(F.col("persistence_id"))
-             .where(F.col("persistence_id").startswith(ENTITY_PREFIX))
+    known = (journal.where(F.col("persistence_id").startswith(ENTITY_PREFIX))
              .select(F.expr(f"substring(persistence_id, {len(ENTITY_PREFIX) + 1})").alias("entity_id"))
              .distinct().withColumn("__known", F.lit(True)))
-    w = Window.partitionBy("entity_id").orderBy("seq_nr")
-    d = commands.withColumn("__rn", F.row_number().over(w)).join(known, "entity_id", "left")
-    accepted = (F.col("__rn") == 1) & F.col("__known").isNull()
+    first = commands.groupBy("entity_id").agg(F.min("seq_nr").alias("__first"))
+    first = first.join(known, "entity_id", "left").where(F.col("__known").isNull()).select("entity_id", "__first")
+    d = commands.join(first, "entity_id", "left")
+    accepted = F.coalesce(F.col("seq_nr") == F.col("__first"), F.lit(False))
     return d.select("seq_nr", "entity_id", accepted.alias("accepted"),
                     F.when(~accepted, F.lit("exists")).alias("reason"), "name", "age",
                     F.when(accepted, clock).cast("long").alias("time"))

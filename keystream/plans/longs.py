@@ -27,7 +27,7 @@ def _records(spark: SparkSession, base: str) -> DataFrame:
 
 def distinct_readings(records: DataFrame, topic: str = "longs") -> DataFrame:
     """Readings of one topic, one row per record (partition, offset)."""
-    return readings(records, topic).dropDuplicates(["partition", "offset"])
+    return readings(records, topic).distinct()
 
 
 # --- windowed averages -------------------------------------------------------------------------
@@ -77,8 +77,8 @@ def long_value_codec(spark: SparkSession, base: str) -> DataFrame:
 
 def _decoded_longs(spark: SparkSession, base: str) -> DataFrame:
     return (_records(spark, base).where(F.col("topic") == "longs")
-            .dropDuplicates(["partition", "offset"])
-            .select("partition", "offset", "key", long_from_bytes("value").alias("value"), "timestamp"))
+            .select("partition", "offset", "key", long_from_bytes("value").alias("value"), "timestamp")
+            .distinct())
 
 
 def in_range(value: str, lo: int, hi: int):
@@ -120,7 +120,7 @@ def long_key_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def long_table(records: DataFrame, topic: str, name: str) -> DataFrame:
     """Current value per key of a long changelog topic: newest by (timestamp, partition, offset)."""
-    ch = long_changes(records, topic).dropDuplicates(["partition", "offset"])
+    ch = long_changes(records, topic).distinct()
     t = latest_by_key(ch, "key_bytes", ["ts", "partition", "offset"], ["value"])
     return t.select("key_bytes", F.col("value").alias(name))
 
@@ -173,7 +173,7 @@ def limit_stream_join_outer(spark: SparkSession, base: str) -> DataFrame:
 def readings_with_limit(records: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Every reading with the limit current for its key at its timestamp (as-of lookup)."""
     rs = distinct_readings(records, "longs").select("key_bytes", "key", "partition", "offset", "ts", "value")
-    ch = (long_changes(records, "long-limits").dropDuplicates(["partition", "offset"])
+    ch = (long_changes(records, "long-limits").distinct()
           .select("key_bytes", "partition", "offset", "ts", F.col("value").alias("limit_value"),
                   F.col("ts").alias("limit_ts")))
     j = as_of_lookup(rs, ch, "key_bytes", "ts", ["limit_value", "limit_ts"], bucket_seconds=bucket_seconds)
@@ -311,8 +311,8 @@ def offsets_between(records: DataFrame, start: dict[int, int] | None = None,
 def topic_replay_from_offsets(spark: SparkSession, base: str, start: dict[int, int] | None = None,
                               end: dict[int, int] | None = None) -> DataFrame:
     recs = _records(spark, base).where(F.col("topic") == "longs")
-    return offsets_between(recs, start, end).dropDuplicates(["partition", "offset"]).select(
-        "topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type")
+    return offsets_between(recs, start, end).select(
+        "topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type").distinct()
 
 
 def with_archive_date(records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keystream.functions.ids import stable_draw
 from keystream.functions.jsonfields import PERSON_FIELDS, with_checked_record
 from keystream.operators.changelog import latest_by_key, merge_into, regroup_count, table_filter
-from keystream.sources.topics import distinct_records, read_table
+from keystream.sources.topics import first_per_record, read_table
 
 TABLE = "person_messages"
 ORDER = ["timestamp", "topic", "partition", "offset"]
@@ -42,7 +42,7 @@ def checked_persons(messages: DataFrame) -> DataFrame:
 
 def person_schema_unify(spark: SparkSession, base: str) -> DataFrame:
     m = _messages(spark, base).where(F.col("value").isNotNull())
-    return distinct_records(checked_persons(m)).select("topic", "partition", "offset", "key", "schema_id", *PAYLOAD, "error")
+    return first_per_record(checked_persons(m)).select("topic", "partition", "offset", "key", "schema_id", *PAYLOAD, "error")
 
 
 def checked_changes(messages: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def checked_changes(messages: DataFrame) -> DataFrame:
     d = checked_persons(messages.where(F.col("key").isNotNull()))
     d = d.withColumns({"deleted": F.col("value").isNull(),
                        "applies": F.col("value").isNull() | F.col("error").isNull()}).drop("value")
-    return distinct_records(d)
+    return first_per_record(d)
 
 
 def person_changes(messages: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def remap_names(persons: DataFrame, dictionary: DataFrame, seed: str = NAME_SEED
 
 def person_name_remap(spark: SparkSession, base: str) -> DataFrame:
     m = _messages(spark, base).where((F.col("topic") == "person-created-avro") & F.col("value").isNotNull())
-    fit = distinct_records(checked_persons(m).drop("value")).where(F.col("error").isNull())
+    fit = first_per_record(checked_persons(m).drop("value")).where(F.col("error").isNull())
     out = remap_names(fit, name_dictionary(read_table(spark, base, "name_lines")))
     return out.select("partition", "offset", "key", "id", "name", "age", "married", "children")
 

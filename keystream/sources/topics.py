@@ -55,7 +55,17 @@ def read_topic_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); landed copies are equal in every column."""
+    """One row per (topic, partition, offset). Landed copies are equal in every column, so a
+    hash ``distinct`` over the columns present removes them; it needs no sort."""
+    return df.distinct()
+
+
+def first_per_record(df: DataFrame) -> DataFrame:
+    """One row per (topic, partition, offset), keeping derived columns as they are.
+
+    Used after an expensive per-row check: a filter on the check's result stays above this
+    aggregate instead of being pushed below it and evaluated a second time.
+    """
     return df.dropDuplicates(RECORD_ID)
 
 
