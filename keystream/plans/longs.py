@@ -7,7 +7,7 @@ map-side, and order-dependent jobs split each key into offset buckets (see opera
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keystream.functions.codec import key_text, long_from_bytes, long_value_status
@@ -16,6 +16,7 @@ from keystream.operators import aggregate as agg
 from keystream.operators.changelog import latest_by_key
 from keystream.operators.joins import as_of_lookup, interval_join, table_join
 from keystream.operators.ordered import offset_buckets, position_in_group, previous_value, running_aggregates
+from keystream.operators.records import filter_not, filter_records, take_first
 from keystream.sources.topics import RECORD_ID, distinct_records, long_changes, read_table, readings
 
 TABLE = "long_records"
@@ -87,28 +88,18 @@ def in_range(value: str, lo: int, hi: int):
 
 def long_range_filter(spark: SparkSession, base: str, lo: int = 0, hi: int = 500) -> DataFrame:
     """Readings whose value lies in [lo, hi]."""
-    return _decoded_longs(spark, base).where(F.coalesce(in_range("value", lo, hi), F.lit(False)))
+    return filter_records(_decoded_longs(spark, base), in_range("value", lo, hi))
 
 
 def long_range_filter_not(spark: SparkSession, base: str, lo: int = 0, hi: int = 500) -> DataFrame:
     """Exactly the records the range filter drops, including those without a usable value.
     A plain negation would lose rows whose predicate is null."""
-    return _decoded_longs(spark, base).where(~F.coalesce(in_range("value", lo, hi), F.lit(False)))
-
-
-def first_records(records: DataFrame, n: int) -> DataFrame:
-    """The n lowest offsets of every topic partition.
-
-    ``row_number() <= n`` lets Spark cut each group to n rows inside every task before the shuffle
-    (a window group limit), so a large partition sends only n rows per task.
-    """
-    w = Window.partitionBy("topic", "partition").orderBy("offset")
-    return (records.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n).drop("__rn"))
+    return filter_not(_decoded_longs(spark, base), in_range("value", lo, hi))
 
 
 def topic_head(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     recs = distinct_records(_records(spark, base))
-    return first_records(recs, n).select("topic", "partition", "offset", "key", "value", "timestamp")
+    return take_first(recs, n).select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
 def long_key_stats(spark: SparkSession, base: str) -> DataFrame:

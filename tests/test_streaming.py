@@ -99,3 +99,29 @@ def test_person_merge_over_batches_equals_latest_table(spark, small_dir, tmp_dir
     _run(q)
     last = max(int(n.split("=")[1]) for n in os.listdir(table) if n.startswith("version="))
     _same(jobs.stored_person_table(spark, table, last), persons.person_latest_table(spark, small_dir))
+
+
+def _in_one_partition(df, keys):
+    return df.join(keys, "key", "left_semi")
+
+
+def test_running_sums_stream_equals_batch(spark, small_dir, tmp_dir):
+    from keystream.streaming.stateful import keys_in_one_partition, start_running_sums
+    src, ck, out = (os.path.join(tmp_dir, n) for n in ("src", "ck", "out"))
+    _split(spark, small_dir, "counter_records", src, 3, 0, 2)
+    _run(start_running_sums(spark, src, ck, out, files_per_batch=1))
+    _split(spark, small_dir, "counter_records", src, 3, 2, 1)
+    _run(start_running_sums(spark, src, ck, out, files_per_batch=1))
+    want = counters.number_running_sums(spark, small_dir)
+    keys = keys_in_one_partition(counters.numbers(spark.read.parquet(os.path.join(small_dir, "counter_records.parquet"))))
+    _same(_in_one_partition(spark.read.parquet(out), keys), _in_one_partition(want, keys))
+
+
+def test_value_changes_stream_equals_batch(spark, small_dir, tmp_dir):
+    from keystream.streaming.stateful import keys_in_one_partition, start_value_changes
+    src, ck, out = (os.path.join(tmp_dir, n) for n in ("src", "ck", "out"))
+    _split(spark, small_dir, "long_records", src, 4)
+    _run(start_value_changes(spark, src, ck, out, files_per_batch=1))
+    want = longs.long_value_changes(spark, small_dir)
+    keys = keys_in_one_partition(longs.distinct_readings(spark.read.parquet(os.path.join(small_dir, "long_records.parquet"))))
+    _same(_in_one_partition(spark.read.parquet(out), keys), _in_one_partition(want, keys))
