@@ -19,8 +19,11 @@ def rows_above(rows: DataFrame, id_col: str, last_id: int) -> DataFrame:
 
 def id_bounds(spark: SparkSession, url: str, table: str, id_col: str, last_id: int,
               properties: dict[str, str] | None = None) -> tuple[int | None, int | None]:
-    q = f"(SELECT MIN({id_col}) AS lo, MAX({id_col}) AS hi FROM {table} WHERE {id_col} > {int(last_id)}) b"
-    r = spark.read.jdbc(url, q, properties=properties or {}).first()
+    """Smallest and largest id above ``last_id``. The filter and the aggregate are pushed to the
+    database, and Spark's dialect quotes the identifiers."""
+    props = {**(properties or {}), "pushDownAggregate": "true"}
+    ids = spark.read.jdbc(url, table, properties=props).where(F.col(id_col) > F.lit(int(last_id)))
+    r = ids.agg(F.min(id_col), F.max(id_col)).first()
     return (None, None) if r is None or r[1] is None else (int(r[0]), int(r[1]))
 
 
@@ -76,7 +79,8 @@ def write_batch_once(rows: DataFrame, url: str, table: str, batch_id: int,
         exists = meta.getTables(None, None, table.upper(), None).next() or meta.getTables(None, None, table, None).next()
         if exists:
             st = conn.createStatement()
-            st.executeUpdate(f"DELETE FROM {table} WHERE batch_id = {int(batch_id)}")
+            # Spark creates the column with a quoted lower-case name; ANSI double quotes match it.
+            st.executeUpdate(f'DELETE FROM {table} WHERE "batch_id" = {int(batch_id)}')
             st.close()
     finally:
         if conn is not None:
