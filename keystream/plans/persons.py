@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keystream.functions.avro import AvroField, decode_framed, encode_framed, schema_id_of
 from keystream.functions.ids import stable_draw
 from keystream.functions.jsonfields import PERSON_FIELDS, with_checked_record
 from keystream.operators.changelog import latest_by_key, merge_into, regroup_count, table_filter
@@ -214,3 +215,34 @@ WITH d AS (SELECT CASE WHEN list IN ('first-female', 'first-male') THEN 'first'
 SELECT role, CAST(row_number() OVER (PARTITION BY role ORDER BY lr, line_no) - 1 AS INTEGER) AS position,
        list, line_no, name FROM d WHERE role IS NOT NULL AND name <> ''
 """
+
+
+# --- Avro payloads ------------------------------------------------------------------------------------
+
+# Writer schema of the person records (the newest version, registry id 1103): the fields of the
+# Avro record in order.
+PERSON_SCHEMA_ID = 1103
+PERSON_AVRO_FIELDS = [
+    AvroField("id", "string"), AvroField("name", "string"), AvroField("age", "int"),
+    AvroField("married", "boolean", nullable=True), AvroField("children", "int"),
+]
+
+
+def avro_person_values(persons: DataFrame, schema_id: int = PERSON_SCHEMA_ID) -> DataFrame:
+    """Typed person rows with ``value``: the registry-framed Avro encoding of the record."""
+    return encode_framed(persons, PERSON_AVRO_FIELDS, schema_id)
+
+
+def decode_person_values(framed: DataFrame, value: str = "value") -> DataFrame:
+    """Framed Avro person values decoded into typed columns, with the writer ``schema_id``."""
+    d = framed.withColumn("schema_id", schema_id_of(F.col(value)))
+    return decode_framed(d, value, PERSON_AVRO_FIELDS)
+
+
+def avro_payload_encode(spark: SparkSession, base: str) -> DataFrame:
+    """Every fitting person record of both topics encoded as a framed Avro value for publishing,
+    keyed as it came in."""
+    m = _messages(spark, base).where(F.col("value").isNotNull())
+    fit = first_per_record(checked_persons(m).drop("value")).where(F.col("error").isNull())
+    out = avro_person_values(fit.select("topic", "partition", "offset", "key", *PAYLOAD))
+    return out.select("topic", "partition", "offset", "key", F.lit(PERSON_SCHEMA_ID).alias("schema_id"), "value")

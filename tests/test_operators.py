@@ -188,3 +188,16 @@ def test_merge_keeps_order_across_batches_and_is_idempotent(spark):
     live = lambda t: sorted((r.key, r.v) for r in t.where(~F.col("deleted")).collect())
     assert live(s) == [("a", "a2"), ("c", "c1")]
     assert live(again) == live(s)
+
+
+def test_avro_encoding_matches_the_binary_format(spark):
+    from keystream.functions.avro import AvroField, decode_framed, encode_framed
+    fields = [AvroField("s", "string"), AvroField("i", "int"), AvroField("l", "long"),
+              AvroField("b", "boolean", nullable=True)]
+    df = spark.createDataFrame([("foo", 64, -1, None), ("", -2147483648, 2**62, True)],
+                               "s string, i int, l long, b boolean")
+    enc = encode_framed(df, fields, 7).collect()
+    # 0x00, id 7, "foo" (len 3 -> 06), 64 -> 80 01, -1 -> 01, null branch -> 00
+    assert bytes(enc[0].value).hex() == "00000000070666" + "6f6f" + "8001" + "01" + "00"
+    back = decode_framed(encode_framed(df, fields, 7).select("value"), "value", fields).collect()
+    assert [(r.s, r.i, r.l, r.b) for r in back] == [("foo", 64, -1, None), ("", -2147483648, 2**62, True)]
