@@ -129,15 +129,15 @@ def with_checked_variant(df: DataFrame, v_col: str, fields: list[Field], error_c
                          prefix: str = "") -> DataFrame:
     """As ``with_checked_record`` for a column that already holds the parsed VARIANT."""
     v = F.col(v_col)
-    stage = {"__j_obj": is_object(v)}
+    stage = {"__jchk_obj": is_object(v)}
     for f in fields:
-        stage[f"__j_t_{f.name}"] = _jtype(v, f.name)
+        stage[f"__jchk_t_{f.name}"] = _jtype(v, f.name)
         if f.kind in ("int", "long"):
-            stage[f"__j_d_{f.name}"] = _exact_number(v, f.name)
+            stage[f"__jchk_d_{f.name}"] = _exact_number(v, f.name)
     d = df.withColumns(stage)
     flags = {}
     for f in fields:
-        t = F.col(f"__j_t_{f.name}")
+        t = F.col(f"__jchk_t_{f.name}")
         absent, is_null = t.isNull(), t == F.lit("VOID")
         present = ~absent & ~is_null
         missing = (absent | is_null) if f.required else F.lit(False)
@@ -148,7 +148,7 @@ def with_checked_variant(df: DataFrame, v_col: str, fields: list[Field], error_c
             bad = present & (t != F.lit("BOOLEAN"))
         elif f.kind in ("int", "long"):
             lo, hi = INT_BOUNDS if f.kind == "int" else LONG_BOUNDS
-            num = F.col(f"__j_d_{f.name}")
+            num = F.col(f"__jchk_d_{f.name}")
             numeric = t.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
             integral = num.isNull() | (num == F.floor(num))
             bad = present & (~numeric | ~F.coalesce(integral, F.lit(False)))
@@ -157,34 +157,46 @@ def with_checked_variant(df: DataFrame, v_col: str, fields: list[Field], error_c
             raise ValueError(f"unknown field kind {f.kind!r}")
         if not f.required and not f.null_ok:
             bad = bad | is_null
-        flags[f"__j_m_{f.name}"] = missing
-        flags[f"__j_w_{f.name}"] = bad
-        flags[f"__j_o_{f.name}"] = out
+        flags[f"__jchk_m_{f.name}"] = missing
+        flags[f"__jchk_w_{f.name}"] = bad
+        flags[f"__jchk_o_{f.name}"] = out
     d = d.withColumns(flags)
 
     def any_of(kind: str) -> Column:
-        cols = [F.col(f"__j_{kind}_{f.name}") for f in fields]
+        cols = [F.col(f"__jchk_{kind}_{f.name}") for f in fields]
         res = cols[0]
         for c in cols[1:]:
             res = res | c
         return res
 
-    d = d.withColumn(error_col, F.when(~F.col("__j_obj"), F.lit("malformed"))
+    d = d.withColumn(error_col, F.when(~F.col("__jchk_obj"), F.lit("malformed"))
                      .when(any_of("m"), F.lit("missing_field"))
                      .when(any_of("w"), F.lit("wrong_type"))
                      .when(any_of("o"), F.lit("out_of_range")))
     ok = F.col(error_col).isNull()
     values = {}
     for f in fields:
-        present = F.col(f"__j_t_{f.name}").isNotNull() & (F.col(f"__j_t_{f.name}") != F.lit("VOID"))
+        present = F.col(f"__jchk_t_{f.name}").isNotNull() & (F.col(f"__jchk_t_{f.name}") != F.lit("VOID"))
         if f.kind in ("int", "long"):
-            val = F.col(f"__j_d_{f.name}").cast(f.kind)
+            val = F.col(f"__jchk_d_{f.name}").cast(f.kind)
         else:
             val = F.variant_get(v, _path(f.name), f.kind)
         values[prefix + f.name] = F.when(ok & present, val)
     d = d.withColumns(values)
-    temps = [c for c in d.columns if c.startswith("__j_")]
-    return d.drop(*temps)
+    temps = [c for c in d.columns if c.startswith("__jchk_")]
+    return computed_once(d.drop(*temps), [error_col] + list(values))
+
+
+def computed_once(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Passes ``cols`` through a one-row generator so they are evaluated once per row.
+
+    Catalyst pushes a filter below the projections that compute its columns by substituting their
+    definitions, which would evaluate an expensive check again inside the filter. A filter on a
+    generator's output cannot move below the generator, so a later ``where`` on these columns runs
+    on the computed values. ``inline_outer`` of a one-element array emits exactly one row.
+    """
+    others = [c for c in df.columns if c not in cols]
+    return df.select(*others, F.inline_outer(F.array(F.struct(*[F.col(c) for c in cols]))))
 
 
 # Record types used by the person and counter topics and the create requests.

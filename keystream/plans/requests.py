@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keystream.functions.codec import wrap_int32
 from keystream.functions.ids import stable_uuid
-from keystream.functions.jsonfields import Field, NUMBER_FIELDS, check_record, parse
+from keystream.functions.jsonfields import Field, NUMBER_FIELDS, parse, with_checked_variant
 from keystream.functions.timewin import window_start
 from keystream.sources.topics import read_table
 
@@ -35,13 +35,13 @@ def validated_person_requests(requests: DataFrame) -> DataFrame:
     Output: request_id, route, received_at, error (null when accepted), name, age (bigint).
     """
     d = requests.where(F.col("route").isin(API_PERSON, TOPICS_PERSON)).withColumn("__v", parse("body"))
-    e_api, v_api = check_record(F.col("__v"), API_PERSON_FIELDS)
-    e_top, v_top = check_record(F.col("__v"), TOPICS_PERSON_FIELDS)
+    d = with_checked_variant(d, "__v", API_PERSON_FIELDS, error_col="__e_api", prefix="__api_")
+    d = with_checked_variant(d, "__v", TOPICS_PERSON_FIELDS, error_col="__e_top", prefix="__top_")
     api = F.col("route") == F.lit(API_PERSON)
     return d.select("request_id", "route", "received_at",
-                    F.when(api, e_api).otherwise(e_top).alias("error"),
-                    F.when(api, v_api["name"]).otherwise(v_top["name"]).alias("name"),
-                    F.when(api, v_api["age"].cast("long")).otherwise(v_top["age"]).alias("age"))
+                    F.when(api, F.col("__e_api")).otherwise(F.col("__e_top")).alias("error"),
+                    F.when(api, F.col("__api_name")).otherwise(F.col("__top_name")).alias("name"),
+                    F.when(api, F.col("__api_age").cast("long")).otherwise(F.col("__top_age")).alias("age"))
 
 
 def person_request_validate(spark: SparkSession, base: str) -> DataFrame:
@@ -73,8 +73,8 @@ def person_request_commands(spark: SparkSession, base: str, seed: str = ENTITY_I
 
 def validated_number_requests(requests: DataFrame) -> DataFrame:
     d = requests.where(F.col("route") == TOPICS_NUMBER).withColumn("__v", parse("body"))
-    err, vals = check_record(F.col("__v"), NUMBER_FIELDS)
-    return d.select("request_id", "route", "received_at", err.alias("error"), vals["nr"].alias("nr"))
+    d = with_checked_variant(d, "__v", NUMBER_FIELDS)
+    return d.select("request_id", "route", "received_at", "error", "nr")
 
 
 def number_request_publish(spark: SparkSession, base: str) -> DataFrame:
