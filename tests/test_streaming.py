@@ -125,3 +125,20 @@ def test_value_changes_stream_equals_batch(spark, small_dir, tmp_dir):
     want = longs.long_value_changes(spark, small_dir)
     keys = keys_in_one_partition(longs.distinct_readings(spark.read.parquet(os.path.join(small_dir, "long_records.parquet"))))
     _same(_in_one_partition(spark.read.parquet(out), keys), _in_one_partition(want, keys))
+
+
+def test_interval_join_stream_inner_equals_batch(spark, small_dir, tmp_dir):
+    from keystream.streaming.joins import start_interval_join
+    src, ck, out = (os.path.join(tmp_dir, n) for n in ("src", "ck", "out"))
+    _split(spark, small_dir, "long_records", src, 3)
+    _run(start_interval_join(spark, src, ck, out, "inner", lateness="30 days", files_per_batch=1))
+    _same(spark.read.parquet(out), longs.limit_stream_join_inner(spark, small_dir))
+
+
+def test_table_join_stream_equals_batch(spark, small_dir, tmp_dir):
+    from keystream.streaming.joins import current_join, start_table_join
+    for how, batch in (("inner", longs.limit_table_join_inner), ("full_outer", longs.limit_table_join_outer)):
+        src, ck, out = (os.path.join(tmp_dir, how, n) for n in ("src", "ck", "out"))
+        _split(spark, small_dir, "long_records", src, 3)
+        _run(start_table_join(spark, src, ck, out, how, files_per_batch=1))
+        _same(current_join(spark, out), batch(spark, small_dir))
