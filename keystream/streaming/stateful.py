@@ -89,3 +89,58 @@ def start_value_changes(spark: SparkSession, source: str, checkpoint: str, outpu
 def keys_in_one_partition(df: DataFrame, key: str = "key") -> DataFrame:
     """Keys whose records all sit in one partition: the keys for which arrival order is key order."""
     return df.groupBy(key).agg(F.countDistinct("partition").alias("__p")).where(F.col("__p") == 1).select(key)
+
+
+# --- regrouping a table with withdrawals ---------------------------------------------------------------
+
+REGROUP_DELTA_OUT = T.StructType([T.StructField("married", T.BooleanType()), T.StructField("delta", T.LongType())])
+REGROUP_STATE = T.StructType([T.StructField("order", T.StringType()), T.StructField("present", T.BooleanType()),
+                              T.StructField("married", T.BooleanType())])
+
+
+def _married_deltas(key, pdfs, state):
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    pdf = pdf.sort_values(["ts", "topic", "partition", "offset"], kind="stable")
+    order, present, married = state.get if state.exists else ("", False, None)
+    old_present, old_married = present, married
+    for row in pdf.itertuples(index=False):
+        o = f"{pd.Timestamp(row.ts).value:020d}|{row.topic}|{int(row.partition):010d}|{int(row.offset):020d}"
+        if o <= order:
+            continue  # an older record arriving late changes nothing
+        order = o
+        present = not bool(row.deleted)
+        married = None if (not present or pd.isna(row.married)) else bool(row.married)
+    state.update((order, present, married))
+    rows = []
+    if old_present and (not present or old_married != married):
+        rows.append((old_married, -1))
+    if present and (not old_present or old_married != married):
+        rows.append((married, 1))
+    yield pd.DataFrame(rows, columns=["married", "delta"]).astype({"married": "object", "delta": "int64"})
+
+
+def start_married_counts(spark: SparkSession, source: str, checkpoint: str, output: str,
+                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Current persons counted by married status on a stream. Per key state turns each applied
+    change into signed deltas (-1 for the old group, +1 for the new one); a summing aggregate
+    keeps the counts, so an update withdraws the key from its old group and a delete removes it."""
+    from keystream.plans.persons import checked_persons
+    from keystream.sources.topics import PERSON_TOPIC_SCHEMA
+    s = topic_stream(spark, source, PERSON_TOPIC_SCHEMA, files_per_batch).where(F.col("key").isNotNull())
+    s = checked_persons(s).withColumn("deleted", F.col("value").isNull())
+    s = s.select("key", "topic", "partition", "offset", F.col("timestamp").alias("ts"), "married", "deleted", "error")
+    s = s.dropDuplicates(["topic", "partition", "offset"]).where(F.col("deleted") | F.col("error").isNull())
+    deltas = s.drop("error").groupBy("key").applyInPandasWithState(
+        _married_deltas, REGROUP_DELTA_OUT, REGROUP_STATE, "append", GroupStateTimeout.NoTimeout)
+    counts = deltas.groupBy("married").agg(F.sum("delta").alias("n"))
+    from keystream.streaming.sinks import folder_sink
+    return _start(counts.writeStream.outputMode("update").foreachBatch(folder_sink(output)), checkpoint,
+                  available_now, None)
+
+
+def current_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Newest count per group from the sink; groups that reached zero are gone."""
+    from keystream.streaming.sinks import read_sink
+    ch = read_sink(spark, output)
+    t = ch.groupBy("married").agg(F.max_by("n", "batch_id").alias("n"))
+    return t.where(F.col("n") > 0).select("married", F.col("n").cast("long").alias("n"))

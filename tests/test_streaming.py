@@ -142,3 +142,11 @@ def test_table_join_stream_equals_batch(spark, small_dir, tmp_dir):
         _split(spark, small_dir, "long_records", src, 3)
         _run(start_table_join(spark, src, ck, out, how, files_per_batch=1))
         _same(current_join(spark, out), batch(spark, small_dir))
+
+
+def test_married_counts_stream_withdraws_old_groups(spark, small_dir, tmp_dir):
+    from keystream.streaming.stateful import current_counts, start_married_counts
+    src, ck, out = (os.path.join(tmp_dir, n) for n in ("src", "ck", "out"))
+    _split(spark, small_dir, "person_messages", src, 3)
+    _run(start_married_counts(spark, src, ck, out, files_per_batch=1))
+    _same(current_counts(spark, out), persons.person_count_by_married(spark, small_dir))
