@@ -150,3 +150,32 @@ def test_married_counts_stream_withdraws_old_groups(spark, small_dir, tmp_dir):
     _split(spark, small_dir, "person_messages", src, 3)
     _run(start_married_counts(spark, src, ck, out, files_per_batch=1))
     _same(current_counts(spark, out), persons.person_count_by_married(spark, small_dir))
+
+
+def test_request_publish_rerun_publishes_nothing_twice(spark, small_dir, tmp_dir):
+    from keystream.plans import requests as rq
+    from keystream.streaming.publish import publish_number_batch, publish_person_batch
+    reqs = spark.read.parquet(os.path.join(small_dir, "create_requests.parquet"))
+    for kind, fn, batch in (("person", publish_person_batch, rq.person_request_publish),
+                            ("number", publish_number_batch, rq.number_request_publish)):
+        j, b, rj = (os.path.join(tmp_dir, kind, n) for n in ("json", "binary", "rejects"))
+        fn(reqs, 0, j, b, rj)
+        fn(reqs, 0, j, b, rj)  # the same batch again, as after a failure before commit
+        expected = batch(spark, small_dir)
+        if kind == "number":
+            expected = expected.where("error is null")
+        n = expected.count()
+        assert spark.read.parquet(j).count() == n == spark.read.parquet(b).count()
+        assert spark.read.parquet(j).select("request_id").distinct().count() == n
+
+
+def test_request_publish_stream(spark, small_dir, tmp_dir):
+    from keystream.plans import requests as rq
+    from keystream.streaming.publish import start_request_publish
+    src = os.path.join(tmp_dir, "src")
+    reqs = spark.read.parquet(os.path.join(small_dir, "create_requests.parquet"))
+    reqs.repartition(3).write.parquet(src)
+    j, b, rj, ck = (os.path.join(tmp_dir, n) for n in ("json", "binary", "rejects", "ck"))
+    _run(start_request_publish(spark, src, ck, j, b, rj, "person", files_per_batch=1))
+    assert spark.read.parquet(j).count() == rq.person_request_publish(spark, small_dir).count()
+    assert spark.read.parquet(b).where(F.substring("value", 1, 1) != F.unhex(F.lit("00"))).count() == 0
