@@ -149,3 +149,21 @@ SELECT to_timestamp(floor(cmd_time / 60000) * 60) AS window_start, count(*) AS n
        count(DISTINCT entity_id) AS entities, count(*) - count(DISTINCT entity_id) AS repeats
 FROM person_commands GROUP BY 1
 """
+
+
+def append_events(spark: SparkSession, commands: DataFrame, journal_path: str, clock_ms: int) -> int:
+    """Decides commands against the stored journal and appends the accepted events to it.
+
+    Events get orderings after the journal's last one. Running the same commands again appends
+    nothing: their entities now have events, so every command is rejected as 'exists'.
+    """
+    journal = spark.read.parquet(journal_path)
+    decided = decide_commands(commands, journal, clock_ms)
+    new = new_journal_rows(decided, journal).persist()
+    try:
+        n = new.count()
+        if n:
+            new.write.mode("append").parquet(journal_path)
+        return n
+    finally:
+        new.unpersist()

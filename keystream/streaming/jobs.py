@@ -186,3 +186,23 @@ def last_batch_id(query: StreamingQuery) -> int | None:
     """The id of the query's most recent batch, from its progress reports."""
     p = query.lastProgress
     return None if p is None else int(p["batchId"])
+
+
+# --- request/response relay ------------------------------------------------------------------------
+
+def start_remote_relay(spark: SparkSession, folder: str, checkpoint: str, output: str, fetch,
+                       max_in_flight: int = 1, files_per_batch: int | None = None,
+                       available_now: bool = True) -> StreamingQuery:
+    """Reads request lines from new files, makes one remote call per request and publishes each
+    response without a key. A batch's requests count as consumed only when the batch commits,
+    after its responses were written, so a failure repeats calls rather than losing them."""
+    from keystream.operators.enrich import remote_enrich
+    r = spark.readStream
+    if files_per_batch:
+        r = r.option("maxFilesPerTrigger", int(files_per_batch))
+    lines = r.text(folder).select(F.col("_metadata.file_path").alias("path"),
+                                  F.trim(F.regexp_replace("value", "\r$", "")).alias("request"))
+    lines = lines.where(F.col("request") != "")
+    out = remote_enrich(lines, "request", fetch, out_col="value", max_in_flight=max_in_flight)
+    out = out.select(F.lit(None).cast("string").alias("key"), "value", "request", "path")
+    return _start(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)

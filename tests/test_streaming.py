@@ -179,3 +179,36 @@ def test_request_publish_stream(spark, small_dir, tmp_dir):
     _run(start_request_publish(spark, src, ck, j, b, rj, "person", files_per_batch=1))
     assert spark.read.parquet(j).count() == rq.person_request_publish(spark, small_dir).count()
     assert spark.read.parquet(b).where(F.substring("value", 1, 1) != F.unhex(F.lit("00"))).count() == 0
+
+
+def test_remote_relay_stream_publishes_each_request_once(spark, tmp_dir):
+    from keystream.streaming.jobs import start_remote_relay
+    folder, ck, out = (os.path.join(tmp_dir, n) for n in ("in", "ck", "out"))
+    os.makedirs(folder)
+    # Made-up request ids and a made-up remote service answering in-process.
+    with open(os.path.join(folder, "ids-1.txt"), "w") as f:
+        f.write("a\r\nb\n\n c \n")
+
+    def fetch(req):
+        return '{"echo": "%s"}' % req
+    _run(start_remote_relay(spark, folder, ck, out, fetch, max_in_flight=2))
+    with open(os.path.join(folder, "ids-2.txt"), "w") as f:
+        f.write("d\n")
+    _run(start_remote_relay(spark, folder, ck, out, fetch, max_in_flight=2))
+    rows = sorted((r.request, r.value, r.key) for r in spark.read.parquet(out).collect())
+    assert rows == [(x, '{"echo": "%s"}' % x, None) for x in "abcd"]
+
+
+def test_append_events_rerun_appends_nothing(spark, small_dir, tmp_dir):
+    from keystream.plans import journal as jr
+    path = os.path.join(tmp_dir, "journal")
+    spark.read.parquet(os.path.join(small_dir, "person_journal.parquet")).write.parquet(path)
+    cmds = spark.read.parquet(os.path.join(small_dir, "person_commands.parquet"))
+    before = spark.read.parquet(path).count()
+    n1 = jr.append_events(spark, cmds, path, 1_800_000_000_000)
+    n2 = jr.append_events(spark, cmds, path, 1_800_000_000_000)
+    after = spark.read.parquet(path)
+    assert n1 == jr.person_command_handling(spark, small_dir).where("accepted").count() and n2 == 0
+    assert after.count() == before + n1
+    assert after.select("ordering").distinct().count() == after.count()
+    assert jr.rebuild_state(after).count() == jr.rebuild_state(spark.read.parquet(os.path.join(small_dir, "person_journal.parquet"))).count() + n1
