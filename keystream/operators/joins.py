@@ -70,7 +70,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, rig
 
 def as_of_lookup(stream: DataFrame, changes: DataFrame, key: str, ts: str,
                  change_cols: Sequence[str], order_tail: Sequence[str] = ("partition", "offset"),
-                 bucket_seconds: int = 3600) -> DataFrame:
+                 bucket_seconds: int = 60) -> DataFrame:
     """Attaches to every stream row the table change that was current for its key at its time.
 
     The governing change is the key's latest change with timestamp <= the row's, ordered by

@@ -20,6 +20,9 @@ from keystream.operators.records import filter_not, filter_records, take_first
 from keystream.sources.topics import RECORD_ID, distinct_records, long_changes, read_table, readings
 
 TABLE = "long_records"
+# Time slice of the as-of lookup: a slice of one key is sorted in one task, and earlier slices
+# pass on their last change through a table with at most one row per key and slice.
+AS_OF_SLICE_SECONDS = 60
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
@@ -161,7 +164,7 @@ def limit_stream_join_outer(spark: SparkSession, base: str) -> DataFrame:
     return limit_stream_join(spark, base, "full_outer")
 
 
-def readings_with_limit(records: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def readings_with_limit(records: DataFrame, bucket_seconds: int = AS_OF_SLICE_SECONDS) -> DataFrame:
     """Every reading with the limit current for its key at its timestamp (as-of lookup)."""
     rs = distinct_readings(records, "longs").select("key_bytes", "key", "partition", "offset", "ts", "value")
     ch = (long_changes(records, "long-limits").distinct()

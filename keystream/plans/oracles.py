@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect, over views named after the tables) for the jobs whose result it
 can state. Each statement lives beside its job; this maps job names to them."""
 
-from keystream.plans import counters, database, files, journal, longs, persons, requests
+from keystream.plans import counters, database, files, journal, longs, persons, requests, topics
 
 ORACLE_SQL: dict[str, str] = {
     "long_window_averages": longs.WINDOW_AVERAGES_10S_SQL,
@@ -58,4 +58,5 @@ ORACLE_SQL: dict[str, str] = {
     "topic_db_export": database.TOPIC_EXPORT_SQL,
     "person_request_commands": requests.PERSON_REQUEST_COMMANDS_SQL,
     "person_request_publish": requests.PERSON_REQUEST_PUBLISH_SQL,
+    "topic_offset_bounds": topics.OFFSET_BOUNDS_SQL,
 }

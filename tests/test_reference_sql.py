@@ -3,11 +3,11 @@
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
-from keystream.plans import counters, database, files, journal, longs, persons, requests
+from keystream.plans import counters, database, files, journal, longs, persons, requests, topics
 from keystream.plans.oracles import ORACLE_SQL
 
 JOBS = {}
-for mod in (longs, counters, requests, persons, journal, files, database):
+for mod in (longs, counters, requests, persons, journal, files, database, topics):
     for name in ORACLE_SQL:
         if hasattr(mod, name):
             JOBS[name] = getattr(mod, name)
