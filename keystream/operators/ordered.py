@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keystream.session import materialize
+
 # Offsets per bucket when ordering by (partition, offset): a bucket holds at most this many rows
 # of one group, since offsets are unique within a partition.
 DEFAULT_OFFSET_BUCKET = 1_000_000
@@ -60,8 +62,10 @@ def _prefix(kind: str) -> str:
 
 
 def _with_buckets(df: DataFrame, buckets: Sequence[Column]) -> tuple[DataFrame, list[str]]:
+    """The input with its bucket columns, computed once: both the per-bucket windows and the
+    per-bucket carry table read it."""
     names = [f"__b{i}" for i in range(len(buckets))]
-    return df.withColumns(dict(zip(names, buckets))), names
+    return materialize(df.withColumns(dict(zip(names, buckets)))), names
 
 
 def running_aggregates(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,11 +35,13 @@ def build_session(app_name: str = "keystream", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a folder every executor sees. Only when it is unset (a local
-    run or a test) is a fresh local folder created and registered.
+    On a cluster it must be set to a folder every executor sees; an unset value is an error there.
+    Only a local-mode session without it (a test or a laptop run) gets a fresh local folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         d = tempfile.mkdtemp(prefix="keystream-ckpt-")
         spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
@@ -47,17 +49,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint folder for a job's own intermediate output."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
-    return path
+    """A fresh folder name under the checkpoint folder for a job's own intermediate output."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _count():
-    i = 0
-    while True:
-        i += 1
-        yield i
+def materialize(df):
+    """Computes ``df`` once and cuts its lineage, returning a DataFrame that reads the result.
 
-
-_counter = _count()
+    Used where a job reads the same intermediate result more than once (a window pass and a
+    per-bucket table over the same rows): without it both branches recompute the scan and its
+    shuffles. The result is written as a Parquet table under the shared checkpoint folder (one
+    computation, unlike an RDD checkpoint, which computes its input again to save it), so a lost
+    executor costs a re-read, not a recomputation. Streaming DataFrames pass through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    path = scratch_path(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
