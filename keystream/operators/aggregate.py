@@ -89,8 +89,12 @@ def double_text(avg: str | Column) -> Column:
 
 
 def window_distinct_keys(df: DataFrame, group: list[str], ts: str, seconds: int, key: str,
-                         rsd: float = 0.01) -> DataFrame:
-    """Exact record count and an approximate distinct key count (HyperLogLog++) per group and window."""
+                         rsd: float = 0.005) -> DataFrame:
+    """Exact record count and an approximate distinct key count (HyperLogLog++) per group and window.
+
+    The default ``rsd`` of 0.005 uses 2^16 registers (about 52 KB per group and task); at that
+    size small counts come out exact and large ones stay within about 1.5% almost always.
+    """
     return (df.groupBy(*[F.col(g) for g in group], window_start(ts, seconds).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.approx_count_distinct(F.col(key), rsd).alias("approx_keys")))
