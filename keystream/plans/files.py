@@ -114,10 +114,11 @@ def write_export_files(rendered: DataFrame, folder: str) -> None:
     """Writes each format's files to its own folder: a file is its records in id order joined by
     '\\n' (json) or ',' (sql). A file holds at most the per-file limit of records, so one file's
     text is assembled in one task."""
-    sep = F.when(F.col("format") == "json", F.lit("\n")).otherwise(F.lit(","))
+    texts = F.col("__recs.text")
+    joined = F.when(F.col("format") == "json", F.array_join(texts, "\n")).otherwise(F.array_join(texts, ","))
     files = (rendered.groupBy("format", "file_no")
              .agg(F.sort_array(F.collect_list(F.struct("id", "text"))).alias("__recs"))
-             .select("format", "file_no", F.array_join(F.col("__recs.text"), sep).alias("value")))
+             .select("format", "file_no", joined.alias("value")))
     files.repartition("format", "file_no").write.mode("errorifexists").partitionBy("format", "file_no").text(folder)
 
 

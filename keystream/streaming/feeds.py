@@ -57,3 +57,18 @@ def copy_new_rows(spark: SparkSession, table: DataFrame, id_col: str, output: st
     from keystream.sources.jdbc import rows_above
     return publish_new(spark, lambda saved: rows_above(table, id_col, -1 if saved is None else saved),
                        id_col, output, store)
+
+
+def copy_database(spark: SparkSession, tables: dict[str, DataFrame], output: str, store_root: str,
+                  id_col_of=None, prefix: str = "postgres-") -> dict[str, int]:
+    """Copies every table's new rows to its own topic folder (``output/<prefix><table>``) as JSON
+    records, saving per table the largest id copied. Returns the rows copied per table."""
+    from keystream.sources.jdbc import rows_above, table_as_topic_records
+    copied = {}
+    for name, df in tables.items():
+        id_col = id_col_of(name) if id_col_of else df.columns[0]
+        copied[name] = publish_new(
+            spark, lambda saved, df=df, id_col=id_col, name=name: table_as_topic_records(
+                rows_above(df, id_col, -1 if saved is None else saved), name, prefix),
+            "id", f"{output}/{prefix}{name}", f"{store_root}/{name}")
+    return copied

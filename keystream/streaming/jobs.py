@@ -206,3 +206,21 @@ def start_remote_relay(spark: SparkSession, folder: str, checkpoint: str, output
     out = remote_enrich(lines, "request", fetch, out_col="value", max_in_flight=max_in_flight)
     out = out.select(F.lit(None).cast("string").alias("key"), "value", "request", "path")
     return _start(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
+
+
+# --- replay and mirror ------------------------------------------------------------------------------
+
+def start_replay(spark: SparkSession, source: str, checkpoint_root: str, job_name: str, output: str,
+                 start: dict[int, int] | None = None, end: dict[int, int] | None = None,
+                 topic: str = "longs", files_per_batch: int | None = None,
+                 available_now: bool = True) -> StreamingQuery:
+    """Replays a topic folder from per-partition start offsets up to optional end offsets.
+
+    Progress is kept under ``checkpoint_root/job_name``: the same name resumes after the last
+    committed batch, and a new name replays every landed file from the start offsets.
+    """
+    from keystream.plans.longs import offsets_between
+    s = topic_stream(spark, source, LONG_TOPIC_SCHEMA, files_per_batch).where(F.col("topic") == topic)
+    s = offsets_between(s, start, end).dropDuplicates(["partition", "offset"])
+    ck = f"{checkpoint_root.rstrip('/')}/{job_name}"
+    return _start(s.writeStream.format("parquet").option("path", output), ck, available_now, None)

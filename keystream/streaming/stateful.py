@@ -144,3 +144,35 @@ def current_counts(spark: SparkSession, output: str) -> DataFrame:
     ch = read_sink(spark, output)
     t = ch.groupBy("married").agg(F.max_by("n", "batch_id").alias("n"))
     return t.where(F.col("n") > 0).select("married", F.col("n").cast("long").alias("n"))
+
+
+# --- mirroring with dense target offsets -----------------------------------------------------------------
+
+MIRROR_OUT = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("source_offset", T.LongType()), T.StructField("target_offset", T.LongType()),
+    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
+    T.StructField("timestamp", T.TimestampType()), T.StructField("timestamp_type", T.IntegerType())])
+MIRROR_STATE = T.StructType([T.StructField("next", T.LongType())])
+
+
+def _mirror(key, pdfs, state):
+    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("offset", kind="stable")
+    start = state.get[0] if state.exists else 0
+    out = pdf.rename(columns={"offset": "source_offset"})
+    out["target_offset"] = range(int(start), int(start) + len(out))
+    state.update((int(start) + len(out),))
+    yield out[[f.name for f in MIRROR_OUT.fields]]
+
+
+def start_mirror(spark: SparkSession, source: str, checkpoint: str, output: str,
+                 files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Copies topic records keeping key, value, partition and timestamp, with dense target offsets
+    per topic partition continued across batches and restarts (the next target offset is the
+    partition's state). Records are numbered in source offset order within each batch, so the copy
+    follows source order when each partition's files arrive in offset order. The file sink commits
+    each batch once, so a restart copies no record twice."""
+    s = topic_stream(spark, source, LONG_TOPIC_SCHEMA, files_per_batch).dropDuplicates(["topic", "partition", "offset"])
+    out = s.groupBy("topic", "partition").applyInPandasWithState(_mirror, MIRROR_OUT, MIRROR_STATE, "append",
+                                                                 GroupStateTimeout.NoTimeout)
+    return _start(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)

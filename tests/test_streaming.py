@@ -212,3 +212,61 @@ def test_append_events_rerun_appends_nothing(spark, small_dir, tmp_dir):
     assert after.count() == before + n1
     assert after.select("ordering").distinct().count() == after.count()
     assert jr.rebuild_state(after).count() == jr.rebuild_state(spark.read.parquet(os.path.join(small_dir, "person_journal.parquet"))).count() + n1
+
+
+def test_replay_job_name_resumes_and_fresh_name_replays(spark, small_dir, tmp_dir):
+    from keystream.streaming.jobs import start_replay
+    src, ck = (os.path.join(tmp_dir, n) for n in ("src", "ck"))
+    _split(spark, small_dir, "long_records", src, 2, 0, 1)
+    start = {0: 0, 1: 10**9}  # partition 1 skipped entirely, the rest from the start
+    out_a = os.path.join(tmp_dir, "a")
+    _run(start_replay(spark, src, ck, "job-a", out_a, start=start))
+    first = spark.read.parquet(out_a).count()
+    _split(spark, small_dir, "long_records", src, 2, 1, 1)
+    _run(start_replay(spark, src, ck, "job-a", out_a, start=start))
+    out_b = os.path.join(tmp_dir, "b")
+    _run(start_replay(spark, src, ck, "job-b", out_b, start=start))
+    want = longs.topic_replay_from_offsets(spark, small_dir, start=start)
+    a, b = spark.read.parquet(out_a), spark.read.parquet(out_b)
+    assert 0 < first < a.count() == b.count() == want.count()
+    assert a.where("partition = 1").count() == 0
+    assert a.select("partition", "offset").distinct().count() == a.count()
+
+
+def test_mirror_stream_offsets_continue_across_restart(spark, small_dir, tmp_dir):
+    from keystream.streaming.stateful import start_mirror
+    src, ck, out = (os.path.join(tmp_dir, n) for n in ("src", "ck", "out"))
+    _split(spark, small_dir, "long_records", src, 3, 0, 2)
+    _run(start_mirror(spark, src, ck, out, files_per_batch=1))
+    _split(spark, small_dir, "long_records", src, 3, 2, 1)
+    _run(start_mirror(spark, src, ck, out, files_per_batch=1))
+    _same(spark.read.parquet(out), longs.topic_mirror_copy(spark, small_dir))
+
+
+def test_database_copy_saves_ids_per_table(spark, small_dir, tmp_dir):
+    from keystream.streaming.feeds import copy_database
+    person = spark.read.parquet(os.path.join(small_dir, "person_rows.parquet"))
+    reqs = spark.read.parquet(os.path.join(small_dir, "create_requests.parquet"))
+    half = person.approxQuantile("id", [0.5], 0.0)[0]
+    out, store = os.path.join(tmp_dir, "topics"), os.path.join(tmp_dir, "ids")
+    c1 = copy_database(spark, {"person": person.where(F.col("id") <= half), "request_log": reqs}, out, store)
+    c2 = copy_database(spark, {"person": person, "request_log": reqs}, out, store)
+    assert c1["request_log"] == reqs.count() and c2["request_log"] == 0
+    assert c1["person"] + c2["person"] == person.count()
+    assert spark.read.parquet(os.path.join(out, "postgres-person")).count() == person.count()
+
+
+def test_export_files_are_joined_by_separator(spark, small_dir, tmp_dir):
+    from keystream.plans.files import export_rows, write_export_files
+    rows = spark.read.parquet(os.path.join(small_dir, "person_rows.parquet"))
+    rendered = export_rows(rows, per_file=30)
+    out = os.path.join(tmp_dir, "export")
+    write_export_files(rendered, out)
+    n = rows.count()
+    for fmt, sep in (("json", "\n"), ("sql", ",")):
+        files = spark.read.text(os.path.join(out, f"format={fmt}"), wholetext=True).collect()
+        texts = [f.value.rstrip("\n") for f in files]
+        assert len(texts) == -(-n // 30)
+        parts = [p for t in texts for p in (t.split("\n") if fmt == "json" else t.split("),("))]
+        assert len(parts) == n
+        assert all(len(p.split("\n") if fmt == "json" else p.split("),(")) <= 30 for p in texts)
