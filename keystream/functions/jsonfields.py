@@ -58,60 +58,6 @@ def _exact_number(v: Column, name: str) -> Column:
     return F.try_variant_get(v, _path(name), "decimal(38,18)")
 
 
-def field_checks(v: Column, field: Field) -> dict[str, Column]:
-    """Per-field boolean columns: ``missing``, ``wrong_type``, ``out_of_range`` and the typed ``value``."""
-    t = _jtype(v, field.name)
-    absent = t.isNull()
-    is_null = t == F.lit("VOID")
-    if field.required:
-        missing = absent | is_null
-    else:
-        missing = F.lit(False)
-    present = ~absent & ~is_null
-    if field.kind == "string":
-        bad_type = present & (t != F.lit("STRING"))
-        out = F.lit(False)
-        value = F.when(present & ~bad_type, F.variant_get(v, _path(field.name), "string"))
-    elif field.kind == "boolean":
-        bad_type = present & (t != F.lit("BOOLEAN"))
-        out = F.lit(False)
-        value = F.when(present & ~bad_type, F.variant_get(v, _path(field.name), "boolean"))
-    elif field.kind in ("int", "long"):
-        lo, hi = INT_BOUNDS if field.kind == "int" else LONG_BOUNDS
-        numeric = t.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
-        d = _exact_number(v, field.name)
-        integral = d.isNull() | (d == F.floor(d))
-        bad_type = present & (~numeric | ~F.coalesce(integral, F.lit(False)))
-        in_range = d.isNotNull() & (d >= F.lit(lo)) & (d <= F.lit(hi))
-        out = present & ~bad_type & ~in_range
-        value = F.when(present & ~bad_type & in_range, d.cast(field.kind))
-    else:
-        raise ValueError(f"unknown field kind {field.kind!r}")
-    if not field.required and not field.null_ok:
-        # An optional field given as JSON null is neither absent nor of its type.
-        bad_type = bad_type | is_null
-    return {"missing": missing, "wrong_type": bad_type, "out_of_range": out, "value": value}
-
-
-def check_record(v: Column, fields: list[Field]) -> tuple[Column, dict[str, Column]]:
-    """The record's error (null when it fits) and each field's typed value (null unless it fits)."""
-    checks = {f.name: field_checks(v, f) for f in fields}
-
-    def any_of(kind: str) -> Column:
-        cols = [c[kind] for c in checks.values()]
-        out = cols[0]
-        for c in cols[1:]:
-            out = out | c
-        return out
-
-    error = (F.when(~is_object(v), F.lit("malformed"))
-             .when(any_of("missing"), F.lit("missing_field"))
-             .when(any_of("wrong_type"), F.lit("wrong_type"))
-             .when(any_of("out_of_range"), F.lit("out_of_range")))
-    values = {name: F.when(error.isNull(), c["value"]) for name, c in checks.items()}
-    return error, values
-
-
 def with_checked_record(df: DataFrame, text_col: str, fields: list[Field], error_col: str = "error",
                         prefix: str = "") -> DataFrame:
     """Adds ``error`` and one typed column per field (named ``prefix + name``) to ``df``.
@@ -150,7 +96,10 @@ def with_checked_variant(df: DataFrame, v_col: str, fields: list[Field], error_c
             lo, hi = INT_BOUNDS if f.kind == "int" else LONG_BOUNDS
             num = F.col(f"__jchk_d_{f.name}")
             numeric = t.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
-            integral = num.isNull() | (num == F.floor(num))
+            # Parsing drops trailing zeros (36.0 is DECIMAL(2,0)), so a decimal is integral exactly
+            # when its scale is 0; exponent forms arrive as DOUBLE and are tested by value.
+            integral = (F.when(t.startswith("DECIMAL"), t.endswith(",0)"))
+                        .otherwise(num.isNull() | (num == F.floor(num))))
             bad = present & (~numeric | ~F.coalesce(integral, F.lit(False)))
             out = present & ~bad & ~(num.isNotNull() & (num >= F.lit(lo)) & (num <= F.lit(hi)))
         else:
