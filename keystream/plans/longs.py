@@ -17,7 +17,7 @@ from keystream.operators.changelog import latest_by_key
 from keystream.operators.joins import as_of_lookup, interval_join, table_join
 from keystream.operators.ordered import offset_buckets, position_in_group, previous_value, running_aggregates
 from keystream.operators.records import filter_not, filter_records, take_first
-from keystream.sources.topics import RECORD_ID, distinct_records, long_changes, read_table, readings
+from keystream.sources.topics import distinct_records, long_changes, read_table, readings
 
 TABLE = "long_records"
 # Time slice of the as-of lookup: a slice of one key is sorted in one task, and earlier slices

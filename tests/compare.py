@@ -51,7 +51,6 @@ def norm(v):
 
 
 def spark_rows(df):
-    import pyspark.sql.types as T
     cols = df.columns
     out = []
     for r in df.collect():

@@ -9,7 +9,6 @@ import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from keystream.functions.jsonfields import Field, with_checked_record
 from keystream.operators.changelog import latest_by_key
