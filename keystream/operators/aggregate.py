@@ -89,15 +89,16 @@ def double_text(avg: str | Column) -> Column:
 
 
 def window_distinct_keys(df: DataFrame, group: list[str], ts: str, seconds: int, key: str,
-                         rsd: float = 0.005) -> DataFrame:
-    """Exact record count and an approximate distinct key count (HyperLogLog++) per group and window.
+                         lg_k: int = 14) -> DataFrame:
+    """Exact record count and an approximate distinct key count per group and window.
 
-    The default ``rsd`` of 0.005 uses 2^16 registers (about 52 KB per group and task); at that
-    size small counts come out exact and large ones stay within about 1.5% almost always.
+    The estimate is a DataSketches HLL sketch with 2^lg_k buckets (relative standard error about
+    1.04 / 2^(lg_k/2), 0.8% at the default). Small counts are kept as exact coupon lists, and
+    sketches merge map-side, so a hot group costs one sketch per task.
     """
     return (df.groupBy(*[F.col(g) for g in group], window_start(ts, seconds).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.approx_count_distinct(F.col(key), rsd).alias("approx_keys")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.col(key), lg_k)).alias("approx_keys")))
 
 
 def window_quantiles(df: DataFrame, ts: str, seconds: int, value: str = "value", key: str = "key",
