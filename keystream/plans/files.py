@@ -9,7 +9,7 @@ from keystream.functions.jsonfields import Field, parse, with_checked_variant
 from keystream.operators.ordered import position_in_group
 from keystream.sources.topics import read_table
 
-# Records per exported file; the reference file writer stops at this many per file.
+# Records per exported file: a file set never holds more than this many records per file.
 EXPORT_FILE_RECORDS = 50_000
 # Ids per numbering bucket when placing rows into export files in id order.
 ID_BUCKET = 1_000_000
