@@ -121,3 +121,28 @@ def current_join(spark: SparkSession, output: str) -> DataFrame:
     newest = F.max_by(F.struct("reading", "limit", "present"), F.struct("batch_id", "seq"))
     t = ch.groupBy("key").agg(newest.alias("r")).select("key", "r.*").where("present")
     return t.select("key", "reading", "limit", (F.col("limit") - F.col("reading")).alias("headroom"))
+
+
+# --- as-of lookup of a stream against a landed changelog --------------------------------------------
+
+def start_limit_lookup(spark: SparkSession, source: str, limits_source: str, checkpoint: str, output: str,
+                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Each micro-batch of readings gets the limit current at its timestamp, looked up in the limits
+    changelog as landed when the batch runs (the same bucketed as-of lookup as the batch job).
+
+    A limit change landed after the reading's batch ran, but stamped earlier than the reading, is
+    not applied to it; with the changelog landed ahead of the readings the result equals the batch
+    job. Each batch writes its own folder, so a rerun replaces its earlier attempt.
+    """
+    from keystream.plans.longs import readings_with_limit
+    from keystream.streaming.sinks import write_batch
+
+    recs = topic_stream(spark, source, LONG_TOPIC_SCHEMA, files_per_batch).where(F.col("topic") == "longs")
+
+    def lookup(batch: DataFrame, batch_id: int) -> None:
+        limits = (spark.read.schema(LONG_TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(limits_source)
+                  .where(F.col("topic") == "long-limits"))
+        write_batch(readings_with_limit(batch.unionByName(limits)), output, batch_id)
+
+    return _start(recs.dropDuplicates(["partition", "offset"]).writeStream.foreachBatch(lookup), checkpoint,
+                  available_now, None)

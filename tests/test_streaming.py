@@ -270,3 +270,12 @@ def test_export_files_are_joined_by_separator(spark, small_dir, tmp_dir):
         parts = [p for t in texts for p in (t.split("\n") if fmt == "json" else t.split("),("))]
         assert len(parts) == n
         assert all(len(p.split("\n") if fmt == "json" else p.split("),(")) <= 30 for p in texts)
+
+
+def test_limit_lookup_stream_equals_batch(spark, small_dir, tmp_dir):
+    from keystream.streaming.joins import start_limit_lookup
+    src, ck, out = (os.path.join(tmp_dir, n) for n in ("src", "ck", "out"))
+    _split(spark, small_dir, "long_records", src, 3)
+    _run(start_limit_lookup(spark, src, src, ck, out, files_per_batch=1))
+    got = spark.read.parquet(out).drop("batch_id")
+    _same(got, longs.reading_limit_lookup(spark, small_dir))
