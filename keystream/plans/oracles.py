@@ -59,4 +59,5 @@ ORACLE_SQL: dict[str, str] = {
     "person_request_commands": requests.PERSON_REQUEST_COMMANDS_SQL,
     "person_request_publish": requests.PERSON_REQUEST_PUBLISH_SQL,
     "topic_offset_bounds": topics.OFFSET_BOUNDS_SQL,
+    "topic_key_skew": topics.KEY_SKEW_SQL,
 }
