@@ -1,10 +1,11 @@
 """Resumable batch publishing: copy what is new since the saved position, then save the position.
 
 The position store is a folder of one-row Parquet files under a shared path; the saved position is
-the largest value in it. A run writes its output to a folder named after the position it started
-from and saves the new position only after that write succeeded. A run that fails before saving
-is repeated from the same position and overwrites the same folder, so nothing is published twice
-and nothing is skipped.
+the largest value in it. A run writes its output to a new attempt folder under the position it
+started from and saves the new position only after that write succeeded. A run that fails before
+saving is repeated from the same position and writes the same rows as another attempt; readers
+(``read_published``) keep one attempt per start position, so nothing is published twice and
+nothing is skipped. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keystream.streaming.sinks import new_attempt, one_attempt
+
 
 def saved_position(spark: SparkSession, store: str) -> int | None:
     try:
@@ -38,13 +41,19 @@ def publish_new(spark: SparkSession, rows_after, position_col: str, output: str,
         if not top[1]:
             return 0
         out = rows.orderBy(position_col) if sort_within else rows
-        out.write.mode("overwrite").parquet(f"{output}/from={-1 if saved is None else int(saved)}")
+        start = -1 if saved is None else int(saved)
+        out.write.mode("errorifexists").parquet(f"{output}/from={start}/attempt={new_attempt()}")
         save_position(spark, store, int(top[0]))
         return int(top[1])
     finally:
         rows.unpersist()
 
 
+def read_published(spark: SparkSession, output: str) -> DataFrame:
+    """Everything published to ``output``, one attempt per start position."""
+    return one_attempt(spark.read.parquet(output), "from").drop("from")
+
+
 def publish_person_feed(spark: SparkSession, journal: DataFrame, output: str, store: str) -> int:
     """Publishes person-created events after the saved ordering, in ordering order."""
     from keystream.plans.journal import created_feed

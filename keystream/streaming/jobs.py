@@ -20,7 +20,7 @@ from keystream.functions.timewin import utc_date, window_start
 from keystream.operators.aggregate import double_text
 from keystream.plans.persons import merge_person_batch, present_rows
 from keystream.sources.topics import LONG_TOPIC_SCHEMA, TEXT_TOPIC_SCHEMA, PERSON_TOPIC_SCHEMA, RECORD_ID, readings
-from keystream.streaming.sinks import folder_sink, read_sink
+from keystream.streaming.sinks import batch_folder, folder_sink, new_attempt, read_attempts, read_sink
 
 
 def topic_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -142,7 +142,7 @@ def start_line_export(spark: SparkSession, source: str, checkpoint: str, output:
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("partition", "offset", F.coalesce("value", F.lit("null")).alias("line"))
         (lines.repartition("partition").sortWithinPartitions("offset").select("partition", "line")
-         .write.mode("overwrite").partitionBy("partition").text(f"{output}/batch_id={int(batch_id)}"))
+         .write.mode("errorifexists").partitionBy("partition").text(batch_folder(output, batch_id)))
 
     return _start(s.writeStream.foreachBatch(write), checkpoint, available_now, None)
 
@@ -163,15 +163,16 @@ def start_person_merge(spark: SparkSession, source: str, checkpoint: str, table:
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Merges each batch of person records into a stored table kept under ``table``.
 
-    Batch ``i`` writes version folder ``version=i`` from version ``i - 1`` and the batch. Batch ids
-    of one checkpoint are consecutive and a batch runs only after the previous one committed, so
-    version ``i - 1`` is complete; rerunning a batch rewrites the same version from the same
-    inputs and changes nothing. Tombstones stay stored so a late older record cannot revive a key.
+    Batch ``i`` writes version ``i`` from version ``i - 1`` and the batch, each attempt into its own
+    ``attempt=`` folder. Batch ids of one checkpoint are consecutive and a batch runs only after
+    the previous one committed, so version ``i - 1`` is complete; a rerun writes another attempt
+    with the same rows, and readers take one. Tombstones stay stored so a late older record cannot
+    revive a key.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = spark.read.parquet(f"{table}/version={batch_id - 1}") if batch_id > 0 else None
+        prev = read_attempts(spark, f"{table}/version={batch_id - 1}") if batch_id > 0 else None
         merged = merge_person_batch(prev, batch)
-        merged.write.mode("overwrite").parquet(f"{table}/version={int(batch_id)}")
+        merged.write.mode("errorifexists").parquet(f"{table}/version={int(batch_id)}/attempt={new_attempt()}")
 
     s = topic_stream(spark, source, PERSON_TOPIC_SCHEMA, files_per_batch)
     return _start(s.writeStream.foreachBatch(merge), checkpoint, available_now, None)
@@ -179,7 +180,7 @@ def start_person_merge(spark: SparkSession, source: str, checkpoint: str, table:
 
 def stored_person_table(spark: SparkSession, table: str, version: int) -> DataFrame:
     """Present rows of one version of a stored person table (the newest is the query's last batch id)."""
-    return present_rows(spark.read.parquet(f"{table}/version={int(version)}"))
+    return present_rows(read_attempts(spark, f"{table}/version={int(version)}"))
 
 
 def last_batch_id(query: StreamingQuery) -> int | None:

@@ -19,7 +19,7 @@ def test_feed_resumes_after_saved_offset(spark, small_dir, tmp_dir):
     n1 = feeds.publish_person_feed(spark, first, out, store)
     n2 = feeds.publish_person_feed(spark, j, out, store)
     n3 = feeds.publish_person_feed(spark, j, out, store)
-    published = spark.read.parquet(out)
+    published = feeds.read_published(spark, out)
     total = journal.created_feed(j).count()
     assert n1 > 0 and n2 > 0 and n3 == 0
     assert published.count() == total == n1 + n2

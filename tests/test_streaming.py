@@ -165,8 +165,8 @@ def test_request_publish_rerun_publishes_nothing_twice(spark, small_dir, tmp_dir
         if kind == "number":
             expected = expected.where("error is null")
         n = expected.count()
-        assert spark.read.parquet(j).count() == n == spark.read.parquet(b).count()
-        assert spark.read.parquet(j).select("request_id").distinct().count() == n
+        assert read_sink(spark, j).count() == n == read_sink(spark, b).count()
+        assert read_sink(spark, j).select("request_id").distinct().count() == n
 
 
 def test_request_publish_stream(spark, small_dir, tmp_dir):
@@ -177,8 +177,8 @@ def test_request_publish_stream(spark, small_dir, tmp_dir):
     reqs.repartition(3).write.parquet(src)
     j, b, rj, ck = (os.path.join(tmp_dir, n) for n in ("json", "binary", "rejects", "ck"))
     _run(start_request_publish(spark, src, ck, j, b, rj, "person", files_per_batch=1))
-    assert spark.read.parquet(j).count() == rq.person_request_publish(spark, small_dir).count()
-    assert spark.read.parquet(b).where(F.substring("value", 1, 1) != F.unhex(F.lit("00"))).count() == 0
+    assert read_sink(spark, j).count() == rq.person_request_publish(spark, small_dir).count()
+    assert read_sink(spark, b).where(F.substring("value", 1, 1) != F.unhex(F.lit("00"))).count() == 0
 
 
 def test_remote_relay_stream_publishes_each_request_once(spark, tmp_dir):
@@ -253,7 +253,8 @@ def test_database_copy_saves_ids_per_table(spark, small_dir, tmp_dir):
     c2 = copy_database(spark, {"person": person, "request_log": reqs}, out, store)
     assert c1["request_log"] == reqs.count() and c2["request_log"] == 0
     assert c1["person"] + c2["person"] == person.count()
-    assert spark.read.parquet(os.path.join(out, "postgres-person")).count() == person.count()
+    from keystream.streaming.feeds import read_published
+    assert read_published(spark, os.path.join(out, "postgres-person")).count() == person.count()
 
 
 def test_export_files_are_joined_by_separator(spark, small_dir, tmp_dir):
@@ -277,5 +278,5 @@ def test_limit_lookup_stream_equals_batch(spark, small_dir, tmp_dir):
     src, ck, out = (os.path.join(tmp_dir, n) for n in ("src", "ck", "out"))
     _split(spark, small_dir, "long_records", src, 3)
     _run(start_limit_lookup(spark, src, src, ck, out, files_per_batch=1))
-    got = spark.read.parquet(out).drop("batch_id")
+    got = read_sink(spark, out).drop("batch_id")
     _same(got, longs.reading_limit_lookup(spark, small_dir))
