@@ -113,8 +113,9 @@ def long_key_stats(spark: SparkSession, base: str) -> DataFrame:
 # --- tables and joins ---------------------------------------------------------------------------
 
 def long_table(records: DataFrame, topic: str, name: str) -> DataFrame:
-    """Current value per key of a long changelog topic: newest by (timestamp, partition, offset)."""
-    ch = long_changes(records, topic).distinct()
+    """Current value per key of a long changelog topic: newest by (timestamp, partition, offset).
+    Landed copies leave the newest record unchanged, so they are not removed first."""
+    ch = long_changes(records, topic)
     t = latest_by_key(ch, "key_bytes", ["ts", "partition", "offset"], ["value"])
     return t.select("key_bytes", F.col("value").alias(name))
 

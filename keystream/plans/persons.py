@@ -46,13 +46,14 @@ def person_schema_unify(spark: SparkSession, base: str) -> DataFrame:
     return first_per_record(checked_persons(m)).select("topic", "partition", "offset", "key", "schema_id", *PAYLOAD, "error")
 
 
-def checked_changes(messages: DataFrame) -> DataFrame:
-    """Every keyed person record, one per (topic, partition, offset), with ``deleted`` and
-    ``applies`` (a delete or a fitting value; other records change nothing)."""
+def checked_changes(messages: DataFrame, one_per_record: bool = True) -> DataFrame:
+    """Every keyed person record with ``deleted`` and ``applies`` (a delete or a fitting value;
+    other records change nothing), one row per (topic, partition, offset) unless
+    ``one_per_record`` is off (for consumers that are not changed by repeated copies)."""
     d = checked_persons(messages.where(F.col("key").isNotNull()))
     d = d.withColumns({"deleted": F.col("value").isNull(),
                        "applies": F.col("value").isNull() | F.col("error").isNull()}).drop("value")
-    return first_per_record(d)
+    return first_per_record(d) if one_per_record else d
 
 
 def person_changes(messages: DataFrame) -> DataFrame:
@@ -61,8 +62,13 @@ def person_changes(messages: DataFrame) -> DataFrame:
 
 
 def person_table(messages: DataFrame) -> DataFrame:
-    """Current person per key, with updated_at the applied record's timestamp."""
-    t = latest_by_key(checked_changes(messages), "key", ORDER, PAYLOAD, applies=F.col("applies"))
+    """Current person per key, with updated_at the applied record's timestamp.
+
+    Landed copies need no removal here: they are equal, so the newest record per key is the same
+    with or without them, and the only shuffle is that of the map-side-combined ``max_by``.
+    """
+    t = latest_by_key(checked_changes(messages, one_per_record=False), "key", ORDER, PAYLOAD,
+                      applies=F.col("applies"))
     return t.select("key", *PAYLOAD, F.col("timestamp").alias("updated_at"))
 
 
