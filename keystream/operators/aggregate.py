@@ -108,3 +108,10 @@ def window_quantiles(df: DataFrame, ts: str, seconds: int, value: str = "value",
     out = (df.groupBy(F.col(key), window_start(ts, seconds).alias("window_start"))
            .agg(F.count(F.lit(1)).alias("n"), q.alias("__q")))
     return out.withColumns({f"p{int(round(p * 100))}": F.col("__q")[i] for i, p in enumerate(quantiles)}).drop("__q")
+
+
+def aggregate_by_key(df: DataFrame, key: str | Column = "key", **aggs: Column) -> DataFrame:
+    """Folds each key's values into named built-in aggregates (partial aggregation before the
+    shuffle); order-dependent folds use the per-key state of the streaming transforms instead."""
+    k = _col(key)
+    return df.where(k.isNotNull()).groupBy(k).agg(*[c.alias(n) for n, c in aggs.items()])

@@ -54,3 +54,8 @@ def take_first(df: DataFrame, n: int, group: Sequence[str] = ("topic", "partitio
     before the shuffle, so a large group sends only ``n`` rows per task."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= int(n)).drop("__rn")
+
+
+def indexed_records(spark, n: int, num_partitions: int | None = None, start: int = 0) -> DataFrame:
+    """``n`` rows numbered from ``start`` in column ``i``, generated in parallel on the executors."""
+    return spark.range(int(start), int(start) + int(n), 1, num_partitions).withColumnRenamed("id", "i")

@@ -201,3 +201,19 @@ def test_avro_encoding_matches_the_binary_format(spark):
     assert bytes(enc[0].value).hex() == "00000000070666" + "6f6f" + "8001" + "01" + "00"
     back = decode_framed(encode_framed(df, fields, 7).select("value"), "value", fields).collect()
     assert [(r.s, r.i, r.l, r.b) for r in back] == [("foo", 64, -1, None), ("", -2147483648, 2**62, True)]
+
+
+def test_indexed_person_feed_case(spark):
+    from keystream.operators.records import indexed_records
+    people = indexed_records(spark, 10000, 4).select(
+        F.lit("foo").alias("name"), F.col("i").alias("age"),
+        F.when(F.col("i") % 5 == 0, F.col("i") % 3 == 0).alias("married"))
+    counts = {r.married: r.n for r in people.groupBy("married").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts == {None: 8000, True: 667, False: 1333}
+    assert people.agg(F.sum("age")).first()[0] == 49995000
+
+
+def test_aggregate_by_key(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 5), ("b", -2), (None, 9)], "key string, v long")
+    got = {r.key: (r.n, r.hi) for r in agg.aggregate_by_key(df, n=F.count(F.lit(1)), hi=F.max("v")).collect()}
+    assert got == {"a": (2, 5), "b": (1, -2)}
