@@ -26,11 +26,9 @@ def numbers(records: DataFrame) -> DataFrame:
     A value is accepted when it is a JSON object whose nr is an integral number in int range.
     """
     d = records.where((F.col("topic") == "add-number") & F.col("key").isNotNull() & F.col("value").isNotNull())
-    # Checked before the dedup so that the filter on the result stays above the aggregate.
-    d = with_checked_record(d, "value", NUMBER_FIELDS).select(
-        "partition", "offset", "key", "nr", F.col("timestamp").alias("ts"), "error")
-    d = d.dropDuplicates(["partition", "offset"])
-    return d.where(F.col("error").isNull()).drop("error")
+    d = d.select("partition", "offset", "key", "value", F.col("timestamp").alias("ts")).distinct()
+    d = with_checked_record(d, "value", NUMBER_FIELDS)
+    return d.where(F.col("error").isNull()).select("partition", "offset", "key", "nr", "ts")
 
 
 def number_key_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -106,7 +104,7 @@ def typed_scan(records: DataFrame) -> DataFrame:
 
 
 def topic_typed_scan(spark: SparkSession, base: str) -> DataFrame:
-    return distinct_records(typed_scan(_records(spark, base)))
+    return typed_scan(distinct_records(_records(spark, base)))
 
 
 # --- reference SQL (DuckDB) stating what the jobs above return ------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keystream.plans.persons import checked_persons
 from keystream.sources.jdbc import rows_above, table_as_topic_records
-from keystream.sources.topics import first_per_record, read_table
+from keystream.sources.topics import distinct_records, read_table
 
 PERSON_COLUMNS = ["id", "name", "age", "married", "created_at", "updated_at"]
 # The database's tables and the landed snapshots they are read from.
@@ -29,8 +29,8 @@ def database_topic_copy(spark: SparkSession, base: str) -> DataFrame:
 
 def exportable_persons(messages: DataFrame) -> DataFrame:
     """Fitting person records of a topic, one row per record, as database rows."""
-    m = checked_persons(messages.where(F.col("value").isNotNull())).drop("value")
-    return first_per_record(m).where(F.col("error").isNull()).select(
+    m = checked_persons(distinct_records(messages.where(F.col("value").isNotNull())))
+    return m.where(F.col("error").isNull()).select(
         "topic", "partition", "offset", "id", "name", "age", "married", "children")
 
 

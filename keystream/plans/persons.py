@@ -13,7 +13,7 @@ from keystream.functions.avro import AvroField, decode_framed, encode_framed, sc
 from keystream.functions.ids import stable_draw
 from keystream.functions.jsonfields import PERSON_FIELDS, with_checked_record
 from keystream.operators.changelog import latest_by_key, merge_into, regroup_count, table_filter
-from keystream.sources.topics import first_per_record, read_table
+from keystream.sources.topics import distinct_records, read_table
 
 TABLE = "person_messages"
 ORDER = ["timestamp", "topic", "partition", "offset"]
@@ -32,28 +32,24 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
 
 def checked_persons(messages: DataFrame) -> DataFrame:
     """Messages with the person record check: error (null when the value fits) and typed fields,
-    absent married null and absent children 0.
-
-    Jobs run this check before keeping one row per record identity: a filter on the check's result
-    then sits above the dedup aggregate and cannot be pushed down, so each value is checked once.
-    """
+    absent married null and absent children 0."""
     d = with_checked_record(messages, "value", PERSON_FIELDS)
     return d.withColumn("children", F.when(F.col("error").isNull(), F.coalesce("children", F.lit(0))))
 
 
 def person_schema_unify(spark: SparkSession, base: str) -> DataFrame:
-    m = _messages(spark, base).where(F.col("value").isNotNull())
-    return first_per_record(checked_persons(m)).select("topic", "partition", "offset", "key", "schema_id", *PAYLOAD, "error")
+    m = distinct_records(_messages(spark, base).where(F.col("value").isNotNull()))
+    return checked_persons(m).select("topic", "partition", "offset", "key", "schema_id", *PAYLOAD, "error")
 
 
 def checked_changes(messages: DataFrame, one_per_record: bool = True) -> DataFrame:
     """Every keyed person record with ``deleted`` and ``applies`` (a delete or a fitting value;
     other records change nothing), one row per (topic, partition, offset) unless
     ``one_per_record`` is off (for consumers that are not changed by repeated copies)."""
-    d = checked_persons(messages.where(F.col("key").isNotNull()))
-    d = d.withColumns({"deleted": F.col("value").isNull(),
-                       "applies": F.col("value").isNull() | F.col("error").isNull()}).drop("value")
-    return first_per_record(d) if one_per_record else d
+    m = messages.where(F.col("key").isNotNull())
+    d = checked_persons(distinct_records(m) if one_per_record else m)
+    return d.withColumns({"deleted": F.col("value").isNull(),
+                          "applies": F.col("value").isNull() | F.col("error").isNull()}).drop("value")
 
 
 def person_changes(messages: DataFrame) -> DataFrame:
@@ -161,7 +157,7 @@ def remap_names(persons: DataFrame, dictionary: DataFrame, seed: str = NAME_SEED
 
 def person_name_remap(spark: SparkSession, base: str) -> DataFrame:
     m = _messages(spark, base).where((F.col("topic") == "person-created-avro") & F.col("value").isNotNull())
-    fit = first_per_record(checked_persons(m).drop("value")).where(F.col("error").isNull())
+    fit = checked_persons(distinct_records(m)).where(F.col("error").isNull())
     out = remap_names(fit, name_dictionary(read_table(spark, base, "name_lines")))
     return out.select("partition", "offset", "key", "id", "name", "age", "married", "children")
 
@@ -248,7 +244,7 @@ def decode_person_values(framed: DataFrame, value: str = "value") -> DataFrame:
 def avro_payload_encode(spark: SparkSession, base: str) -> DataFrame:
     """Every fitting person record of both topics encoded as a framed Avro value for publishing,
     keyed as it came in."""
-    m = _messages(spark, base).where(F.col("value").isNotNull())
-    fit = first_per_record(checked_persons(m).drop("value")).where(F.col("error").isNull())
+    m = distinct_records(_messages(spark, base).where(F.col("value").isNotNull()))
+    fit = checked_persons(m).where(F.col("error").isNull())
     out = avro_person_values(fit.select("topic", "partition", "offset", "key", *PAYLOAD))
     return out.select("topic", "partition", "offset", "key", F.lit(PERSON_SCHEMA_ID).alias("schema_id"), "value")

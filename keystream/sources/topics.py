@@ -60,15 +60,6 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def first_per_record(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset), keeping derived columns as they are.
-
-    Used after an expensive per-row check: a filter on the check's result stays above this
-    aggregate instead of being pushed below it and evaluated a second time.
-    """
-    return df.dropDuplicates(RECORD_ID)
-
-
 def of_topic(df: DataFrame, *topics: str) -> DataFrame:
     return df.where(F.col("topic").isin(*topics))
 
