@@ -7,7 +7,7 @@ map-side, and order-dependent jobs split each key into offset buckets (see opera
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keystream.functions.codec import key_text, long_from_bytes, long_value_status
@@ -15,8 +15,10 @@ from keystream.functions.timewin import utc_date, window_start
 from keystream.operators import aggregate as agg
 from keystream.operators.changelog import latest_by_key
 from keystream.operators.joins import as_of_lookup, interval_join, table_join
-from keystream.operators.ordered import offset_buckets, position_in_group, previous_value, running_aggregates
+from keystream.operators.ordered import (DEFAULT_OFFSET_BUCKET, offset_buckets, position_in_group, previous_value,
+                                         running_aggregates)
 from keystream.operators.records import filter_not, filter_records, take_first
+from keystream.session import materialize
 from keystream.sources.topics import distinct_records, long_changes, read_table, readings
 
 TABLE = "long_records"
@@ -53,17 +55,39 @@ def long_window_averages_1s(spark: SparkSession, base: str) -> DataFrame:
 
 def window_revisions(rs: DataFrame, seconds: int = 10, bucket_width: int | None = None) -> DataFrame:
     """Each reading with its window's running n, total and avg in (partition, offset) order, and
-    whether an earlier reading of the key fell in a later window (a late reading)."""
-    b = offset_buckets(bucket_width) if bucket_width else offset_buckets()
-    d = rs.withColumn("window_start", window_start("ts", seconds))
+    whether an earlier reading of the key fell in a later window (a late reading).
+
+    One pass over offset buckets: within a (key, partition, bucket) both running values come from
+    windows on the same partitioning; what earlier buckets contribute comes from two small carry
+    tables, per (key, window, bucket) counts and sums and per (key, bucket) latest window.
+    """
+    width = int(bucket_width or DEFAULT_OFFSET_BUCKET)
+    d = materialize(rs.select("partition", "offset", "key", "value", window_start("ts", seconds).alias("window_start"))
+                    .withColumn("__b", F.floor(F.col("offset") / F.lit(width)).cast("long")))
     order = ["partition", "offset"]
-    d = running_aggregates(d, ["key", "window_start"], order, b,
-                           {"n": ("count", F.lit(1)), "total": ("sum", F.col("value"))})
-    d = running_aggregates(d, ["key"], order, b, {"__seen_max": ("max", F.col("window_start"))}, inclusive=False)
-    return d.select("partition", "offset", "key", "window_start", F.col("n").cast("long").alias("n"),
-                    F.col("total").cast("long").alias("total"),
-                    (F.col("total").cast("double") / F.col("n").cast("double")).alias("avg"),
-                    F.coalesce(F.col("__seen_max") > F.col("window_start"), F.lit(False)).alias("is_late"))
+    in_key = Window.partitionBy("key", "partition", "__b").orderBy(*order)
+    in_win = Window.partitionBy("key", "partition", "__b", "window_start").orderBy(*order)
+    d = d.withColumns({
+        "__in_max": F.max("window_start").over(in_key.rowsBetween(Window.unboundedPreceding, -1)),
+        "__in_n": F.count(F.lit(1)).over(in_win.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "__in_total": F.sum("value").over(in_win.rowsBetween(Window.unboundedPreceding, Window.currentRow))})
+    before = Window.unboundedPreceding, -1
+    per_win = (d.groupBy("key", "window_start", "partition", "__b")
+               .agg(F.count(F.lit(1)).alias("__c"), F.sum("value").alias("__s")))
+    w_win = Window.partitionBy("key", "window_start").orderBy("partition", "__b").rowsBetween(*before)
+    per_win = per_win.select("key", "window_start", "partition", "__b",
+                             F.sum("__c").over(w_win).alias("__pre_n"), F.sum("__s").over(w_win).alias("__pre_total"))
+    per_key = d.groupBy("key", "partition", "__b").agg(F.max("window_start").alias("__mx"))
+    w_key = Window.partitionBy("key").orderBy("partition", "__b").rowsBetween(*before)
+    per_key = per_key.select("key", "partition", "__b", F.max("__mx").over(w_key).alias("__pre_max"))
+    out = (d.join(per_win, ["key", "window_start", "partition", "__b"], "inner")
+           .join(per_key, ["key", "partition", "__b"], "inner"))
+    n = F.coalesce(F.col("__pre_n"), F.lit(0)) + F.col("__in_n")
+    total = F.coalesce(F.col("__pre_total"), F.lit(0)) + F.col("__in_total")
+    seen = F.greatest(F.col("__pre_max"), F.col("__in_max"))
+    return out.select("partition", "offset", "key", "window_start", n.cast("long").alias("n"),
+                      total.cast("long").alias("total"), (total.cast("double") / n.cast("double")).alias("avg"),
+                      F.coalesce(seen > F.col("window_start"), F.lit(False)).alias("is_late"))
 
 
 def late_window_revisions(spark: SparkSession, base: str) -> DataFrame:

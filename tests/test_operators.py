@@ -217,3 +217,12 @@ def test_aggregate_by_key(spark):
     df = spark.createDataFrame([("a", 1), ("a", 5), ("b", -2), (None, 9)], "key string, v long")
     got = {r.key: (r.n, r.hi) for r in agg.aggregate_by_key(df, n=F.count(F.lit(1)), hi=F.max("v")).collect()}
     assert got == {"a": (2, 5), "b": (1, -2)}
+
+
+def test_window_revisions_do_not_depend_on_bucket_width(spark, small_dir):
+    import os
+    from keystream.plans.longs import distinct_readings, window_revisions
+    rs = distinct_readings(spark.read.parquet(os.path.join(small_dir, "long_records.parquet")))
+    whole = sorted(map(tuple, window_revisions(rs, 10, bucket_width=10**12).collect()))
+    for width in (7, 1000):
+        assert sorted(map(tuple, window_revisions(rs, 10, bucket_width=width).collect())) == whole
