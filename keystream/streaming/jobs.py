@@ -36,7 +36,9 @@ def _dedup(df: DataFrame, cols: list[str], ts: str, lateness: str | None) -> Dat
     return df.dropDuplicates(cols)
 
 
-def _start(df_writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+def start_query(df_writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    """Starts a configured writer on its checkpoint: process what is there and stop
+    (``available_now``), or run on a processing-time trigger."""
     w = df_writer.option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
@@ -62,7 +64,7 @@ def start_window_averages(spark: SparkSession, source: str, checkpoint: str, out
         return b.withColumn("message", double_text("avg"))
 
     writer = agg.writeStream.outputMode("update").foreachBatch(folder_sink(output, publish))
-    return _start(writer, checkpoint, available_now, processing_time)
+    return start_query(writer, checkpoint, available_now, processing_time)
 
 
 def latest_revisions(spark: SparkSession, output: str) -> DataFrame:
@@ -85,7 +87,7 @@ def start_number_counts(spark: SparkSession, source: str, checkpoint: str, outpu
     s = s.dropDuplicates(["partition", "offset"]).where(F.col("error").isNull())
     counts = s.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(folder_sink(output))
-    return _start(writer, checkpoint, available_now, processing_time)
+    return start_query(writer, checkpoint, available_now, processing_time)
 
 
 def count_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -118,7 +120,7 @@ def start_line_ingest(spark: SparkSession, folder: str, checkpoint: str, output:
     lines = files.select("path", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
         "path", (F.col("pos") + 1).cast("long").alias("line_no"),
         F.lit(None).cast("string").alias("key"), F.regexp_replace("line", "\r$", "").alias("value"))
-    return _start(lines.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
+    return start_query(lines.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
 
 
 def start_archive(spark: SparkSession, source: str, checkpoint: str, output: str,
@@ -129,7 +131,7 @@ def start_archive(spark: SparkSession, source: str, checkpoint: str, output: str
     s = _dedup(topic_stream(spark, source, LONG_TOPIC_SCHEMA, files_per_batch), RECORD_ID, "timestamp", dedup_lateness)
     s = s.withColumn("date", utc_date("timestamp"))
     w = s.writeStream.format("parquet").option("path", output).partitionBy("topic", "date")
-    return _start(w, checkpoint, available_now, None)
+    return start_query(w, checkpoint, available_now, None)
 
 
 def start_line_export(spark: SparkSession, source: str, checkpoint: str, output: str, topic: str,
@@ -144,7 +146,7 @@ def start_line_export(spark: SparkSession, source: str, checkpoint: str, output:
         (lines.repartition("partition").sortWithinPartitions("offset").select("partition", "line")
          .write.mode("errorifexists").partitionBy("partition").text(batch_folder(output, batch_id)))
 
-    return _start(s.writeStream.foreachBatch(write), checkpoint, available_now, None)
+    return start_query(s.writeStream.foreachBatch(write), checkpoint, available_now, None)
 
 
 # --- dedup of producer retries ------------------------------------------------------------------------
@@ -154,7 +156,7 @@ def start_retry_dedup(spark: SparkSession, source: str, checkpoint: str, output:
     """Keeps the first arriving copy of each (topic, key, value, timestamp); later copies are dropped."""
     s = topic_stream(spark, source, LONG_TOPIC_SCHEMA, files_per_batch).dropDuplicates(RECORD_ID)
     s = s.dropDuplicates(["topic", "key", "value", "timestamp"])
-    return _start(s.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
+    return start_query(s.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
 
 
 # --- stored person table --------------------------------------------------------------------------------
@@ -175,7 +177,7 @@ def start_person_merge(spark: SparkSession, source: str, checkpoint: str, table:
         merged.write.mode("errorifexists").parquet(f"{table}/version={int(batch_id)}/attempt={new_attempt()}")
 
     s = topic_stream(spark, source, PERSON_TOPIC_SCHEMA, files_per_batch)
-    return _start(s.writeStream.foreachBatch(merge), checkpoint, available_now, None)
+    return start_query(s.writeStream.foreachBatch(merge), checkpoint, available_now, None)
 
 
 def stored_person_table(spark: SparkSession, table: str, version: int) -> DataFrame:
@@ -206,7 +208,7 @@ def start_remote_relay(spark: SparkSession, folder: str, checkpoint: str, output
     lines = lines.where(F.col("request") != "")
     out = remote_enrich(lines, "request", fetch, out_col="value", max_in_flight=max_in_flight)
     out = out.select(F.lit(None).cast("string").alias("key"), "value", "request", "path")
-    return _start(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
+    return start_query(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
 
 
 # --- replay and mirror ------------------------------------------------------------------------------
@@ -224,4 +226,4 @@ def start_replay(spark: SparkSession, source: str, checkpoint_root: str, job_nam
     s = topic_stream(spark, source, LONG_TOPIC_SCHEMA, files_per_batch).where(F.col("topic") == topic)
     s = offsets_between(s, start, end).dropDuplicates(["partition", "offset"])
     ck = f"{checkpoint_root.rstrip('/')}/{job_name}"
-    return _start(s.writeStream.format("parquet").option("path", output), ck, available_now, None)
+    return start_query(s.writeStream.format("parquet").option("path", output), ck, available_now, None)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keystream.functions.codec import key_text, long_from_bytes
 from keystream.sources.topics import LONG_TOPIC_SCHEMA, readings
-from keystream.streaming.jobs import _start, topic_stream
+from keystream.streaming.jobs import start_query, topic_stream
 from keystream.streaming.sinks import folder_sink, read_sink
 
 
@@ -49,7 +49,7 @@ def start_interval_join(spark: SparkSession, source: str, checkpoint: str, outpu
     j = r.join(lim, cond, {"inner": "inner", "left": "leftOuter", "full_outer": "fullOuter"}[how])
     out = j.select(key_text(F.coalesce("r_key", "l_key")).alias("key"), "reading_partition", "reading_offset",
                    "reading_ts", "reading", "limit_partition", "limit_offset", "limit_ts", "limit")
-    return _start(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
+    return start_query(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
 
 
 # --- table-table join with keyed state -------------------------------------------------------------
@@ -111,7 +111,7 @@ def start_table_join(spark: SparkSession, source: str, checkpoint: str, output:
     both = long_changes_stream(recs, "longs", "r").unionByName(long_changes_stream(recs, "long-limits", "l"))
     out = both.groupBy("key_bytes").applyInPandasWithState(_table_join_fn(how), TABLE_JOIN_OUT, TABLE_JOIN_STATE,
                                                            "update", GroupStateTimeout.NoTimeout)
-    return _start(out.writeStream.outputMode("update").foreachBatch(folder_sink(output)), checkpoint,
+    return start_query(out.writeStream.outputMode("update").foreachBatch(folder_sink(output)), checkpoint,
                   available_now, None)
 
 
@@ -144,5 +144,5 @@ def start_limit_lookup(spark: SparkSession, source: str, limits_source: str, che
                   .where(F.col("topic") == "long-limits"))
         write_batch(readings_with_limit(batch.unionByName(limits)), output, batch_id)
 
-    return _start(recs.dropDuplicates(["partition", "offset"]).writeStream.foreachBatch(lookup), checkpoint,
+    return start_query(recs.dropDuplicates(["partition", "offset"]).writeStream.foreachBatch(lookup), checkpoint,
                   available_now, None)

@@ -17,7 +17,7 @@ from keystream.functions.avro import AvroField, encode_framed
 from keystream.plans.persons import PERSON_AVRO_FIELDS, PERSON_SCHEMA_ID
 from keystream.plans.requests import (TOPICS_NUMBER, TOPICS_PERSON, person_records, validated_number_requests,
                                       validated_person_requests)
-from keystream.streaming.jobs import _start
+from keystream.streaming.jobs import start_query
 from keystream.streaming.sinks import write_batch
 
 REQUEST_SCHEMA = T.StructType([
@@ -64,5 +64,5 @@ def start_request_publish(spark: SparkSession, source: str, checkpoint: str, jso
     route = TOPICS_PERSON if kind == "person" else TOPICS_NUMBER
     s = r.parquet(source).where(F.col("route") == route)
     fn = publish_person_batch if kind == "person" else publish_number_batch
-    return _start(s.writeStream.foreachBatch(lambda b, i: fn(b, i, json_topic, binary_topic, rejects)),
+    return start_query(s.writeStream.foreachBatch(lambda b, i: fn(b, i, json_topic, binary_topic, rejects)),
                   checkpoint, available_now, None)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keystream.functions.jsonfields import NUMBER_FIELDS, with_checked_record
 from keystream.sources.topics import LONG_TOPIC_SCHEMA, TEXT_TOPIC_SCHEMA, readings
-from keystream.streaming.jobs import _start, topic_stream
+from keystream.streaming.jobs import start_query, topic_stream
 
 RUNNING_SUM_OUT = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
@@ -73,7 +73,7 @@ def start_running_sums(spark: SparkSession, source: str, checkpoint: str, output
     s = s.dropDuplicates(["partition", "offset"]).where(F.col("error").isNull()).drop("error")
     out = s.groupBy("key").applyInPandasWithState(_running_sum, RUNNING_SUM_OUT, RUNNING_SUM_STATE, "append",
                                                   GroupStateTimeout.NoTimeout)
-    return _start(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
+    return start_query(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
 
 
 def start_value_changes(spark: SparkSession, source: str, checkpoint: str, output: str,
@@ -83,7 +83,7 @@ def start_value_changes(spark: SparkSession, source: str, checkpoint: str, outpu
     rs = rs.dropDuplicates(["partition", "offset"]).select("partition", "offset", "key", "ts", "value")
     out = rs.groupBy("key").applyInPandasWithState(_value_changes, CHANGES_OUT, CHANGES_STATE, "append",
                                                    GroupStateTimeout.NoTimeout)
-    return _start(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
+    return start_query(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
 
 
 def keys_in_one_partition(df: DataFrame, key: str = "key") -> DataFrame:
@@ -134,7 +134,7 @@ def start_married_counts(spark: SparkSession, source: str, checkpoint: str, outp
         _married_deltas, REGROUP_DELTA_OUT, REGROUP_STATE, "append", GroupStateTimeout.NoTimeout)
     counts = deltas.groupBy("married").agg(F.sum("delta").alias("n"))
     from keystream.streaming.sinks import folder_sink
-    return _start(counts.writeStream.outputMode("update").foreachBatch(folder_sink(output)), checkpoint,
+    return start_query(counts.writeStream.outputMode("update").foreachBatch(folder_sink(output)), checkpoint,
                   available_now, None)
 
 
@@ -175,4 +175,4 @@ def start_mirror(spark: SparkSession, source: str, checkpoint: str, output: str,
     s = topic_stream(spark, source, LONG_TOPIC_SCHEMA, files_per_batch).dropDuplicates(["topic", "partition", "offset"])
     out = s.groupBy("topic", "partition").applyInPandasWithState(_mirror, MIRROR_OUT, MIRROR_STATE, "append",
                                                                  GroupStateTimeout.NoTimeout)
-    return _start(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
+    return start_query(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
