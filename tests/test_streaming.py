@@ -280,3 +280,21 @@ def test_limit_lookup_stream_equals_batch(spark, small_dir, tmp_dir):
     _run(start_limit_lookup(spark, src, src, ck, out, files_per_batch=1))
     got = read_sink(spark, out).drop("batch_id")
     _same(got, longs.reading_limit_lookup(spark, small_dir))
+
+
+def test_interval_join_stream_outer_after_watermark(spark, small_dir, tmp_dir):
+    import datetime as dt
+    from keystream.streaming.joins import start_interval_join
+    src, ck, out = (os.path.join(tmp_dir, n) for n in ("src", "ck", "out"))
+    _split(spark, small_dir, "long_records", src, 2)
+    recs = spark.read.parquet(os.path.join(small_dir, "long_records.parquet"))
+    last = recs.agg(F.max("timestamp")).first()[0]
+    # Made-up closing records far after the data, one per side, so the watermark passes every real record.
+    far = last + dt.timedelta(days=60)
+    closing = spark.createDataFrame(
+        [(b"closing", bytes(8), t, 0, 10**15 + i, far, 0) for i, t in enumerate(["longs", "long-limits"])],
+        recs.schema)
+    closing.coalesce(1).write.parquet(os.path.join(src, "zz-closing"))
+    _run(start_interval_join(spark, src, ck, out, "full_outer", lateness="1 day", files_per_batch=1))
+    got = spark.read.parquet(out).where("key <> 'closing'")
+    _same(got, longs.limit_stream_join_outer(spark, small_dir))
