@@ -34,10 +34,29 @@ class Field:
     null_ok: bool = False  # an explicit JSON null is accepted (only for optional fields)
 
 
-def parse(text: Column | str) -> Column:
-    """VARIANT of the text, or null when it is null or not valid JSON."""
+def wrapped(text: Column | str) -> Column:
+    """The text parsed inside ``[text,0]``.
+
+    The parser stops after the first complete value and ignores what follows, so ``{..}{..}``
+    would parse as its first object. Inside the array, a second value without a comma makes the
+    whole text invalid, and anything after a complete array leaves fewer than two elements, so
+    the text is exactly one JSON value when this is an array whose second element is the 0.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(c)
+    return F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
+
+
+def single_value(w: Column) -> Column:
+    """The one JSON value held by ``wrapped(text)``, or null when the text is not exactly one value."""
+    ok = F.variant_get(w, "$[1]", "variant").isNotNull() & F.variant_get(w, "$[2]", "variant").isNull()
+    return F.when(ok, F.variant_get(w, "$[0]", "variant"))
+
+
+def with_parsed(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Adds ``out_col``: the VARIANT of the text, null when it is null or not exactly one JSON value.
+    The text is parsed once (the wrapped parse is its own projection step)."""
+    return df.withColumn("__jwrap", wrapped(text_col)).withColumn(out_col, single_value(F.col("__jwrap"))).drop(
+        "__jwrap")
 
 
 def is_object(v: Column) -> Column:
@@ -67,7 +86,7 @@ def with_checked_record(df: DataFrame, text_col: str, fields: list[Field], error
     values are derived from those columns.
     """
     tmp = "__json_v"
-    d = df.withColumn(tmp, parse(text_col))
+    d = with_parsed(df, text_col, tmp)
     return with_checked_variant(d, tmp, fields, error_col, prefix).drop(tmp)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystream.functions.jsonfields import Field, parse, with_checked_variant
+from keystream.functions.jsonfields import Field, with_checked_variant, with_parsed
 from keystream.operators.ordered import position_in_group
 from keystream.sources.topics import read_table
 
@@ -53,7 +53,7 @@ def parse_exported_lines(lines: DataFrame) -> DataFrame:
             .when(F.col("path").endswith(".txt"), F.lit("txt")))
     text = F.trim(strip_cr("line"))
     d = lines.select("path", "line_no", kind.alias("kind"), text.alias("__t")).where(F.col("__t") != "")
-    d = d.withColumn("__v", F.when(F.col("kind") == "json", parse("__t")))
+    d = with_parsed(d.withColumn("__jt", F.when(F.col("kind") == "json", F.col("__t"))), "__jt", "__v").drop("__jt")
     d = with_checked_variant(d, "__v", EXPORT_FIELDS, error_col="__jerr", prefix="__j_")
     jerr, jval = F.col("__jerr"), {"name": F.col("__j_name"), "age": F.col("__j_age")}
     sql_name = F.regexp_extract("__t", SQL_TUPLE_PATTERN, 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystream.functions.jsonfields import Field, parse, with_checked_variant
+from keystream.functions.jsonfields import Field, with_checked_variant, with_parsed
 from keystream.functions.timewin import window_start
 from keystream.operators.ordered import position_in_group
 from keystream.sources.topics import read_table
@@ -65,7 +65,7 @@ def new_journal_rows(decided: DataFrame, journal: DataFrame) -> DataFrame:
 def usable_events(journal: DataFrame) -> DataFrame:
     """Events whose payload is a JSON object with string id and name and an int age, with the
     payload fields as ``p_id``, ``p_name``, ``p_age`` and ``p_time``."""
-    d = journal.withColumn("__v", parse("payload"))
+    d = with_parsed(journal, "payload", "__v")
     d = with_checked_variant(d, "__v", EVENT_FIELDS, error_col="__err", prefix="p_")
     d = d.withColumn("p_time", F.try_variant_get(F.col("__v"), "$.time", "bigint"))
     return d.where(F.col("__err").isNull())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keystream.functions.codec import wrap_int32
 from keystream.functions.ids import stable_uuid
-from keystream.functions.jsonfields import Field, NUMBER_FIELDS, parse, with_checked_variant
+from keystream.functions.jsonfields import Field, NUMBER_FIELDS, with_checked_variant, with_parsed
 from keystream.functions.timewin import window_start
 from keystream.sources.topics import read_table
 
@@ -34,7 +34,7 @@ def validated_person_requests(requests: DataFrame) -> DataFrame:
 
     Output: request_id, route, received_at, error (null when accepted), name, age (bigint).
     """
-    d = requests.where(F.col("route").isin(API_PERSON, TOPICS_PERSON)).withColumn("__v", parse("body"))
+    d = with_parsed(requests.where(F.col("route").isin(API_PERSON, TOPICS_PERSON)), "body", "__v")
     d = with_checked_variant(d, "__v", API_PERSON_FIELDS, error_col="__e_api", prefix="__api_")
     d = with_checked_variant(d, "__v", TOPICS_PERSON_FIELDS, error_col="__e_top", prefix="__top_")
     api = F.col("route") == F.lit(API_PERSON)
@@ -72,7 +72,7 @@ def person_request_commands(spark: SparkSession, base: str, seed: str = ENTITY_I
 
 
 def validated_number_requests(requests: DataFrame) -> DataFrame:
-    d = requests.where(F.col("route") == TOPICS_NUMBER).withColumn("__v", parse("body"))
+    d = with_parsed(requests.where(F.col("route") == TOPICS_NUMBER), "body", "__v")
     d = with_checked_variant(d, "__v", NUMBER_FIELDS)
     return d.select("request_id", "route", "received_at", "error", "nr")
 

@@ -54,13 +54,16 @@ def test_strict_json_request_cases(spark):
     # Made-up request bodies covering each outcome.
     bodies = ['{"name":"Ada","age":36}', '{"name":"Ada"}', '{"name":5,"age":36}', '{"name":',
               '{"name":"Ada","age":1490000000000}', '{"name":"Ada","age":36.0}', '{"name":"Ada","age":"36"}',
-              '{"name":"Ada","age":36.5}', None, '[1]', '{"name":null,"age":1}', '{"age":1,"name":"x","extra":[1]}']
+              '{"name":"Ada","age":36.5}', None, '[1]', '{"name":null,"age":1}', '{"age":1,"name":"x","extra":[1]}',
+              '{"name":"Ada","age":36}{"name":"Bo","age":1}', '{"name":"Ada","age":36}]', ' {"name":"Ada","age":36} ',
+              '{"name":"Ada","age":36},{"name":"Bo","age":1}']
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     out = with_checked_record(df, "body", [Field("name", "string"), Field("age", "int")]).orderBy("i").collect()
     assert [(r.error, r.name, r.age) for r in out] == [
         (None, "Ada", 36), ("missing_field", None, None), ("wrong_type", None, None), ("malformed", None, None),
         ("out_of_range", None, None), (None, "Ada", 36), ("wrong_type", None, None), ("wrong_type", None, None),
-        ("malformed", None, None), ("malformed", None, None), ("missing_field", None, None), (None, "x", 1)]
+        ("malformed", None, None), ("malformed", None, None), ("missing_field", None, None), (None, "x", 1),
+        ("malformed", None, None), ("malformed", None, None), (None, "Ada", 36), ("malformed", None, None)]
 
 
 def test_windowed_average_with_late_record_and_null_key(spark):

@@ -60,6 +60,8 @@ def test_strict_json_check_matches_python(spark, rows):
             obj["age"] = age
         text = json.dumps(obj, ensure_ascii=False)
         bodies.append(text[: len(text) // 2] if cut and len(text) > 2 else text)
+        if cut and len(text) % 3 == 0:
+            bodies[-1] = text + text  # two records fused on one line
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     out = with_checked_record(df, "body", [Field("name", "string"), Field("age", "int")]).orderBy("i").collect()
     for r, b in zip(out, bodies):
