@@ -229,3 +229,24 @@ def test_window_revisions_do_not_depend_on_bucket_width(spark, small_dir):
     whole = sorted(map(tuple, window_revisions(rs, 10, bucket_width=10**12).collect()))
     for width in (7, 1000):
         assert sorted(map(tuple, window_revisions(rs, 10, bucket_width=width).collect())) == whole
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from keystream.plans import journal, longs, requests
+    jobs = [longs.long_window_averages, longs.record_time_minute_counts, longs.topic_archive_daily,
+            journal.command_time_minute_counts, requests.person_request_commands]
+
+    def run(job):
+        df = job(spark, small_dir)
+        cols = [F.unix_micros(c).alias(c) if t == "timestamp" else (F.col(c).cast("string").alias(c) if t == "date" else F.col(c))
+                for c, t in df.dtypes]
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+    before = {job.__name__: run(job) for job in jobs}
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        for job in jobs:
+            assert run(job) == before[job.__name__], job.__name__
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
