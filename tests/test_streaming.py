@@ -298,3 +298,16 @@ def test_interval_join_stream_outer_after_watermark(spark, small_dir, tmp_dir):
     _run(start_interval_join(spark, src, ck, out, "full_outer", lateness="1 day", files_per_batch=1))
     got = spark.read.parquet(out).where("key <> 'closing'")
     _same(got, longs.limit_stream_join_outer(spark, small_dir))
+
+
+def test_line_export_restart_writes_each_line_once(spark, small_dir, tmp_dir):
+    from keystream.plans import files
+    from keystream.streaming.jobs import start_line_export
+    src, ck, out = (os.path.join(tmp_dir, n) for n in ("src", "ck", "out"))
+    _split(spark, small_dir, "person_messages", src, 3, 0, 2)
+    _run(start_line_export(spark, src, ck, out, "person-created-json", files_per_batch=1))
+    _split(spark, small_dir, "person_messages", src, 3, 2, 1)
+    _run(start_line_export(spark, src, ck, out, "person-created-json", files_per_batch=1))
+    got = read_sink(spark, out, "text").select(F.col("partition").cast("int").alias("partition"), F.col("value").alias("line"))
+    want = files.topic_file_export(spark, small_dir).select("partition", "line")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
