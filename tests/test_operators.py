@@ -250,3 +250,30 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
             assert run(job) == before[job.__name__], job.__name__
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_partition_by_key_puts_each_key_in_one_partition(spark):
+    from keystream.operators.records import partition_by_key
+    df = spark.createDataFrame([(k, p, o) for k in "abcdefg" for p in range(3) for o in range(5)],
+                               "key string, partition int, offset long")
+    out = partition_by_key(df, 4).withColumn("pid", F.spark_partition_id())
+    per_key = out.groupBy("key").agg(F.countDistinct("pid").alias("n")).collect()
+    assert all(r.n == 1 for r in per_key) and len(per_key) == 7
+
+
+def test_map_table_values_passes_deletes(spark):
+    from keystream.operators.changelog import map_table_values
+    ch = spark.createDataFrame([("a", 2, False), ("a", None, True)], "key string, v long, deleted boolean")
+    got = [(r.key, r.doubled, r.deleted) for r in map_table_values(ch, {"doubled": F.col("v") * 2}).collect()]
+    assert got == [("a", 4, False), ("a", None, True)]
+
+
+def test_print_action_sees_every_line(spark, small_dir):
+    from keystream.plans.counters import number_record_printout, print_lines
+    lines = number_record_printout(spark, small_dir)
+    seen = spark.sparkContext.accumulator(0)
+
+    def action(line):
+        seen.add(1 if line.startswith("==> [") else 0)
+    print_lines(lines, action)
+    assert seen.value == lines.count()
