@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keystream.operators.ordered import last_non_null_before, time_buckets
+from keystream.session import materialize
 
 
 def table_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -42,6 +43,9 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, rig
     by anti-joining the pairs on them and are emitted once, with the other side null.
     """
     width = int(within_seconds)
+    if how != "inner":
+        # Outer joins read each input twice (for the pairs and for its unmatched records).
+        left, right = materialize(left), materialize(right)
     lb = left.withColumn("__bucket", time_buckets(left_ts, width)[0])
     # Buckets touched by [ts - width, ts + width]: from bucket(ts - width) to bucket(ts + width).
     lo = F.floor((F.unix_micros(right_ts) - F.lit(width * 1_000_000)) / F.lit(width * 1_000_000)).cast("long")
