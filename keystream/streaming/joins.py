@@ -66,12 +66,15 @@ TABLE_JOIN_STATE = T.StructType([
     T.StructField("l_ord", T.StringType()), T.StructField("seq", T.LongType())])
 
 
-def _order_text(ts, partition, offset) -> str:
-    # Sortable text of (timestamp, partition, offset) so older updates can be refused.
-    return f"{pd.Timestamp(ts).value:020d}|{int(partition):010d}|{int(offset):020d}"
+def _table_join_fn(how: str):
+    """The per-key join state machine, built as a closure with its helpers inside so Spark ships it
+    to the Python workers by value."""
+    import pandas as pd
 
+    def order_text(ts, partition, offset) -> str:
+        # Sortable text of (timestamp, partition, offset) so older updates can be refused.
+        return f"{pd.Timestamp(ts).value:020d}|{int(partition):010d}|{int(offset):020d}"
 
-def _table_join_fn(how: str):
     def fn(key, pdfs, state):
         pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["ts", "partition", "offset"], kind="stable")
         if state.exists:
@@ -79,7 +82,7 @@ def _table_join_fn(how: str):
         else:
             r_val, r_del, r_ord, l_val, l_del, l_ord, seq = None, True, "", None, True, "", 0
         for row in pdf.itertuples(index=False):
-            o = _order_text(row.ts, row.partition, row.offset)
+            o = order_text(row.ts, row.partition, row.offset)
             if row.side == "r" and o > r_ord:
                 r_val, r_del, r_ord = (None if row.deleted else int(row.value)), bool(row.deleted), o
             elif row.side == "l" and o > l_ord:

@@ -36,32 +36,41 @@ CHANGES_OUT = T.StructType([
 CHANGES_STATE = T.StructType([T.StructField("last", T.LongType())])
 
 
-def _gather(pdfs) -> pd.DataFrame:
-    frames = list(pdfs)
-    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    return pdf.sort_values(["partition", "offset"], kind="stable")
-
-
-def _running_sum(key, pdfs, state):
-    pdf = _gather(pdfs)
-    start = state.get[0] if state.exists else 0
-    sums = pdf["nr"].astype("int64").cumsum() + int(start)
-    state.update((int(sums.iloc[-1]),))
-    yield pd.DataFrame({"partition": pdf["partition"], "offset": pdf["offset"], "key": pdf["key"],
-                        "nr": pdf["nr"], "running_sum": sums})
-
-
-def _value_changes(key, pdfs, state):
-    pdf = _gather(pdfs)
-    values = pdf["value"].astype("int64")
-    prev = values.shift(1)
-    if state.exists:
-        prev.iloc[0] = state.get[0]
-    keep = prev.isna() | (values != prev)
-    state.update((int(values.iloc[-1]),))
-    out = pdf.loc[keep, ["partition", "offset", "key", "ts", "value"]].copy()
-    out["prev_value"] = prev[keep].astype("Int64")
-    yield out
+def _running_sum_fn():
+    """The per-key fold of the running sums. Built as a closure with its helpers inside, so Spark
+    ships it to the Python workers by value."""
+    import pandas as pd
+
+    def fn(key, pdfs, state):
+        frames = list(pdfs)
+        pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+        pdf = pdf.sort_values(["partition", "offset"], kind="stable")
+        start = state.get[0] if state.exists else 0
+        sums = pdf["nr"].astype("int64").cumsum() + int(start)
+        state.update((int(sums.iloc[-1]),))
+        yield pd.DataFrame({"partition": pdf["partition"], "offset": pdf["offset"], "key": pdf["key"],
+                            "nr": pdf["nr"], "running_sum": sums})
+    return fn
+
+
+def _value_changes_fn():
+    """The per-key fold keeping readings that differ from the previous one (a closure, see above)."""
+    import pandas as pd
+
+    def fn(key, pdfs, state):
+        frames = list(pdfs)
+        pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+        pdf = pdf.sort_values(["partition", "offset"], kind="stable")
+        values = pdf["value"].astype("int64")
+        prev = values.shift(1)
+        if state.exists:
+            prev.iloc[0] = state.get[0]
+        keep = prev.isna() | (values != prev)
+        state.update((int(values.iloc[-1]),))
+        out = pdf.loc[keep, ["partition", "offset", "key", "ts", "value"]].copy()
+        out["prev_value"] = prev[keep].astype("Int64")
+        yield out
+    return fn
 
 
 def start_running_sums(spark: SparkSession, source: str, checkpoint: str, output: str,
@@ -71,7 +80,7 @@ def start_running_sums(spark: SparkSession, source: str, checkpoint: str, output
     s = s.where((F.col("topic") == "add-number") & F.col("key").isNotNull() & F.col("value").isNotNull())
     s = with_checked_record(s, "value", NUMBER_FIELDS).select("partition", "offset", "key", "nr", "error")
     s = s.dropDuplicates(["partition", "offset"]).where(F.col("error").isNull()).drop("error")
-    out = s.groupBy("key").applyInPandasWithState(_running_sum, RUNNING_SUM_OUT, RUNNING_SUM_STATE, "append",
+    out = s.groupBy("key").applyInPandasWithState(_running_sum_fn(), RUNNING_SUM_OUT, RUNNING_SUM_STATE, "append",
                                                   GroupStateTimeout.NoTimeout)
     return start_query(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
 
@@ -81,7 +90,7 @@ def start_value_changes(spark: SparkSession, source: str, checkpoint: str, outpu
     """Readings that differ from their key's previous reading, as a stream."""
     rs = readings(topic_stream(spark, source, LONG_TOPIC_SCHEMA, files_per_batch))
     rs = rs.dropDuplicates(["partition", "offset"]).select("partition", "offset", "key", "ts", "value")
-    out = rs.groupBy("key").applyInPandasWithState(_value_changes, CHANGES_OUT, CHANGES_STATE, "append",
+    out = rs.groupBy("key").applyInPandasWithState(_value_changes_fn(), CHANGES_OUT, CHANGES_STATE, "append",
                                                    GroupStateTimeout.NoTimeout)
     return start_query(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
 
@@ -98,25 +107,30 @@ REGROUP_STATE = T.StructType([T.StructField("order", T.StringType()), T.StructFi
                               T.StructField("married", T.BooleanType())])
 
 
-def _married_deltas(key, pdfs, state):
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    pdf = pdf.sort_values(["ts", "topic", "partition", "offset"], kind="stable")
-    order, present, married = state.get if state.exists else ("", False, None)
-    old_present, old_married = present, married
-    for row in pdf.itertuples(index=False):
-        o = f"{pd.Timestamp(row.ts).value:020d}|{row.topic}|{int(row.partition):010d}|{int(row.offset):020d}"
-        if o <= order:
-            continue  # an older record arriving late changes nothing
-        order = o
-        present = not bool(row.deleted)
-        married = None if (not present or pd.isna(row.married)) else bool(row.married)
-    state.update((order, present, married))
-    rows = []
-    if old_present and (not present or old_married != married):
-        rows.append((old_married, -1))
-    if present and (not old_present or old_married != married):
-        rows.append((married, 1))
-    yield pd.DataFrame(rows, columns=["married", "delta"]).astype({"married": "object", "delta": "int64"})
+def _married_deltas_fn():
+    """The per-key fold turning applied changes into signed group deltas (a closure, see above)."""
+    import pandas as pd
+
+    def fn(key, pdfs, state):
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        pdf = pdf.sort_values(["ts", "topic", "partition", "offset"], kind="stable")
+        order, present, married = state.get if state.exists else ("", False, None)
+        old_present, old_married = present, married
+        for row in pdf.itertuples(index=False):
+            o = f"{pd.Timestamp(row.ts).value:020d}|{row.topic}|{int(row.partition):010d}|{int(row.offset):020d}"
+            if o <= order:
+                continue  # an older record arriving late changes nothing
+            order = o
+            present = not bool(row.deleted)
+            married = None if (not present or pd.isna(row.married)) else bool(row.married)
+        state.update((order, present, married))
+        rows = []
+        if old_present and (not present or old_married != married):
+            rows.append((old_married, -1))
+        if present and (not old_present or old_married != married):
+            rows.append((married, 1))
+        yield pd.DataFrame(rows, columns=["married", "delta"]).astype({"married": "object", "delta": "int64"})
+    return fn
 
 
 def start_married_counts(spark: SparkSession, source: str, checkpoint: str, output: str,
@@ -131,7 +145,7 @@ def start_married_counts(spark: SparkSession, source: str, checkpoint: str, outp
     s = s.select("key", "topic", "partition", "offset", F.col("timestamp").alias("ts"), "married", "deleted", "error")
     s = s.dropDuplicates(["topic", "partition", "offset"]).where(F.col("deleted") | F.col("error").isNull())
     deltas = s.drop("error").groupBy("key").applyInPandasWithState(
-        _married_deltas, REGROUP_DELTA_OUT, REGROUP_STATE, "append", GroupStateTimeout.NoTimeout)
+        _married_deltas_fn(), REGROUP_DELTA_OUT, REGROUP_STATE, "append", GroupStateTimeout.NoTimeout)
     counts = deltas.groupBy("married").agg(F.sum("delta").alias("n"))
     from keystream.streaming.sinks import folder_sink
     return start_query(counts.writeStream.outputMode("update").foreachBatch(folder_sink(output)), checkpoint,
@@ -156,13 +170,19 @@ MIRROR_OUT = T.StructType([
 MIRROR_STATE = T.StructType([T.StructField("next", T.LongType())])
 
 
-def _mirror(key, pdfs, state):
-    pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("offset", kind="stable")
-    start = state.get[0] if state.exists else 0
-    out = pdf.rename(columns={"offset": "source_offset"})
-    out["target_offset"] = range(int(start), int(start) + len(out))
-    state.update((int(start) + len(out),))
-    yield out[[f.name for f in MIRROR_OUT.fields]]
+def _mirror_fn():
+    """The per-partition numbering of mirrored records (a closure, see above)."""
+    import pandas as pd
+    names = [f.name for f in MIRROR_OUT.fields]
+
+    def fn(key, pdfs, state):
+        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values("offset", kind="stable")
+        start = state.get[0] if state.exists else 0
+        out = pdf.rename(columns={"offset": "source_offset"})
+        out["target_offset"] = range(int(start), int(start) + len(out))
+        state.update((int(start) + len(out),))
+        yield out[names]
+    return fn
 
 
 def start_mirror(spark: SparkSession, source: str, checkpoint: str, output: str,
@@ -173,6 +193,6 @@ def start_mirror(spark: SparkSession, source: str, checkpoint: str, output: str,
     follows source order when each partition's files arrive in offset order. The file sink commits
     each batch once, so a restart copies no record twice."""
     s = topic_stream(spark, source, LONG_TOPIC_SCHEMA, files_per_batch).dropDuplicates(["topic", "partition", "offset"])
-    out = s.groupBy("topic", "partition").applyInPandasWithState(_mirror, MIRROR_OUT, MIRROR_STATE, "append",
+    out = s.groupBy("topic", "partition").applyInPandasWithState(_mirror_fn(), MIRROR_OUT, MIRROR_STATE, "append",
                                                                  GroupStateTimeout.NoTimeout)
     return start_query(out.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
