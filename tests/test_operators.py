@@ -277,3 +277,23 @@ def test_print_action_sees_every_line(spark, small_dir):
         seen.add(1 if line.startswith("==> [") else 0)
     print_lines(lines, action)
     assert seen.value == lines.count()
+
+
+def test_results_do_not_depend_on_partition_count(spark, small_dir):
+    from keystream.plans import counters, longs, persons
+    jobs = [longs.long_window_averages, longs.late_window_revisions, longs.reading_limit_lookup,
+            longs.limit_stream_join_outer, longs.topic_mirror_copy, counters.number_running_sums,
+            counters.number_record_printout, persons.person_latest_table]
+
+    def run(job):
+        return sorted(map(tuple, job(spark, small_dir).collect()), key=repr)
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = {job.__name__: run(job) for job in jobs}
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        for job in jobs:
+            assert run(job) == one[job.__name__], job.__name__
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
