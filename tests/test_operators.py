@@ -297,3 +297,18 @@ def test_results_do_not_depend_on_partition_count(spark, small_dir):
             assert run(job) == one[job.__name__], job.__name__
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_compacted_topic_written_as_new_folder(spark, small_dir, tmp_dir):
+    import os
+    from keystream.plans.longs import limit_topic_compact, write_compacted
+    out = os.path.join(tmp_dir, "compacted")
+    compacted = limit_topic_compact(spark, small_dir)
+    write_compacted(compacted, out)
+    back = spark.read.parquet(out)
+    assert back.count() == compacted.count() > 0
+    assert back.groupBy("partition", "key").count().where("count > 1").count() == 0
+    assert back.where("value is null").count() == 0
+    src = spark.read.parquet(os.path.join(small_dir, "long_records.parquet")).where("topic = 'long-limits'")
+    newest = src.groupBy("partition", "key").agg(F.max("offset").alias("offset"))
+    assert back.join(newest, ["partition", "key", "offset"], "left_anti").count() == 0
