@@ -1,8 +1,10 @@
 """Jobs over the long-valued topics: readings ('longs') and per-key limits ('long-limits').
 
-Every job first keeps one row per record identity (topic, partition, offset), after the filters
-that copies share, so the dedup shuffle moves as little as possible. Aggregates then combine
-map-side, and order-dependent jobs split each key into offset buckets (see operators.ordered).
+Jobs that count, sum or list records first keep one row per record identity (topic, partition,
+offset), after the filters that copies share, so the dedup shuffle moves as little as possible;
+jobs whose result copies cannot change (the newest record per key) skip that shuffle. Aggregates
+combine map-side, and order-dependent jobs split each key into offset or time buckets (see
+operators.ordered).
 """
 
 from __future__ import annotations
