@@ -128,3 +128,41 @@ def test_latest_by_key_matches_fold(spark, records):
             state[k] = v
     got = {r.key: r.v for r in latest_by_key(df, "key", ["t", "o"], ["v"]).collect()}
     assert got == state
+
+
+def _classify_person(body):
+    """The person record rules in plain Python: (error, id, name, age, married, children)."""
+    try:
+        obj = json.loads(body)
+    except ValueError:
+        return ("malformed",) + (None,) * 5
+    if not isinstance(obj, dict):
+        return ("malformed",) + (None,) * 5
+
+    def is_int(v):
+        return not isinstance(v, bool) and (isinstance(v, int) or (isinstance(v, float) and math.isfinite(v)
+                                                                   and v == math.floor(v)))
+    if any(obj.get(k) is None for k in ("id", "name", "age")):
+        return ("missing_field",) + (None,) * 5
+    wrong = (not isinstance(obj["id"], str) or not isinstance(obj["name"], str) or not is_int(obj["age"])
+             or ("married" in obj and obj["married"] is not None and not isinstance(obj["married"], bool))
+             or ("children" in obj and not is_int(obj["children"])))
+    if wrong:
+        return ("wrong_type",) + (None,) * 5
+    if not INT_MIN <= obj["age"] <= INT_MAX or ("children" in obj and not INT_MIN <= obj["children"] <= INT_MAX):
+        return ("out_of_range",) + (None,) * 5
+    return (None, obj["id"], obj["name"], int(obj["age"]), obj.get("married"), int(obj.get("children", 0)))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(_field, _field, _field, _field, _field), min_size=1, max_size=50))
+def test_person_record_check_matches_python(spark, rows):
+    from keystream.plans.persons import checked_persons
+    bodies = []
+    for values in rows:
+        obj = {k: v for k, v in zip(("id", "name", "age", "married", "children"), values) if v is not _MISSING}
+        bodies.append(json.dumps(obj, ensure_ascii=False))
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, value string")
+    out = checked_persons(df).orderBy("i").collect()
+    for r, b in zip(out, bodies):
+        assert (r.error, r.id, r.name, r.age, r.married, r.children) == _classify_person(b), b
