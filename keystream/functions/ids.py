@@ -17,13 +17,15 @@ def _identity_text(seed: str, *cols: Column | str) -> Column:
 
 
 def stable_uuid(seed: str, *cols: Column | str) -> Column:
-    """A version-4-shaped UUID text from the md5 of the seed and the identity columns."""
+    """A version-4 UUID text (RFC 4122 layout) from the md5 of the seed and the identity columns."""
     h = F.md5(_identity_text(seed, *cols))
     return F.concat_ws(
         "-",
         F.substring(h, 1, 8), F.substring(h, 9, 4),
         F.concat(F.lit("4"), F.substring(h, 14, 3)),
-        F.substring(h, 17, 4),
+        # RFC 4122 variant: the first digit of the fourth group is 8, 9, a or b.
+        F.concat(F.substring(F.lit("89ab"), F.pmod(F.conv(F.substring(h, 17, 1), 16, 10).cast("int"), F.lit(4)) + 1,
+                             F.lit(1)), F.substring(h, 18, 3)),
         F.substring(h, 21, 12),
     )
 

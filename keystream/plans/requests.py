@@ -133,8 +133,9 @@ SELECT request_id, error, CASE WHEN error IS NULL THEN 'number' END AS key, nr,
 
 def _sql_uuid(seed: str, col: str) -> str:
     h = f"md5('{seed}' || '|' || CAST({col} AS VARCHAR))"
+    variant = f"substr('89ab', CAST(('0x' || substr({h}, 17, 1)) AS INTEGER) % 4 + 1, 1)"
     return (f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-4' || substr({h}, 14, 3) || '-' "
-            f"|| substr({h}, 17, 4) || '-' || substr({h}, 21, 12)")
+            f"|| {variant} || substr({h}, 18, 3) || '-' || substr({h}, 21, 12)")
 
 
 PERSON_REQUEST_COMMANDS_SQL = f"""

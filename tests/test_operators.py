@@ -312,3 +312,13 @@ def test_compacted_topic_written_as_new_folder(spark, small_dir, tmp_dir):
     src = spark.read.parquet(os.path.join(small_dir, "long_records.parquet")).where("topic = 'long-limits'")
     newest = src.groupBy("partition", "key").agg(F.max("offset").alias("offset"))
     assert back.join(newest, ["partition", "key", "offset"], "left_anti").count() == 0
+
+
+def test_derived_ids_are_version_4_uuids_and_stable(spark):
+    import uuid
+    from keystream.functions.ids import stable_uuid
+    df = spark.range(500).select("id", stable_uuid("seed", "id").alias("u"))
+    first = {r.id: r.u for r in df.collect()}
+    again = {r.id: r.u for r in df.collect()}
+    assert first == again and len(set(first.values())) == 500
+    assert all(uuid.UUID(u).version == 4 and uuid.UUID(u).variant == uuid.RFC_4122 for u in first.values())
