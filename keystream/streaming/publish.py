@@ -66,3 +66,22 @@ def start_request_publish(spark: SparkSession, source: str, checkpoint: str, jso
     fn = publish_person_batch if kind == "person" else publish_number_batch
     return start_query(s.writeStream.foreachBatch(lambda b, i: fn(b, i, json_topic, binary_topic, rejects)),
                   checkpoint, available_now, None)
+
+
+def publish_name_remap(spark: SparkSession, messages: DataFrame, name_lines: DataFrame, batch_id: int,
+                       output: str, rejects: str) -> None:
+    """Publishes one batch of person-created-avro records with remapped names under their input
+    key, and the records that do not fit to a rejects folder with their reason."""
+    from keystream.plans.persons import checked_persons, name_dictionary, remap_names
+    from keystream.sources.topics import distinct_records
+    m = distinct_records(messages.where((F.col("topic") == "person-created-avro") & F.col("value").isNotNull()))
+    checked = checked_persons(m).persist()
+    try:
+        fit = remap_names(checked.where(F.col("error").isNull()), name_dictionary(name_lines))
+        out = fit.select("key", F.to_json(F.struct("id", "name", "age", "married", "children")).alias("value"),
+                         "partition", "offset")
+        write_batch(out, output, batch_id)
+        write_batch(checked.where(F.col("error").isNotNull()).select("partition", "offset", "key", "value", "error"),
+                    rejects, batch_id)
+    finally:
+        checked.unpersist()

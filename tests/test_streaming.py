@@ -311,3 +311,18 @@ def test_line_export_restart_writes_each_line_once(spark, small_dir, tmp_dir):
     got = read_sink(spark, out, "text").select(F.col("partition").cast("int").alias("partition"), F.col("value").alias("line"))
     want = files.topic_file_export(spark, small_dir).select("partition", "line")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_name_remap_publish_keeps_keys_and_rejects(spark, small_dir, tmp_dir):
+    from keystream.streaming.publish import publish_name_remap
+    msgs = spark.read.parquet(os.path.join(small_dir, "person_messages.parquet"))
+    names = spark.read.parquet(os.path.join(small_dir, "name_lines.parquet"))
+    out, rej = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "rejects")
+    publish_name_remap(spark, msgs, names, 0, out, rej)
+    publish_name_remap(spark, msgs, names, 0, out, rej)  # a rerun of the batch
+    got = read_sink(spark, out)
+    want = persons.person_name_remap(spark, small_dir)
+    assert sorted((r.partition, r.offset, r.key) for r in got.collect()) == \
+        sorted((r.partition, r.offset, r.key) for r in want.collect())
+    unify = persons.person_schema_unify(spark, small_dir).where("topic = 'person-created-avro' and error is not null")
+    assert read_sink(spark, rej).count() == unify.count()
