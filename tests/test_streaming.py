@@ -326,3 +326,16 @@ def test_name_remap_publish_keeps_keys_and_rejects(spark, small_dir, tmp_dir):
         sorted((r.partition, r.offset, r.key) for r in want.collect())
     unify = persons.person_schema_unify(spark, small_dir).where("topic = 'person-created-avro' and error is not null")
     assert read_sink(spark, rej).count() == unify.count()
+
+
+def test_number_counts_restart_counts_each_record_once(spark, small_dir, tmp_dir):
+    src, ck, out = (os.path.join(tmp_dir, n) for n in ("src", "ck", "out"))
+    _split(spark, small_dir, "counter_records", src, 3, 0, 1)
+    _run(jobs.start_number_counts(spark, src, ck, out, files_per_batch=1))
+    _split(spark, small_dir, "counter_records", src, 3, 1, 2)
+    # A landed copy of already-counted records arrives again in a later file.
+    spark.read.parquet(os.path.join(src, "part00")).limit(50).write.parquet(os.path.join(src, "part99-copies"))
+    _run(jobs.start_number_counts(spark, src, ck, out, files_per_batch=1))
+    _same(jobs.count_state(spark, ck), counters.number_key_counts(spark, small_dir))
+    latest = read_sink(spark, out).groupBy("key").agg(F.max_by("n", "batch_id").alias("n"))
+    _same(latest, counters.number_key_counts(spark, small_dir))
