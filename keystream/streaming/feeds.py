@@ -81,3 +81,25 @@ def copy_database(spark: SparkSession, tables: dict[str, DataFrame], output: str
                 rows_above(df, id_col, -1 if saved is None else saved), name, prefix),
             "id", f"{output}/{prefix}{name}", f"{store_root}/{name}")
     return copied
+
+
+def copy_jdbc_incremental(spark: SparkSession, url: str, table: str, id_col: str, output: str, store: str,
+                          num_partitions: int = 8, properties: dict[str, str] | None = None) -> int:
+    """Copies a database table's rows with an id above the saved high-water mark, read in parallel
+    id slices up to an upper id fixed before reading, into ``output``; the new mark is saved only
+    after the rows were written. Returns the rows copied."""
+    from keystream.sources.jdbc import read_incremental
+    saved = saved_position(spark, store)
+    rows, hi = read_incremental(spark, url, table, id_col, -1 if saved is None else saved, num_partitions, properties)
+    if saved is not None and hi <= saved:
+        return 0
+    start = -1 if saved is None else int(saved)
+    rows = rows.persist()
+    try:
+        n = rows.count()
+        if n:
+            rows.write.mode("errorifexists").parquet(f"{output}/from={start}/attempt={new_attempt()}")
+            save_position(spark, store, hi)
+        return n
+    finally:
+        rows.unpersist()

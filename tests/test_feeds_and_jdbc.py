@@ -62,3 +62,19 @@ def test_database_copy_per_table_topics(spark, small_dir):
     topics = {r.topic: r.n for r in out.groupBy("topic").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert topics == {"postgres-person": spark.read.parquet(os.path.join(small_dir, "person_rows.parquet")).count(),
                       "postgres-request_log": spark.read.parquet(os.path.join(small_dir, "create_requests.parquet")).count()}
+
+
+def test_jdbc_copy_saves_mark_after_write(spark, small_dir, tmp_dir):
+    url = "jdbc:derby:memory:keystream_copy;create=true"
+    props = {"driver": DERBY}
+    rows = spark.read.parquet(os.path.join(small_dir, "person_rows.parquet"))
+    half = rows.approxQuantile("id", [0.5], 0.0)[0]
+    jdbc.write_table(rows.where(F.col("id") <= half), url, "PERSON_COPY", props)
+    out, store = os.path.join(tmp_dir, "postgres-person"), os.path.join(tmp_dir, "mark")
+    n1 = feeds.copy_jdbc_incremental(spark, url, "PERSON_COPY", "id", out, store, 4, props)
+    n_none = feeds.copy_jdbc_incremental(spark, url, "PERSON_COPY", "id", out, store, 4, props)
+    jdbc.write_table(rows.where(F.col("id") > half), url, "PERSON_COPY", props)
+    n2 = feeds.copy_jdbc_incremental(spark, url, "PERSON_COPY", "id", out, store, 4, props)
+    assert n_none == 0 and n1 + n2 == rows.count()
+    assert feeds.read_published(spark, out).select("id").distinct().count() == rows.count()
+    assert feeds.saved_position(spark, store) == rows.agg(F.max("id")).first()[0]
