@@ -75,17 +75,24 @@ def sum_with_int_wrap(df: DataFrame, value: str = "nr", key: str = "key") -> Dat
 def double_text(avg: str | Column) -> Column:
     """A double as plain decimal text (no exponent) that parses back to the same double.
 
-    Spark prints the shortest round-trip digits, with an exponent outside [1e-3, 1e7). Those
-    digits are moved into a decimal wide enough to hold them exactly and printed without the
-    trailing zeros.
+    Spark prints round-trip digits, with an exponent outside [1e-3, 1e7). The digits are kept and
+    only the decimal point is moved: ``d.ddddE-k`` becomes ``0.00..dddd`` and ``d.ddE+k`` becomes
+    ``ddd00.0``, so the text holds exactly the printed value.
     """
     a = _col(avg)
     plain = a.cast("string")
-    large = plain.cast("decimal(38,10)").cast("string")
-    small = plain.cast("decimal(38,37)").cast("string")
-    expanded = F.when(F.abs(a) >= F.lit(1e7), large).otherwise(small)
-    stripped = F.regexp_replace(F.regexp_replace(expanded, "0+$", ""), "\\.$", ".0")
-    return F.when(F.lower(plain).contains("e"), stripped).otherwise(plain)
+    sign = F.when(plain.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    mantissa = F.regexp_extract(plain, "^-?([0-9.]+)[eE]", 1)
+    exp = F.regexp_extract(plain, "[eE]([-+]?[0-9]+)$", 1).cast("int")
+    digits = F.regexp_replace(mantissa, "\\.", "")
+    point = exp + F.lit(1)  # digits before the decimal point
+    n = F.length(digits)
+    body = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+            .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
+            .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
+                                F.substring(digits, point + 1, n))))
+    body = F.regexp_replace(F.regexp_replace(body, "0+$", ""), "\\.$", ".0")
+    return F.when(F.lower(plain).contains("e"), F.concat(sign, body)).otherwise(plain)
 
 
 def window_distinct_keys(df: DataFrame, group: list[str], ts: str, seconds: int, key: str,

@@ -166,3 +166,14 @@ def test_person_record_check_matches_python(spark, rows):
     out = checked_persons(df).orderBy("i").collect()
     for r, b in zip(out, bodies):
         assert (r.error, r.id, r.name, r.age, r.married, r.children) == _classify_person(b), b
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.floats(allow_nan=False, allow_infinity=False, min_value=-1e15, max_value=1e15),
+                          st.builds(lambda t, n: t / n, st.integers(-(2**40), 2**40), st.integers(1, 10**6))),
+                min_size=1, max_size=80))
+def test_average_text_is_plain_decimal_that_parses_back(spark, values):
+    from keystream.operators.aggregate import double_text
+    df = spark.createDataFrame([(float(v),) for v in values], "avg double")
+    for r in df.select("avg", double_text("avg").alias("t")).collect():
+        assert "e" not in r.t.lower() and float(r.t) == r.avg, (r.avg, r.t)
