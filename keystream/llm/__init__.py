@@ -1 +1,8 @@
 """Operators for preparing language-model training text: scoring, cleaning, joining and encoding documents."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors ship with the job, so workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -39,8 +39,21 @@ def words(text: Column) -> Column:
 
 def shingle_hashes(tokens: Column, width: int) -> Column:
     """64-bit hashes of every run of ``width`` tokens, by position; none if there are fewer tokens."""
-    return F.when(
-        F.size(tokens) >= width,
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size(tokens) - width, F.lit(0))),
-                    lambda i: F.xxhash64(*[F.get(tokens, i + k) for k in range(width)])),
-    ).otherwise(F.array().cast("array<bigint>"))
+    return let(tokens, lambda t: F.when(
+        F.size(t) >= width,
+        F.transform(F.sequence(F.lit(0), F.greatest(F.size(t) - width, F.lit(0))),
+                    lambda i: F.xxhash64(*[F.get(t, i + k) for k in range(width)])),
+    ).otherwise(F.array().cast("array<bigint>")))
+
+
+def ascii_lower(text: Column) -> Column:
+    """Lowers A to Z only and leaves other letters as they are."""
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, upper, lower))
+
+
+def plain_words(text: Column) -> Column:
+    """Lower-case runs of ASCII letters, digits and all characters beyond ASCII; none for null."""
+    between = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
+    parts = F.split(ascii_lower(F.coalesce(text, F.lit(""))), between)
+    return F.filter(parts, lambda w: w != "")
