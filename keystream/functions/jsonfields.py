@@ -24,6 +24,7 @@ ERROR_ORDER = ("malformed", "missing_field", "wrong_type", "out_of_range")
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_TYPES = ("DOUBLE", "FLOAT")
+_MARK = "end-of-value-5b1c7e0a"
 
 
 @dataclass(frozen=True)
@@ -35,20 +36,20 @@ class Field:
 
 
 def wrapped(text: Column | str) -> Column:
-    """The text parsed inside ``[text,0]``.
+    """The text parsed inside ``[text,mark]``.
 
     The parser stops after the first complete value and ignores what follows, so ``{..}{..}``
     would parse as its first object. Inside the array, a second value without a comma makes the
-    whole text invalid, and anything after a complete array leaves fewer than two elements, so
-    the text is exactly one JSON value when this is an array whose second element is the 0.
+    whole text invalid, and a text that goes on after a comma or closes the array itself has
+    something else in second place, so the text is exactly one JSON value when the mark is there.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(F.concat(F.lit("["), c, F.lit(",0]")))
+    return F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{_MARK}"]')))
 
 
 def single_value(w: Column) -> Column:
     """The one JSON value held by ``wrapped(text)``, or null when the text is not exactly one value."""
-    ok = F.variant_get(w, "$[1]", "variant").isNotNull() & F.variant_get(w, "$[2]", "variant").isNull()
+    ok = F.try_variant_get(w, "$[1]", "string") == F.lit(_MARK)
     return F.when(ok, F.variant_get(w, "$[0]", "variant"))
 
 
@@ -116,9 +117,11 @@ def with_checked_variant(df: DataFrame, v_col: str, fields: list[Field], error_c
             num = F.col(f"__jchk_d_{f.name}")
             numeric = t.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
             # Parsing drops trailing zeros (36.0 is DECIMAL(2,0)), so a decimal is integral exactly
-            # when its scale is 0; exponent forms arrive as DOUBLE and are tested by value.
+            # when its scale is 0; exponent forms arrive as DOUBLE and are tested before they are
+            # rounded to a decimal, which would turn 1e-20 into 0.
+            exact = F.try_variant_get(v, _path(f.name), "double")
             integral = (F.when(t.startswith("DECIMAL"), t.endswith(",0)"))
-                        .otherwise(num.isNull() | (num == F.floor(num))))
+                        .when(t.isin(*_FLOAT_TYPES), exact == F.floor(exact)).otherwise(F.lit(True)))
             bad = present & (~numeric | ~F.coalesce(integral, F.lit(False)))
             out = present & ~bad & ~(num.isNotNull() & (num >= F.lit(lo)) & (num <= F.lit(hi)))
         else:

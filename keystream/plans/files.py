@@ -21,7 +21,7 @@ EXPORT_FIELDS = [Field("name", "string"), Field("age", "long")]
 
 def strip_cr(col: str = "line"):
     """The line without one trailing carriage return."""
-    return F.regexp_replace(F.col(col), "\r$", "")
+    return F.regexp_replace(F.col(col), r"\r\z", "")
 
 
 def line_records(lines: DataFrame) -> DataFrame:

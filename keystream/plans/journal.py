@@ -95,7 +95,8 @@ def created_feed(journal: DataFrame, saved_offset: int | None = None) -> DataFra
     return ev.select("ordering", F.col("p_id").alias("key"), F.col("p_id").alias("id"), F.col("p_name").alias("name"),
                      F.col("p_age").alias("age"), F.col("p_time").alias("time"),
                      F.to_json(F.struct(F.col("p_id").alias("id"), F.col("p_name").alias("name"),
-                                        F.col("p_age").alias("age"), F.col("p_time").alias("time"))).alias("message"))
+                                        F.col("p_age").alias("age"), F.col("p_time").alias("time")),
+                               {"ignoreNullFields": "false"}).alias("message"))
 
 
 def person_created_feed(spark: SparkSession, base: str, saved_offset: int | None = None) -> DataFrame:

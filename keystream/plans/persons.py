@@ -122,7 +122,7 @@ def person_table_merge(spark: SparkSession, base: str) -> DataFrame:
 
 def name_dictionary(lines: DataFrame) -> DataFrame:
     """First fields of the dictionary lines, numbered per role from 0 (lists in ROLE_LISTS order)."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     name = F.substring_index(text, ",", 1)
     role = F.when(F.col("list").isin(*ROLE_LISTS["first"]), F.lit("first")).when(
         F.col("list").isin(*ROLE_LISTS["last"]), F.lit("last"))

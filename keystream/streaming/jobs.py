@@ -119,7 +119,7 @@ def start_line_ingest(spark: SparkSession, folder: str, checkpoint: str, output:
     body = F.regexp_replace(F.col("value"), "\n$", "")
     lines = files.select("path", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
         "path", (F.col("pos") + 1).cast("long").alias("line_no"),
-        F.lit(None).cast("string").alias("key"), F.regexp_replace("line", "\r$", "").alias("value"))
+        F.lit(None).cast("string").alias("key"), F.regexp_replace("line", r"\r\z", "").alias("value"))
     return start_query(lines.writeStream.format("parquet").option("path", output), checkpoint, available_now, None)
 
 
@@ -204,7 +204,7 @@ def start_remote_relay(spark: SparkSession, folder: str, checkpoint: str, output
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", int(files_per_batch))
     lines = r.text(folder).select(F.col("_metadata.file_path").alias("path"),
-                                  F.trim(F.regexp_replace("value", "\r$", "")).alias("request"))
+                                  F.trim(F.regexp_replace("value", r"\r\z", "")).alias("request"))
     lines = lines.where(F.col("request") != "")
     out = remote_enrich(lines, "request", fetch, out_col="value", max_in_flight=max_in_flight)
     out = out.select(F.lit(None).cast("string").alias("key"), "value", "request", "path")

@@ -25,7 +25,7 @@ from keystream.streaming.sinks import folder_sink, read_sink
 
 
 def start_interval_join(spark: SparkSession, source: str, checkpoint: str, output: str, how: str = "inner",
-                        within_seconds: int = 10, lateness: str = "1 hour",
+                        within_seconds: int = 10, *, lateness: str,
                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Readings paired with limit records of the same key within ``within_seconds``.
 
@@ -102,7 +102,8 @@ def long_changes_stream(recs: DataFrame, topic: str, side: str) -> DataFrame:
                        & (F.col("value").isNull() | (F.octet_length("value") == 8)))
             .dropDuplicates(["partition", "offset"])
             .select(F.col("key").alias("key_bytes"), F.lit(side).alias("side"), F.col("timestamp").alias("ts"),
-                    "partition", "offset", long_from_bytes("value").alias("value"),
+                    "partition", "offset",
+                    F.coalesce(long_from_bytes("value"), F.lit(0)).alias("value"),  # a null would make pandas use doubles
                     F.col("value").isNull().alias("deleted")))
 
 

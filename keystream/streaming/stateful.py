@@ -62,13 +62,18 @@ def _value_changes_fn():
         pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
         pdf = pdf.sort_values(["partition", "offset"], kind="stable")
         values = pdf["value"].astype("int64")
-        prev = values.shift(1)
-        if state.exists:
-            prev.iloc[0] = state.get[0]
-        keep = prev.isna() | (values != prev)
+        # Filled with a long, as a missing first value would turn the column into doubles.
+        prev = values.shift(1, fill_value=int(state.get[0]) if state.exists else 0)
+        keep = values != prev
+        first = not state.exists
+        if first:
+            keep.iloc[0] = True
         state.update((int(values.iloc[-1]),))
         out = pdf.loc[keep, ["partition", "offset", "key", "ts", "value"]].copy()
-        out["prev_value"] = prev[keep].astype("Int64")
+        before = prev[keep].astype("Int64")
+        if first:
+            before.iloc[0] = pd.NA
+        out["prev_value"] = before
         yield out
     return fn
 
