@@ -43,7 +43,7 @@ def measures(text: Column) -> Column:
 
 def document_lines(docs: DataFrame) -> DataFrame:
     """One row per line with a word: doc_id, host, line hash, characters, whether it is the line's first row
-    in its document, and the hash of another line that stands for the document.
+    in its document, and a digest of the document's whole set of lines, which its copies share.
 
     Lines are normalised: lower case, no white space, digit runs as one 0.
     """
@@ -52,25 +52,22 @@ def document_lines(docs: DataFrame) -> DataFrame:
                        lambda x: F.struct(F.xxhash64(F.regexp_replace(x, "[0-9]+", "0")).alias("line"),
                                           F.length(x).alias("chars")))
     marked = let(F.sort_array(line), lambda s: let(
-        F.array_distinct(F.transform(s, lambda e: e["line"])),
-        lambda ids: F.transform(s, lambda e, i: F.struct(
+        F.xxhash64(F.array_distinct(F.transform(s, lambda e: e["line"]))),
+        lambda digest: F.transform(s, lambda e, i: F.struct(
             e["line"].alias("line"), e["chars"].alias("chars"),
             F.coalesce(e["line"] != F.get(s, i - 1)["line"], F.lit(True)).alias("first"),
-            F.when(e["line"] != ids[0], ids[0]).otherwise(F.get(ids, F.lit(1))).alias("context")))))
+            digest.alias("digest")))))
     return docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), F.inline(marked))
 
 
 def boilerplate_lines(lines: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
     """The (host, line) pairs that more than ``max_documents`` distinct documents of the host hold.
 
-    Copies of a document are one document here, else a page copied often would count as boilerplate
-    and vanish with all its copies. Rows of a line are grouped by their context, and the groups count
-    by the inverse Simpson index: n documents in one group count as 1, n groups of one count as n.
+    Documents with the same set of lines are one document here, else a page copied often would count as
+    boilerplate and vanish with all its copies. Copies that differ in a line count each.
     """
-    groups = lines.where("first").groupBy("host", "line", "context").agg(F.count("*").cast("double").alias("n"))
-    return (groups.groupBy("host", "line")
-            .agg(F.sum("n").alias("total"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-            .where(F.col("total") * F.col("total") > max_documents * F.col("squares"))
+    return (lines.where("first").select("host", "line", "digest").distinct()
+            .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
             .select("host", "line"))
 
 

@@ -48,6 +48,18 @@ def test_shared_lines_deplete_documents_but_copies_do_not(spark):
     assert kept == set(range(100, 160))
 
 
+def test_lines_of_pages_with_several_shared_lines_are_boilerplate(spark):
+    name = lambda i: "".join(chr(97 + int(d)) for d in f"{i:04}")
+    page = lambda shared, own, i: "\n".join([f"menu {chr(97 + k)}" for k in range(shared)] + [f"own {chr(97 + k)} {name(i)}" for k in range(own)])
+    rows = [(i, page(5, 1, i), "five") for i in range(21)] + [(i, page(10, 3, i), "ten") for i in range(100, 200)]
+    rows += [(i, page(3, 2, i), "twenty") for i in range(200, 220)]
+    # A group of copies must not hide the line that different pages share with it.
+    rows += [(i, page(1, 1, min(i, 400)), "copies") for i in range(370, 700)]
+    lines = quality.document_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    found = collections.Counter(r.host for r in quality.boilerplate_lines(lines).collect())
+    assert found == {"five": 5, "ten": 10, "copies": 1}
+
+
 def test_licenses_are_found_across_breaks_and_edits(spark):
     long_notice = next(text for name, text in licenses.NOTICES if name == "MIT" and len(text) > 200)
     edited = long_notice.replace("free of charge", "at no cost").replace("\n", " ")
