@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keystream.llm import chat, decontamination, language_model, licenses, near_duplicates, pieces, quality, token_counts, token_store, toxicity
 from keystream.llm.components import connected_components
 
@@ -60,6 +61,17 @@ def test_lines_of_pages_with_several_shared_lines_are_boilerplate(spark):
     assert found == {"five": 5, "ten": 10, "copies": 1}
 
 
+def test_kept_documents_lose_their_boilerplate_lines(spark):
+    name = lambda i: chr(97 + i % 26) + chr(97 + i // 26)
+    own = lambda i: f"  These ten words and more are the page's own {name(i)}\r\n\nand so is this line {name(i)}"
+    rows = [(i % 30, f"Menu {i}\n{own(i)}\nMENU 7", "h", 0) for i in range(40)] + [(None, f"Menu 1\n{own(50)}", "other", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    got = corpus_pipeline.drop_poor(spark, docs, "").collect()
+    want = [own(i) for i in range(40)] + [f"Menu 1\n{own(50)}"]
+    assert sorted(r.text for r in got) == sorted(want)
+    assert all(r.n_chars == len(r.text) for r in got)
+
+
 def test_licenses_are_found_across_breaks_and_edits(spark):
     long_notice = next(text for name, text in licenses.NOTICES if name == "MIT" and len(text) > 200)
     edited = long_notice.replace("free of charge", "at no cost").replace("\n", " ")
