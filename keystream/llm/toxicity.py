@@ -1,7 +1,8 @@
-"""Toxicity scores from two Kneser-Ney models of how words are spelt in toxic and in ordinary documents."""
+"""Toxicity scores from two Kneser-Ney models, of toxic and of ordinary documents: word pairs over how words are spelt."""
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -10,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystream.llm.text import words
+from keystream.llm.text import let, words
 from keystream.session import materialize
 
 #: Characters of a gram. Marks before a word fill the first ones.
@@ -20,6 +21,8 @@ DISCOUNT = 0.75
 #: Labelled documents to learn from, for each class; those with the smallest hash of their id.
 MAX_DOCUMENTS = 20_000
 THRESHOLD = 0.7
+#: Word pairs seen less often in all are left to the spelling models.
+MIN_PAIRS = 3
 MAX_CACHED = 1_000_000
 
 
@@ -47,32 +50,64 @@ def shared_backoff(grams: pd.Series) -> pd.Series:
     return grams.str[1:].map(chance)
 
 
-def log_ratios(counts: pd.DataFrame) -> tuple[dict[str, float], dict[str, float]]:
-    """log P(toxic) - log P(ordinary) of each known gram, and of an unknown gram after each known context."""
+def pair_counts(labelled: DataFrame) -> pd.DataFrame:
+    """How often toxic and ordinary documents hold a word u, and how often w follows it there, for frequent pairs."""
+    paired = lambda w: F.transform(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))),
+                                   lambda x, i: F.struct(F.get(w, i).alias("u"), x.alias("w")))
+    sums = [F.sum("toxic").cast("double").alias("toxic"), F.sum(1 - F.col("toxic")).cast("double").alias("ordinary")]
+    pairs = materialize(labelled.select("toxic", F.inline(let(words(F.lower("text")), paired))).groupBy("u", "w").agg(*sums))
+    totals = pairs.groupBy("u").agg(F.sum("toxic").alias("toxic_u"), F.sum("ordinary").alias("ordinary_u"))
+    return pairs.where(F.col("toxic") + F.col("ordinary") >= MIN_PAIRS).join(totals, "u").toPandas()
+
+
+def spelling_models(counts: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Log probabilities under both models of each known gram's last character, and the log share that
+    each known context leaves to unknown grams."""
     context, shared = counts["gram"].str[:-1], shared_backoff(counts["gram"])
-    known, unknown = 0.0, 0.0
-    for name, sign in (("toxic", 1), ("ordinary", -1)):
+    known, unknown = {}, {}
+    for name in ("toxic", "ordinary"):
         n = counts[name]
         total = n.groupby(context).transform("sum")
         left = (DISCOUNT * (n > 0).groupby(context).transform("sum") / total).where(total > 0, 1.0)
         seen = (np.maximum(n - DISCOUNT, 0) / total).where(total > 0, 0.0)
-        known = known + sign * np.log(seen + left * shared)
-        unknown = unknown + sign * np.log(left)
-    return dict(zip(counts["gram"], known)), dict(zip(context, unknown))
-
-
-def evidence(text: Column, known: dict[str, float], unknown: dict[str, float]) -> Column:
-    """Mean log ratio of the two words of a text that speak most for the toxic model; 0 without words.
-
-    Over two words and not the whole text, as the few toxic words of a long text must not drown in it.
+        known[name], unknown[name] = np.log(seen + left * shared), np.log(left)
+    return (pd.DataFrame(known).set_index(counts["gram"]),
+            pd.DataFrame(unknown).set_index(context).groupby(level=0).first())
+
+
+def log_ratios(counts: pd.DataFrame, pairs: pd.DataFrame) -> tuple[dict[str, float], ...]:
+    """log P(toxic) - log P(ordinary) of each known gram, of an unknown gram after each known context, of each
+    known word pair, and of what a word leaves to unknown pairs."""
+    known, unknown = spelling_models(counts)
+    spelt = pd.Series(pairs["w"].unique())
+    grams = spelt.map(lambda w: [(PAD + w + STOP)[i:i + ORDER] for i in range(len(w) + 1)]).explode()
+    after, left = 0.0, 0.0
+    for name, sign in (("toxic", 1), ("ordinary", -1)):
+        chance = np.exp(grams.map(known[name]).groupby(level=0).sum())
+        seen = (np.maximum(pairs[name] - DISCOUNT, 0) / pairs[f"{name}_u"]).where(pairs[f"{name}_u"] > 0, 0.0)
+        # A word that one follows every time still leaves what was discounted.
+        rest = 1 - seen.groupby(pairs["u"]).transform("sum")
+        after = after + sign * np.log(seen + rest * pairs["w"].map(dict(zip(spelt, chance))))
+        left = left + sign * np.log(rest)
+    ratio = lambda table: dict(zip(table.index, table["toxic"] - table["ordinary"]))
+    return ratio(known), ratio(unknown), dict(zip(pairs["u"] + " " + pairs["w"], after)), dict(zip(pairs["u"], left))
+
+
+def evidence(text: Column, ratios: tuple[dict[str, float], ...]) -> Column:
+    """What speaks for the toxic model: mean log ratio of all words, that of the two strongest words, and the
+    logarithm of the number of words. Zeros without words.
+
+    The first compares the length-normalised log-likelihoods of the whole text. The few toxic words of a
+    long text drown in it, so the second stands beside it; as that grows with any text, the third lets
+    the length be weighed against it.
     """
-    model = SparkSession.active().sparkContext.broadcast((known, unknown))
+    model = SparkSession.active().sparkContext.broadcast(ratios)
 
-    @F.pandas_udf("double")
+    @F.pandas_udf("array<double>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known, unknown = model.value
+        known, unknown, pairs, left = model.value
 
-        class Ratios(dict):
+        class Spelling(dict):
             def __missing__(self, word: str) -> float:
                 if len(self) > MAX_CACHED:
                     self.clear()
@@ -83,26 +118,32 @@ def evidence(text: Column, known: dict[str, float], unknown: dict[str, float]) -
                 self[word] = total
                 return total
 
-        ratios, word = Ratios(), re.compile("[^ \t-\r]+")
+        spelling, word = Spelling(), re.compile("[^ \t-\r]+")
 
-        def strongest(text: str) -> float:
-            found = sorted(map(ratios.__getitem__, word.findall(text.lower())))[-2:]
-            return sum(found) / 2
+        def features(text: str) -> list[float]:
+            found, before, ratios = word.findall(text.lower()), "", []
+            for w in found:
+                ratio = pairs.get(f"{before} {w}")
+                ratios.append(spelling[w] + left.get(before, 0.0) if ratio is None else ratio)
+                before = w
+            return [sum(ratios) / max(len(ratios), 1), sum(sorted(ratios)[-2:]) / 2, math.log1p(len(ratios))]
 
         for texts in batches:
-            yield pd.Series([strongest(t or "") for t in texts], dtype="float64")
+            yield pd.Series([features(t or "") for t in texts], dtype=object)
 
     return score(text)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float, float]:
-    """Slope and offset of the logistic curve that turns evidence into a probability."""
-    features, weights = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
+    """Weights of the columns of ``x``, then the offset, of the logistic curve that turns evidence into a probability."""
+    scale = np.maximum(x.std(0), 1e-9)
+    features, weights = np.column_stack([(x - x.mean(0)) / scale, np.ones(len(x))]), np.zeros(x.shape[1] + 1)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        curve = features.T @ (features * (p * (1 - p))[:, None]) + ridge * np.eye(2)
+        curve = features.T @ (features * (p * (1 - p))[:, None]) + ridge * np.eye(len(weights))
         weights = weights - np.linalg.solve(curve, features.T @ (p - y) + ridge * weights)
-    return float(weights[0]), float(weights[1])
+    slopes = weights[:-1] / scale
+    return np.append(slopes, weights[-1] - slopes @ x.mean(0))
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
@@ -119,10 +160,11 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_documents: int = MA
     fitting, held = sample.where(rank % 4 != 0), sample.where(rank % 4 == 0)
     if any(part.select("toxic").distinct().count() < 2 for part in (fitting, held)):
         return docs.withColumn("score", F.lit(0.0))
-    ratios = log_ratios(gram_counts(fitting))
-    shown = held.select("toxic", evidence(F.col("text"), *ratios).alias("x")).toPandas()
-    slope, offset = fit_logistic(shown["x"].to_numpy(), shown["toxic"].to_numpy(float))
-    return docs.withColumn("score", 1 / (1 + F.exp(-(slope * evidence(F.col("text"), *ratios) + offset))))
+    ratios = log_ratios(gram_counts(fitting), pair_counts(fitting))
+    shown = held.select("toxic", evidence(F.col("text"), ratios).alias("x")).toPandas()
+    *slopes, offset = fit_logistic(np.array(shown["x"].tolist()), shown["toxic"].to_numpy(float)).tolist()
+    weighed = F.zip_with(evidence(F.col("text"), ratios), F.array(*map(F.lit, slopes)), lambda x, slope: x * slope)
+    return docs.withColumn("score", 1 / (1 + F.exp(-F.aggregate(weighed, F.lit(offset), lambda total, x: total + x))))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -195,6 +195,24 @@ def test_toxicity_is_learnt_and_held_out(spark):
     assert all((r.score >= toxicity.THRESHOLD) == bool(r.toxic) for r in scored)
 
 
+def test_toxicity_counts_phrases_and_every_word(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(600):
+        toxic = i % 3 == 0
+        # Half of the toxic texts hold ordinary words in an abusive order, half hold many that are only a little more usual there.
+        w = [f"word{rng.integers(40)}" for _ in range(40)]
+        if i % 2:
+            for k in (5, 15, 25, 35):
+                w[k:k + 2] = ["get", "lost"] if toxic else ["lost", "get"]
+        else:
+            w = [f"{'mild' if rng.random() < (0.7 if toxic else 0.3) else 'calm'}{rng.integers(9)}" for _ in range(80)]
+        rows.append((i, " ".join(w), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(docs, docs.where("doc_id < 400")).where("doc_id >= 400").collect()
+    assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in scored]) > 0.9
+
+
 def test_forward_recursion_is_exact():
     rng = np.random.default_rng(5)
     start, move, emit = rng.dirichlet([1, 1]), rng.dirichlet([1, 1], 2), rng.dirichlet([1] * 3, 2).T
