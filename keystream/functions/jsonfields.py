@@ -121,7 +121,7 @@ def with_checked_variant(df: DataFrame, v_col: str, fields: list[Field], error_c
             # rounded to a decimal, which would turn 1e-20 into 0.
             exact = F.try_variant_get(v, _path(f.name), "double")
             integral = (F.when(t.startswith("DECIMAL"), t.endswith(",0)"))
-                        .when(t.isin(*_FLOAT_TYPES), exact == F.floor(exact)).otherwise(F.lit(True)))
+                        .when(t.isin(*_FLOAT_TYPES), exact % 1 == 0).otherwise(F.lit(True)))
             bad = present & (~numeric | ~F.coalesce(integral, F.lit(False)))
             out = present & ~bad & ~(num.isNotNull() & (num >= F.lit(lo)) & (num <= F.lit(hi)))
         else:

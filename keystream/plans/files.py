@@ -14,8 +14,8 @@ EXPORT_FILE_RECORDS = 50_000
 # Ids per numbering bucket when placing rows into export files in id order.
 ID_BUCKET = 1_000_000
 
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
-SQL_TUPLE_PATTERN = r"^\(\s*'([^']*)'\s*,\s*(-?[0-9]+)\s*\)\s*,?$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
+SQL_TUPLE_PATTERN = r"^\(\s*'([^']*)'\s*,\s*(-?[0-9]+)\s*\)\s*,?\z"
 EXPORT_FIELDS = [Field("name", "string"), Field("age", "long")]
 
 
@@ -41,7 +41,7 @@ def read_line_files(spark: SparkSession, folder: str, stream: bool = False) -> D
     """
     r = spark.readStream if stream else spark.read
     files = r.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value"))
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return files.select("path", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
         "path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 

@@ -191,17 +191,23 @@ def limit_stream_join_outer(spark: SparkSession, base: str) -> DataFrame:
     return limit_stream_join(spark, base, "full_outer")
 
 
-def readings_with_limit(records: DataFrame, bucket_seconds: int = AS_OF_SLICE_SECONDS) -> DataFrame:
-    """Every reading with the limit current for its key at its timestamp (as-of lookup)."""
+def governed_readings(records: DataFrame, bucket_seconds: int = AS_OF_SLICE_SECONDS) -> DataFrame:
+    """Every reading (key_bytes, key, partition, offset, ts, value) with ``limit`` and ``limit_ts``, those of the change
+    that was current for its key at its timestamp (as-of lookup)."""
     rs = distinct_readings(records, "longs").select("key_bytes", "key", "partition", "offset", "ts", "value")
     ch = (long_changes(records, "long-limits").distinct()
           .select("key_bytes", "partition", "offset", "ts", F.col("value").alias("limit_value"),
                   F.col("ts").alias("limit_ts")))
     j = as_of_lookup(rs, ch, "key_bytes", "ts", ["limit_value", "limit_ts"], bucket_seconds=bucket_seconds)
-    return j.select("partition", "offset", "key", "ts", F.col("value").alias("reading"),
+    return j.select("key_bytes", "key", "partition", "offset", "ts", "value",
                     F.col("current.limit_value").alias("limit"), F.col("current.limit_ts").alias("limit_ts"))
 
 
+def readings_with_limit(records: DataFrame, bucket_seconds: int = AS_OF_SLICE_SECONDS) -> DataFrame:
+    return governed_readings(records, bucket_seconds).select(
+        "partition", "offset", "key", "ts", F.col("value").alias("reading"), "limit", "limit_ts")
+
+
 def reading_limit_lookup(spark: SparkSession, base: str) -> DataFrame:
     return readings_with_limit(_records(spark, base))
 

@@ -45,6 +45,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def stream_path(base: str, name: str) -> str:
+    """The path of a table for a stream. It is a pattern, as streams take a single file only by a pattern."""
+    return f"{base.rstrip('/')}/{name}.parque[t]"
+
+
 def read_topic_stream(spark: SparkSession, path: str, schema: T.StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of landed topic files as a stream, with a declared schema (never inferred)."""

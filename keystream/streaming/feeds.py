@@ -1,57 +1,86 @@
 """Resumable batch publishing: copy what is new since the saved position, then save the position.
 
-The position store is a folder of one-row Parquet files under a shared path; the saved position is
-the largest value in it. A run writes its output to a new attempt folder under the position it
-started from and saves the new position only after that write succeeded. A run that fails before
-saving is repeated from the same position and writes the same rows as another attempt; readers
-(``read_published``) keep one attempt per start position, so nothing is published twice and
-nothing is skipped. Nothing is ever deleted.
+A run writes its rows to a folder of its own under ``output`` and then adds one row to the position store: the
+largest position it wrote and the attempt that wrote it. That row alone makes the attempt part of the topic. A run that
+stops before adding it leaves rows that no reader sees, and the next run publishes them again with whatever was
+added meanwhile. Nothing is lost, published twice or deleted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from keystream.streaming.jobs import start_query
+from keystream.streaming.sinks import folder_sink, new_attempt, read_sink
 
-from keystream.streaming.sinks import new_attempt, one_attempt
+PUBLICATION = "position long, attempt string"
 
 
 def saved_position(spark: SparkSession, store: str) -> int | None:
     try:
-        return spark.read.parquet(store).agg(F.max("position")).first()[0]
-    except AnalysisException:
+        return spark.read.schema(PUBLICATION).parquet(store).agg(F.max("position")).first()[0]
+    except AnalysisException as e:  # nothing was published yet
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def save_position(spark: SparkSession, store: str, position: int) -> None:
-    spark.createDataFrame([(int(position),)], "position long").coalesce(1).write.mode("append").parquet(store)
+def save_position(spark: SparkSession, store: str, position: int, attempt: str) -> None:
+    """Makes an attempt part of the topic. The row is one file, which appears whole or not at all."""
+    spark.createDataFrame([(int(position), attempt)], PUBLICATION).coalesce(1).write.mode("append").parquet(store)
+
+
+def write_attempt(rows: DataFrame, output: str) -> str:
+    attempt = new_attempt()
+    rows.write.mode("errorifexists").parquet(f"{output}/attempt={attempt}")
+    return attempt
 
 
-def publish_new(spark: SparkSession, rows_after, position_col: str, output: str, store: str,
+def publish_new(spark: SparkSession, rows_after: Callable[[int | None], DataFrame], position_col: str, output: str, store: str,
                 sort_within: str | None = None) -> int:
-    """Publishes ``rows_after(saved)`` (rows with a position above the saved one, or all when none
-    is saved) into ``output/from=<saved>``, then saves their largest position. Returns the rows
-    published."""
-    saved = saved_position(spark, store)
-    rows: DataFrame = rows_after(saved)
-    rows = rows.persist()
-    try:
-        top = rows.agg(F.max(position_col), F.count(F.lit(1))).first()
-        if not top[1]:
-            return 0
-        out = rows.orderBy(position_col) if sort_within else rows
-        start = -1 if saved is None else int(saved)
-        out.write.mode("errorifexists").parquet(f"{output}/from={start}/attempt={new_attempt()}")
-        save_position(spark, store, int(top[0]))
-        return int(top[1])
-    finally:
-        rows.unpersist()
+    """Publishes ``rows_after(saved)``, the rows with a position above the saved one (all when none is saved), and
+    returns how many. Rows that are added while it runs are left to the next run."""
+    rows = rows_after(saved_position(spark, store))
+    top, n = rows.agg(F.max(position_col), F.count(F.lit(1))).first()
+    if not n:
+        return 0
+    bounded = rows.where(F.col(position_col) <= F.lit(top))
+    save_position(spark, store, top, write_attempt(bounded.orderBy(position_col) if sort_within else bounded, output))
+    return n
+
 
+def read_published(spark: SparkSession, output: str, store: str) -> DataFrame:
+    """Everything published to ``output``: the rows of the attempts that the position store names."""
+    named = spark.read.schema(PUBLICATION).parquet(store).select("attempt").distinct()
+    return spark.read.parquet(output).join(named, "attempt", "left_semi").drop("attempt")
 
-def read_published(spark: SparkSession, output: str) -> DataFrame:
-    """Everything published to ``output``, one attempt per start position."""
-    return one_attempt(spark.read.parquet(output), "from").drop("from")
+
+def start_table_load(spark: SparkSession, output: str, store: str, table: str, checkpoint: str,
+                     transform: Callable[[DataFrame], DataFrame] | None = None, available_now: bool = True,
+                     processing_time: str | None = None) -> StreamingQuery:
+    """Loads what is published to ``output`` into a stored table as a stream, which follows the position store.
+
+    Each batch of publications is written under its batch id; ``read_sink`` returns the table, with one attempt of a
+    batch that ran twice.
+    """
+    load = folder_sink(table, transform)
+
+    def run(publications: DataFrame, batch_id: int) -> None:
+        paths = [f"{output}/attempt={r.attempt}" for r in publications.collect()]  # a row for each run of the publisher
+        if paths:
+            load(spark.read.parquet(*paths), batch_id)
+
+    query = spark.readStream.schema(PUBLICATION).parquet(store).writeStream.foreachBatch(run)
+    return start_query(query, checkpoint, available_now, processing_time)
+
+
+def read_loaded(spark: SparkSession, table: str) -> DataFrame:
+    return read_sink(spark, table).drop("batch_id")
 
 
 def publish_person_feed(spark: SparkSession, journal: DataFrame, output: str, store: str) -> int:
@@ -63,9 +92,7 @@ def publish_person_feed(spark: SparkSession, journal: DataFrame, output: str, st
 
 def copy_new_rows(spark: SparkSession, table: DataFrame, id_col: str, output: str, store: str) -> int:
     """Incremental copy by id: rows above the saved high-water mark, then the new mark."""
-    from keystream.sources.jdbc import rows_above
-    return publish_new(spark, lambda saved: rows_above(table, id_col, -1 if saved is None else saved),
-                       id_col, output, store)
+    return publish_new(spark, lambda saved: table if saved is None else table.where(F.col(id_col) > F.lit(saved)), id_col, output, store)
 
 
 def copy_database(spark: SparkSession, tables: dict[str, DataFrame], output: str, store_root: str,
@@ -91,15 +118,8 @@ def copy_jdbc_incremental(spark: SparkSession, url: str, table: str, id_col: str
     from keystream.sources.jdbc import read_incremental
     saved = saved_position(spark, store)
     rows, hi = read_incremental(spark, url, table, id_col, -1 if saved is None else saved, num_partitions, properties)
-    if saved is not None and hi <= saved:
+    if hi <= (-1 if saved is None else saved):
         return 0
-    start = -1 if saved is None else int(saved)
-    rows = rows.persist()
-    try:
-        n = rows.count()
-        if n:
-            rows.write.mode("errorifexists").parquet(f"{output}/from={start}/attempt={new_attempt()}")
-            save_position(spark, store, hi)
-        return n
-    finally:
-        rows.unpersist()
+    attempt = write_attempt(rows, output)
+    save_position(spark, store, hi, attempt)
+    return spark.read.parquet(f"{output}/attempt={attempt}").count()

@@ -116,7 +116,7 @@ def start_line_ingest(spark: SparkSession, folder: str, checkpoint: str, output:
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", int(files_per_batch))
     files = r.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("path"), "value")
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     lines = files.select("path", F.posexplode(F.split(body, "\n")).alias("pos", "line")).select(
         "path", (F.col("pos") + 1).cast("long").alias("line_no"),
         F.lit(None).cast("string").alias("key"), F.regexp_replace("line", r"\r\z", "").alias("value"))

@@ -3,11 +3,12 @@ Derby database that lives inside the test's own Spark JVM (no server, no port)."
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from keystream.plans import database, journal
 from keystream.sources import jdbc
-from keystream.streaming import feeds
+from keystream.streaming import feeds, replica
 
 DERBY = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -19,13 +20,36 @@ def test_feed_resumes_after_saved_offset(spark, small_dir, tmp_dir):
     n1 = feeds.publish_person_feed(spark, first, out, store)
     n2 = feeds.publish_person_feed(spark, j, out, store)
     n3 = feeds.publish_person_feed(spark, j, out, store)
-    published = feeds.read_published(spark, out)
+    published = feeds.read_published(spark, out, store)
     total = journal.created_feed(j).count()
     assert n1 > 0 and n2 > 0 and n3 == 0
     assert published.count() == total == n1 + n2
     assert published.select("ordering").distinct().count() == total
 
 
+@pytest.mark.parametrize("stops", ["before the position is saved", "after the rows were loaded"])
+def test_replica_has_every_row_once_after_a_crash(spark, small_dir, tmp_dir, monkeypatch, stops):
+    persons = spark.read.parquet(os.path.join(small_dir, "person_rows.parquet")).select(*database.PERSON_COLUMNS)
+    ids = sorted(r.id for r in persons.select("id").collect())
+    third, two_thirds = ids[len(ids) // 3], ids[2 * len(ids) // 3]
+    grow = lambda top: replica.replicate(spark, persons.where(F.col("id") <= top), "id", "postgres-person", tmp_dir)
+    grow(third)
+    with monkeypatch.context() as broken:
+        def crash(*args):
+            raise RuntimeError("stopped")
+
+        if stops.startswith("before"):
+            broken.setattr(feeds, "save_position", crash)
+        else:
+            write = feeds.folder_sink
+            broken.setattr(feeds, "folder_sink", lambda *a: lambda rows, batch_id: (write(*a)(rows, batch_id), crash()))
+        with pytest.raises(Exception, match="stopped"):
+            grow(two_thirds)
+    got = grow(ids[-1])
+    assert sorted(map(repr, got.select(*persons.columns).collect())) == sorted(map(repr, persons.collect()))
+    assert grow(ids[-1]).count() == len(ids)
+
+
 def test_jdbc_incremental_copy_and_export(spark, small_dir, tmp_dir):
     url = "jdbc:derby:memory:keystream_inc;create=true"
     props = {"driver": DERBY}
@@ -76,5 +100,5 @@ def test_jdbc_copy_saves_mark_after_write(spark, small_dir, tmp_dir):
     jdbc.write_table(rows.where(F.col("id") > half), url, "PERSON_COPY", props)
     n2 = feeds.copy_jdbc_incremental(spark, url, "PERSON_COPY", "id", out, store, 4, props)
     assert n_none == 0 and n1 + n2 == rows.count()
-    assert feeds.read_published(spark, out).select("id").distinct().count() == rows.count()
+    assert feeds.read_published(spark, out, store).select("id").distinct().count() == rows.count()
     assert feeds.saved_position(spark, store) == rows.agg(F.max("id")).first()[0]

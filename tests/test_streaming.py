@@ -254,7 +254,7 @@ def test_database_copy_saves_ids_per_table(spark, small_dir, tmp_dir):
     assert c1["request_log"] == reqs.count() and c2["request_log"] == 0
     assert c1["person"] + c2["person"] == person.count()
     from keystream.streaming.feeds import read_published
-    assert read_published(spark, os.path.join(out, "postgres-person")).count() == person.count()
+    assert read_published(spark, os.path.join(out, "postgres-person"), os.path.join(store, "person")).count() == person.count()
 
 
 def test_export_files_are_joined_by_separator(spark, small_dir, tmp_dir):
