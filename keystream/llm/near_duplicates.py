@@ -1,9 +1,9 @@
-"""N-gram Jaccard join: documents whose sets of word shingles overlap, found by a prefix-tree join."""
+"""N-gram Jaccard join: documents whose sets of word shingles overlap, compared along prefix trees."""
 
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 from keystream.llm.components import connected_components
 from keystream.session import materialize
 
-#: Slots that count how common shingles are. The counts only order the shingles, so sharing a slot costs time, not links.
-SLOTS = 1 << 16
+#: Documents whose words are in memory at once in a task.
+SLICE = 300
+#: Slots that mark which documents are needed again. Documents that share one are read in vain.
+SLOTS = 1 << 20
+#: Tasks that the documents compared with one document are spread over, and how many of them form a tree.
+SPREAD, TREE = 64, 500
+#: Shingles compared between two looks at the bounds.
+STEP = 64
 
 
 def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
@@ -35,108 +41,115 @@ def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
     return sets
 
 
-def slot_counts(docs: DataFrame, width: int) -> np.ndarray:
-    """How many shingles of all documents fall into each slot."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(SLOTS, "i8")
-        for batch in batches:
-            for s in shingle_sets(batch["text"].tolist(), width):
-                total += np.bincount((s % SLOTS).astype("i8"), minlength=SLOTS) if len(s) > SLOTS // 8 else 0
-                if len(s) <= SLOTS // 8:
-                    np.add.at(total, (s % SLOTS).astype("i8"), 1)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": used, "n": total[used]})
-
-    counts = np.zeros(SLOTS, "i8")
-    summed = docs.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts[summed["slot"]] = summed["n"]
-    return counts
+def set_name(s: np.ndarray) -> int:
+    """A number that equal sets share."""
+    return int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def set_records(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n (size of its set), same (digest of the set) and prefix, its rarest shingles.
+def part_keys(s: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set, at least one of which any set with a similarity of ``percent`` has too.
 
-    Sets that overlap by ``percent`` share a shingle of their prefixes. A prefix holds ordering keys: how
-    common the shingle's slot is, then its hash.
+    The shingles are dealt to more parts by their hash than two such sets can have differences, so one part is equal in
+    both. Its key is the sum of the part's mixed hashes. How many parts depends on the size, which differs a little, so a set has
+    keys for its own class of sizes and for the next one.
     """
-    counts = slot_counts(docs, width)
-    order = docs.sparkSession.sparkContext.broadcast((np.log2(counts + 1.0) * 512).astype("u8") << np.uint64(48))
+    if not len(s):
+        return np.empty(0, "i8")
+    growth, found = 100 / percent, []
+    own = int(math.log(len(s), growth) + 1e-9) if percent < 100 else len(s)
+    mixed = (s ^ s >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    mixed ^= mixed >> np.uint64(29)
+    for size_class in (own, own + 1):
+        largest = math.floor(growth ** (size_class + 1) + 1e-6) + 1 if percent < 100 else 0
+        parts = 2 * largest * (100 - percent) // (100 + percent) + 1
+        sums = np.zeros(parts, "u8")
+        np.add.at(sums, (s >> np.uint64(33)).astype("i8") % parts, mixed)
+        keys = (sums + np.arange(1, parts + 1, dtype="u8") * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(size_class)) * np.uint64(0x9FB21C651E98DF25)
+        found.append(keys ^ keys >> np.uint64(32))
+    return np.concatenate(found).astype("i8")
 
+
+def set_records(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per document: doc_id, n (size of its set), node (the set's name) and the set's keys."""
     def record(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for s in shingle_sets(batch["text"].tolist(), width):
-                n = len(s)
-                length = n - -(-percent * n // 100) + 1 if n else 0
-                keys = np.sort(order.value[s % SLOTS] | s >> np.uint64(16))[:length].astype("i8")
-                rows.append((n, hashlib.blake2b(s.tobytes(), digest_size=16).digest() if n else None, keys))
-            yield pd.DataFrame(rows, columns=["n", "same", "prefix"]).assign(doc_id=batch["doc_id"].to_numpy())
+            for at in range(0, len(batch), SLICE):
+                part = batch.iloc[at:at + SLICE]
+                sets = shingle_sets(part["text"].tolist(), width)
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n": [len(s) for s in sets], "node": [set_name(s) for s in sets],
+                                    "keys": [part_keys(s, percent) for s in sets]})
+
+    return docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()).mapInPandas(record, "doc_id long, n long, node long, keys array<long>")
 
-    return docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()).mapInPandas(
-        record, "n long, same binary, prefix array<long>, doc_id long")
 
+def tree_overlaps(probe: np.ndarray, sets: list[np.ndarray], percent: int) -> list[int]:
+    """How many shingles of ``probe`` each set holds, or -1 if it can't reach a similarity of ``percent``.
+
+    The sets, ordered by their shingles, are the branches of a prefix tree in depth-first order. What a set shares with
+    the one before it was counted there. A branch is left once too few shingles remain on either side; sets that go on
+    from it are left where they begin.
+    """
+    found, before, counted = [-1] * len(sets), np.empty(0, "u8"), np.zeros(1, "i8")
+    for i in sorted(range(len(sets)), key=lambda k: sets[k].astype(">u8").tobytes()):
+        s = sets[i]
+        m = min(len(s), len(before))
+        differ = np.flatnonzero(s[:m] != before[:m])
+        depth = min(int(differ[0]) if len(differ) else m, len(counted) - 1)
+        totals, total = [counted[:depth + 1]], int(counted[depth])
+        least = percent * (len(probe) + len(s)) / (100 + percent)
+        while depth < len(s) and total + min(len(s) - depth, len(probe) - int(np.searchsorted(probe, s[depth]))) >= least:
+            part = s[depth:depth + STEP]
+            hits = probe[np.minimum(np.searchsorted(probe, part), len(probe) - 1)] == part
+            totals.append(total + np.cumsum(hits))
+            depth, total = depth + len(part), int(totals[-1][-1])
+        counted, before = np.concatenate(totals), s
+        if depth == len(s) and total >= least:
+            found[i] = total
+    return found
+
+
+def compared(pairs: DataFrame, records: DataFrame, docs: DataFrame, width: int, percent: int, least: int) -> DataFrame:
+    """Pairs (a, b) of set names with their numbers of shingles and of those in both: a, b, n_a, n_b, shared. Pairs that
+    can't reach a similarity of ``least`` percent may have -1 shared."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS))
+    slots = named.join(records.groupBy("node").agg(F.min("doc_id").alias("d")), "node").select(slot("d").alias("_slot")).distinct()
+    again = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()).join(F.broadcast(slots), slot("doc_id") == F.col("_slot"), "left_semi")
 
-def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of documents whose whole sets overlap by ``percent`` or more."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["doc_id"], "s": [s.astype("i8") for s in shingle_sets(batch["text"].tolist(), width)]})
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for at in range(0, len(batch), SLICE):
+                found = shingle_sets(batch["text"].iloc[at:at + SLICE].tolist(), width)
+                yield pd.DataFrame({"node": [set_name(s) for s in found], "s": [s.tobytes() for s in found]})
+
+    held = materialize(again.select("text").mapInPandas(sets, "node long, s binary").join(named, "node").dropDuplicates(["node"]))
+    spread = pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(SPREAD)).alias("spread"))
+    # The set that others are compared with comes first, as a pair with itself.
+    firsts = spread.select("a", F.col("a").alias("b"), "spread").distinct()
+    rows = firsts.union(spread).join(held, F.col("b") == F.col("node")).select("a", "spread", "b", "s")
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        probe = np.empty(0, "u8")
         for batch in batches:
-            shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(batch["x"], batch["y"])], "i8")
-            either = batch["x"].map(len) + batch["y"].map(len) - shared
-            yield batch.loc[100 * shared >= percent * either, ["a", "b"]]
+            found, members = [], []
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    held = materialize(docs.select("doc_id", "text").join(named, "doc_id").mapInPandas(sets, "id long, s array<long>"))
-    return (pairs.join(held.select(F.col("id").alias("a"), F.col("s").alias("x")), "a")
-            .join(held.select(F.col("id").alias("b"), F.col("s").alias("y")), "b").mapInPandas(compare, "a long, b long"))
+            def flush() -> None:
+                shared = tree_overlaps(probe, [s for _, _, s in members], least)
+                found.extend((a, b, len(probe), len(s), k) for (a, b, s), k in zip(members, shared))
+                members.clear()
 
+            for a, b, s in zip(batch["a"].tolist(), batch["b"].tolist(), batch["s"]):
+                if a == b or len(members) >= TREE:
+                    flush()
+                if a == b:
+                    probe = np.frombuffer(s, "u8")
+                else:
+                    members.append((a, b, np.frombuffer(s, "u8")))
+            flush()
+            yield pd.DataFrame(found, columns=["a", "b", "n_a", "n_b", "shared"])
 
-def tree_join(members: list[tuple[int, int, int, np.ndarray]], percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of different components among (id, component, n, prefix) that their prefixes don't rule out.
-
-    The prefixes form a tree, so sets that begin alike are compared once. A branch is left when the
-    shingles missing on either side are more than sets of such lengths may lack.
-    """
-    root: dict = {}
-    for doc, component, n, prefix in sorted(members, key=lambda m: m[2]):
-        keys = list(prefix)
-        lacking = (100 - percent) * (n + n) / (100 + percent)  # no set in the tree is larger
-        todo = [(root, 0, 0)]
-        while todo:
-            node, depth, matched = todo.pop()
-            for other, of, size in node.get(None, ()):
-                if of != component and 100 * size >= percent * n:
-                    yield other, doc
-            for key, child in node.items():
-                if key is None or child[1] == {component}:
-                    continue
-                at = bisect_left(keys, key)
-                same = at < len(keys) and keys[at] == key
-                # Keys past the end of this prefix say nothing: they may be in the rest of the set.
-                if at < len(keys) and depth + 1 + at + same - 2 * (matched + same) > lacking:
-                    continue
-                todo.append((child[0], depth + 1, matched + same))
-        node = root
-        for key in keys:
-            child = node.setdefault(key, ({}, set()))
-            child[1].add(component)
-            node = child[0]
-        node.setdefault(None, []).append((doc, component, n))
-
-
-def open_pairs(records: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs across components, from each group of records that share a prefix shingle."""
-    def join(group: pd.DataFrame) -> pd.DataFrame:
-        found = tree_join(list(zip(group["doc_id"], group["component"], group["n"], group["prefix"])), percent)
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    keyed = records.select("doc_id", "component", F.explode("prefix").alias("key"))
-    mixed = keyed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    held = materialize(keyed.join(materialize(mixed.select("key")), "key").select("key", "doc_id"))
-    return held.join(records, "doc_id").groupBy("key").applyInPandas(join, "a long, b long").distinct()
+    return (rows.repartition("a", "spread").sortWithinPartitions("a", "spread", F.col("a") != F.col("b"))
+            .mapInPandas(walk, "a long, b long, n_a long, n_b long, shared long"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -144,27 +157,43 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ``percent`` or more: doc_id, n_shingles and component_id, the smallest doc_id that links reach.
 
     Words are runs without white space, with A to Z lowered. Null and empty texts have no shingles and
-    link with nothing; rows of one doc_id give a row each; rows with a null doc_id are left out.
+    link with nothing; rows of one doc_id give a row each, with the links of each text; rows with a null doc_id are
+    left out; other columns are ignored.
 
-    Equal sets are joined first. Then every set is compared with the smallest document of each of its
-    prefix groups, which joins most copies with few comparisons, and last the tree join finds
-    the pairs that may still link different components.
+    Equal sets are one node. Nodes that may be linked share a key. Each is compared with the smallest node of its keys, which
+    joins most copies with few comparisons. Then pairs of different components that share a key are compared, unless their
+    distances from that smallest node show that they lie too far apart.
     """
     records = materialize(set_records(docs, width, percent))
-    equal = records.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first"))
-    firsts = materialize(records.join(equal, (records["same"] == equal["same"]) & (F.col("doc_id") == F.col("first")))
-                         .select("doc_id", "n", "prefix").dropDuplicates(["doc_id"]))
-    keyed = firsts.select("doc_id", "n", F.explode("prefix").alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("top")).where("a < top")
-    near = keyed.join(hubs, "key").where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
-    links = materialize(verified(materialize(near), docs, width, percent))
+    keyed = records.where("n > 0").select("node", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top").select("key", "hub")
+    held = materialize(keyed.join(shared, "key").distinct())
+    near = held.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    measured = materialize(compared(near, records, docs, width, percent, 0))
+    linked = 100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))
+    links = measured.where(linked).select("a", "b")
     known = connected_components(links)
-    labelled = firsts.join(known, F.col("doc_id") == F.col("id"), "left").select(
-        "doc_id", "n", "prefix", F.coalesce("component", "doc_id").alias("component"))
-    more = verified(materialize(open_pairs(materialize(labelled), percent)), docs, width, percent)
+
+    # The hub of a key lies at distance 0 from itself; all other distances were measured.
+    away = measured.select(F.col("a").alias("hub"), F.col("b").alias("node"), F.col("n_b").alias("n"),
+                           (F.col("n_a") + F.col("n_b") - 2 * F.col("shared")).alias("far"))
+    placed = held.where("node <> hub").join(away, ["hub", "node"]).join(known, F.col("node") == F.col("id"), "left").select(
+        "key", "node", "n", "far", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
+    open_rows = materialize(placed.join(mixed, "key"))
+    x, y = open_rows.alias("x"), open_rows.alias("y")
+    both = F.col("x.n") + F.col("y.n")
+    possible = (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (
+        (100 + percent) * F.abs(F.col("x.far") - F.col("y.far")) <= (100 - percent) * both)
+    left = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & possible).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    more = compared(materialize(left), records, docs, width, percent, percent).where("shared >= 0").where(linked).select("a", "b")
     final = connected_components(links.union(more))
-    return (records.join(equal, "same", "left").join(final, F.col("first") == F.col("id"), "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")))
+    grouped = materialize(records.select("doc_id", "n", "node").join(final, F.col("node") == F.col("id"), "left").select(
+        "doc_id", "n", F.coalesce("component", "node").alias("component")))
+    first = grouped.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("first"))
+    return grouped.join(first, "component", "left").select("doc_id", F.col("n").alias("n_shingles"),
+                                                           F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
