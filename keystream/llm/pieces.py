@@ -9,9 +9,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keystream.llm import broadcast
+from keystream.llm.text import with_fields
+
 SPACE = "▁"
 #: Encodings of segments kept in a task, and the longest segment kept.
 MAX_CACHED, MAX_CACHED_CHARS = 1_000_000, 40
@@ -161,9 +164,8 @@ def piece_decoder(model: bytes) -> Callable[[np.ndarray], str]:
              for i in range(sp.get_piece_size())]
 
     def decode(ids: np.ndarray) -> str:
-        joined = b"".join(map(table.__getitem__, ids.tolist()))
-        first = next((i for i in ids.tolist()[:1]), None)
-        return joined[first is not None and table[first].startswith(b" "):].decode("utf-8", "replace")
+        parts = list(map(table.__getitem__, ids.tolist()))
+        return b"".join(parts)[bool(parts) and parts[0].startswith(b" "):].decode("utf-8", "replace")
 
     return decode
 
@@ -173,37 +175,21 @@ def read_model(path: str | None) -> bytes:
         return f.read()
 
 
-def encode_pieces(spark: SparkSession, text: Column, model_path: str | None = None) -> Column:
-    """Array of the ids of each whole text; empty for null or empty text."""
-    table = spark.sparkContext.broadcast(PieceTable(read_model(model_path)))
-
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = PieceEncoder(table.value)
+def with_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Adds ``piece_ids`` and ``piece_text``, the text that they decode to, in place of columns so named. Both are empty
+    for null or empty text."""
+    model = read_model(model_path)
+    table, model = broadcast(docs.sparkSession, PieceTable(model)), docs.sparkSession.sparkContext.broadcast(model)
+
+    # One function for both, as each function has Python processes and a copy of the tables of its own.
+    @F.pandas_udf("piece_ids array<int>, piece_text string")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decode = PieceEncoder(table()), piece_decoder(model.value)
         for texts in batches:
-            yield pd.Series([encoder.encode(t or "") for t in texts], dtype=object)
-
-    return encode(text)
-
+            ids = [encoder.encode(t or "") for t in texts]
+            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "piece_text": pd.Series(map(decode, ids), dtype=object)})
 
-def decode_pieces(spark: SparkSession, ids: Column, model_path: str | None = None) -> Column:
-    """Text of each array of ids; empty for null."""
-    model = spark.sparkContext.broadcast(read_model(model_path))
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = piece_decoder(model.value)
-        for rows in batches:
-            yield pd.Series(["" if x is None else decoder(x) for x in rows], dtype=object)
-
-    return decode(ids)
-
-
-def with_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Adds ``piece_ids`` and ``piece_text``, the text that they decode to, in place of columns so named."""
-    spark = docs.sparkSession
-    coded = docs.withColumn("piece_ids", encode_pieces(spark, F.col("text"), model_path))
-    return coded.withColumn("piece_text", decode_pieces(spark, F.col("piece_ids"), model_path))
+    return with_fields(docs, code("text"))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

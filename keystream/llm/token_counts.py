@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keystream.llm import broadcast
+
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 WORD_END = "</w>"
 MAX_CACHED = 1_000_000
@@ -94,20 +96,20 @@ def load_counter(path: str | None = None) -> MatchCounter:
 def count_tokens(spark: SparkSession, text: Column, path: str | None = None) -> Column:
     """Tokens of each whole text: words, digits and runs of signs, lower-cased, each cut into longest pieces.
     Null and empty texts have none."""
-    counter = spark.sparkContext.broadcast(load_counter(path))
+    sent = broadcast(spark, load_counter(path))
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         import regex
 
-        word = regex.compile(WORD)
+        word, counter = regex.compile(WORD), sent()
 
         class Counts(dict):
             def __missing__(self, part: str) -> int:
                 if len(self) > MAX_CACHED:
                     self.clear()
                 plain = unicodedata.normalize("NFC", part).lower()
-                n = self[part] = sum(counter.value.count(symbols(w.encode())) for w in word.findall(plain))
+                n = self[part] = sum(counter.count(symbols(w.encode())) for w in word.findall(plain))
                 return n
 
         counts = Counts()
