@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keystream.llm.text import let, words
@@ -23,77 +23,108 @@ MAX_DOCUMENTS = 20_000
 THRESHOLD = 0.7
 #: Word pairs seen less often in all are left to the spelling models.
 MIN_PAIRS = 3
-MAX_CACHED = 1_000_000
+MAX_CACHED = 500_000
+#: Files of the sample, so that its few large documents are worked on by many tasks.
+SAMPLE_PARTS = 64
 
 
 def gram_counts(labelled: DataFrame) -> pd.DataFrame:
-    """How often toxic and ordinary documents (text, toxic) hold each gram of their words."""
+    """How often toxic and ordinary documents (text, toxic) hold each gram of their words.
+
+    Grams come as hashes, as do their ``context`` (all but the last character), and for every shorter length k their last
+    k characters, ``tail_k``, and those without the last one, ``head_k``.
+    """
     spelt = labelled.select("toxic", F.explode(words(F.lower("text"))).alias("w")).groupBy("w").agg(
         F.sum("toxic").cast("double").alias("toxic"), F.sum(1 - F.col("toxic")).cast("double").alias("ordinary"))
     padded = F.concat(F.lit(PAD), "w", F.lit(STOP))
     grams = F.transform(F.sequence(F.lit(1), F.length("w") + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
-    return (spelt.select(F.explode(grams).alias("gram"), "toxic", "ordinary").groupBy("gram")
-            .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toPandas())
+    counts = (spelt.select(F.explode(grams).alias("gram"), "toxic", "ordinary").groupBy("gram")
+              .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    part = lambda start, n: F.xxhash64(F.substring("gram", start, n))
+    return counts.select(
+        F.xxhash64("gram").alias("gram"), part(1, ORDER - 1).alias("context"), "toxic", "ordinary",
+        *[part(ORDER - k + 1, k).alias(f"tail_{k}") for k in range(1, ORDER)],
+        *[part(ORDER - k + 1, k - 1).alias(f"head_{k}") for k in range(1, ORDER)]).toPandas()
+
+
+def sum_by(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each row, the sum of ``values`` over the rows with its key."""
+    _, group = np.unique(keys, return_inverse=True)
+    return np.bincount(group, values)[group]
 
 
-def shared_backoff(grams: pd.Series) -> pd.Series:
+def shared_backoff(grams: pd.DataFrame) -> np.ndarray:
     """Kneser-Ney probability of each gram's last character after the shorter context, from how many different
     grams of either class hold it: the lower orders that both models fall back on."""
-    kinds = pd.Series(grams.unique())
-    chance = None
+    chance = tails = None
     for k in range(1, ORDER):
-        tails = kinds.str[-k:].value_counts()
-        context = tails.index.str[:-1]
-        total, types = tails.groupby(context).transform("sum"), tails.groupby(context).transform("size")
-        lower = 1.0 / len(tails) if chance is None else tails.index.str[1:].map(chance).to_numpy()
-        chance = (np.maximum(tails - DISCOUNT, 0) + DISCOUNT * types * lower) / total
-    return grams.str[1:].map(chance)
+        shorter, (tails, first, n) = tails, np.unique(grams[f"tail_{k}"], return_index=True, return_counts=True)
+        context = grams[f"head_{k}"].to_numpy()[first]
+        lower = 1.0 / len(tails) if k == 1 else chance[np.searchsorted(shorter, grams[f"tail_{k - 1}"].to_numpy()[first])]
+        chance = (np.maximum(n - DISCOUNT, 0) + DISCOUNT * sum_by(context, np.ones(len(n))) * lower) / sum_by(context, n)
+    return chance[np.searchsorted(tails, grams[f"tail_{ORDER - 1}"])]
 
 
-def pair_counts(labelled: DataFrame) -> pd.DataFrame:
-    """How often toxic and ordinary documents hold a word u, and how often w follows it there, for frequent pairs."""
+def as_second(word: Column) -> Column:
+    return F.xxhash64(F.concat(word, F.lit(STOP)))
+
+
+def pair_counts(labelled: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """How often toxic and ordinary documents hold a word u, and how often w follows it there, for frequent pairs, all
+    as hashes; and the words that come second in them, with the hashes."""
     paired = lambda w: F.transform(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))),
                                    lambda x, i: F.struct(F.get(w, i).alias("u"), x.alias("w")))
     sums = [F.sum("toxic").cast("double").alias("toxic"), F.sum(1 - F.col("toxic")).cast("double").alias("ordinary")]
     pairs = materialize(labelled.select("toxic", F.inline(let(words(F.lower("text")), paired))).groupBy("u", "w").agg(*sums))
     totals = pairs.groupBy("u").agg(F.sum("toxic").alias("toxic_u"), F.sum("ordinary").alias("ordinary_u"))
-    return pairs.where(F.col("toxic") + F.col("ordinary") >= MIN_PAIRS).join(totals, "u").toPandas()
-
+    frequent = pairs.where(F.col("toxic") + F.col("ordinary") >= MIN_PAIRS)
+    hashed = frequent.join(totals, "u").select(F.xxhash64("u").alias("u"), as_second(F.col("w")).alias("w"), "toxic", "ordinary", "toxic_u", "ordinary_u")
+    return hashed.toPandas(), frequent.select("w", as_second(F.col("w")).alias("hash")).distinct().toPandas()
 
-def spelling_models(counts: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Log probabilities under both models of each known gram's last character, and the log share that
-    each known context leaves to unknown grams."""
-    context, shared = counts["gram"].str[:-1], shared_backoff(counts["gram"])
-    known, unknown = {}, {}
-    for name in ("toxic", "ordinary"):
-        n = counts[name]
-        total = n.groupby(context).transform("sum")
-        left = (DISCOUNT * (n > 0).groupby(context).transform("sum") / total).where(total > 0, 1.0)
-        seen = (np.maximum(n - DISCOUNT, 0) / total).where(total > 0, 0.0)
-        known[name], unknown[name] = np.log(seen + left * shared), np.log(left)
-    return (pd.DataFrame(known).set_index(counts["gram"]),
-            pd.DataFrame(unknown).set_index(context).groupby(level=0).first())
 
-
-def log_ratios(counts: pd.DataFrame, pairs: pd.DataFrame) -> tuple[dict[str, float], ...]:
+def log_ratios(grams: pd.DataFrame, pairs: pd.DataFrame, seconds: pd.DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
     """log P(toxic) - log P(ordinary) of each known gram, of an unknown gram after each known context, of each
-    known word pair, and of what a word leaves to unknown pairs."""
-    known, unknown = spelling_models(counts)
-    spelt = pd.Series(pairs["w"].unique())
-    grams = spelt.map(lambda w: [(PAD + w + STOP)[i:i + ORDER] for i in range(len(w) + 1)]).explode()
-    after, left = 0.0, 0.0
+    known word pair, and of what a word leaves to unknown pairs. Each is a pair of arrays: hashes and ratios."""
+    shared = shared_backoff(grams)
+    order = np.argsort(grams["gram"].to_numpy())
+    sorted_grams = grams["gram"].to_numpy()[order]
+    spelt = [gram_hashes(w) for w in seconds["w"]]
+    places = order[np.searchsorted(sorted_grams, np.array([h for hashes in spelt for h in hashes], "u8").view("i8"))]
+    starts = np.cumsum([0] + [len(h) for h in spelt[:-1]])
+    word = np.argsort(seconds["hash"].to_numpy())
+    second = word[np.searchsorted(seconds["hash"].to_numpy()[word], pairs["w"])] if len(pairs) else np.empty(0, "i8")
+    known = unknown = after = left = 0.0
     for name, sign in (("toxic", 1), ("ordinary", -1)):
-        chance = np.exp(grams.map(known[name]).groupby(level=0).sum())
-        seen = (np.maximum(pairs[name] - DISCOUNT, 0) / pairs[f"{name}_u"]).where(pairs[f"{name}_u"] > 0, 0.0)
-        # A word that one follows every time still leaves what was discounted.
-        rest = 1 - seen.groupby(pairs["u"]).transform("sum")
-        after = after + sign * np.log(seen + rest * pairs["w"].map(dict(zip(spelt, chance))))
-        left = left + sign * np.log(rest)
-    ratio = lambda table: dict(zip(table.index, table["toxic"] - table["ordinary"]))
-    return ratio(known), ratio(unknown), dict(zip(pairs["u"] + " " + pairs["w"], after)), dict(zip(pairs["u"], left))
+        n = grams[name].to_numpy()
+        total = sum_by(grams["context"], n)
+        some = total > 0
+        rest = np.where(some, DISCOUNT * sum_by(grams["context"], (n > 0) * 1.0) / np.where(some, total, 1), 1.0)
+        chance = np.log(np.where(some, np.maximum(n - DISCOUNT, 0) / np.where(some, total, 1), 0.0) + rest * shared)
+        known, unknown = known + sign * chance, unknown + sign * np.log(rest)
+        if len(pairs):
+            spelling = np.exp(np.add.reduceat(chance[places], starts))
+            of = pairs[f"{name}_u"].to_numpy()
+            seen = np.where(of > 0, np.maximum(pairs[name].to_numpy() - DISCOUNT, 0) / np.where(of > 0, of, 1), 0.0)
+            # A word that one follows every time still leaves what was discounted.
+            open_share = 1 - sum_by(pairs["u"], seen)
+            after, left = after + sign * np.log(seen + open_share * spelling[second]), left + sign * np.log(open_share)
+    table = lambda keys, values: (np.asarray(keys, "i8").view("u8"), np.broadcast_to(values, len(keys)).astype("f4"))
+    return [table(grams["gram"], known), table(grams["context"], unknown), table(pairs["u"] ^ pairs["w"], after), table(pairs["u"], left)]
+
+
+def text_hash(text: str) -> int:
+    """Spark's ``xxhash64`` of a string, as an unsigned number."""
+    from xxhash import xxh64_intdigest
+
+    return xxh64_intdigest(text.encode(), 42)
 
 
-def evidence(text: Column, ratios: tuple[dict[str, float], ...]) -> Column:
+def gram_hashes(word: str) -> list[int]:
+    spelt = PAD + word + STOP
+    return [text_hash(spelt[i:i + ORDER]) for i in range(len(word) + 1)]
+
+
+def evidence(text: Column, ratios: list[tuple[np.ndarray, np.ndarray]]) -> Column:
     """What speaks for the toxic model: mean log ratio of all words, that of the two strongest words, and the
     logarithm of the number of words. Zeros without words.
 
@@ -105,27 +136,30 @@ def evidence(text: Column, ratios: tuple[dict[str, float], ...]) -> Column:
 
     @F.pandas_udf("array<double>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known, unknown, pairs, left = model.value
+        known, unknown, pairs, left = (dict(zip(keys.tolist(), values.tolist())) for keys, values in model.value)
+
+        class Words(dict):
+            """Per word: its hash as first and as second of a pair, its spelling's ratio, and what it leaves to unknown pairs."""
 
-        class Spelling(dict):
-            def __missing__(self, word: str) -> float:
+            def __missing__(self, word: str) -> tuple[int, int, float, float]:
                 if len(self) > MAX_CACHED:
                     self.clear()
                 spelt, total = PAD + word + STOP, 0.0
-                for i in range(len(word) + 1):
-                    ratio = known.get(spelt[i:i + ORDER])
-                    total += unknown.get(spelt[i:i + ORDER - 1], 0.0) if ratio is None else ratio
-                self[word] = total
-                return total
+                for i, gram in enumerate(gram_hashes(word)):
+                    ratio = known.get(gram)
+                    total += unknown.get(text_hash(spelt[i:i + ORDER - 1]), 0.0) if ratio is None else ratio
+                first = text_hash(word)
+                found = self[word] = first, text_hash(word + STOP), total, left.get(first, 0.0)
+                return found
 
-        spelling, word = Spelling(), re.compile("[^ \t-\r]+")
+        vocabulary, word = Words(), re.compile("[^ \t-\r]+")
 
         def features(text: str) -> list[float]:
-            found, before, ratios = word.findall(text.lower()), "", []
-            for w in found:
-                ratio = pairs.get(f"{before} {w}")
-                ratios.append(spelling[w] + left.get(before, 0.0) if ratio is None else ratio)
-                before = w
+            before, open_ratio, ratios = 0, 0.0, []
+            for first, second, spelling, rest in map(vocabulary.__getitem__, word.findall(text.lower())):
+                ratio = pairs.get(before ^ second)
+                ratios.append(spelling + open_ratio if ratio is None else ratio)
+                before, open_ratio = first, rest
             return [sum(ratios) / max(len(ratios), 1), sum(sorted(ratios)[-2:]) / 2, math.log1p(len(ratios))]
 
         for texts in batches:
@@ -150,17 +184,21 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_documents: int = MA
     """Adds ``score``, the probability that a document is toxic, learnt from labelled rows (doc_id, text, toxic).
 
     At most ``max_documents`` rows of each class are used: three quarters for the models, the rest to
-    turn their evidence into probabilities. Rows without a label are left out; null and empty texts
-    have no evidence; if either class is missing every score is 0.
+    turn their evidence into probabilities; a class of one row serves for both. Rows without a label are left out; null
+    and empty texts have no evidence; if a class is missing altogether every score is 0. A column named ``score`` is
+    replaced; an empty table gives an empty one.
     """
-    rank = F.abs(F.xxhash64("doc_id"))
-    known_labels = labelled.where(F.col("toxic").isin(0, 1))
-    drawn = [known_labels.where(F.col("toxic") == c).orderBy(rank, "text").limit(max_documents) for c in (0, 1)]
-    sample = materialize(drawn[0].unionByName(drawn[1]).select("doc_id", "text", "toxic"))
-    fitting, held = sample.where(rank % 4 != 0), sample.where(rank % 4 == 0)
-    if any(part.select("toxic").distinct().count() < 2 for part in (fitting, held)):
+    known_labels = labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", "text", "toxic")
+    drawn = [known_labels.where(F.col("toxic") == c).orderBy(F.abs(F.xxhash64("doc_id")), "text").limit(max_documents) for c in (0, 1)]
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", "text")))
+    sample = materialize(drawn[0].unionByName(drawn[1]).withColumn("place", place).repartition(SAMPLE_PARTS))
+    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
         return docs.withColumn("score", F.lit(0.0))
-    ratios = log_ratios(gram_counts(fitting), pair_counts(fitting))
+    fitting, held = sample.where("place % 4 <> 0"), sample.where("place % 4 = 0")
+    if min(sizes.values()) < 4:
+        held = sample
+    ratios = log_ratios(gram_counts(fitting), *pair_counts(fitting))
     shown = held.select("toxic", evidence(F.col("text"), ratios).alias("x")).toPandas()
     *slopes, offset = fit_logistic(np.array(shown["x"].tolist()), shown["toxic"].to_numpy(float)).tolist()
     weighed = F.zip_with(evidence(F.col("text"), ratios), F.array(*map(F.lit, slopes)), lambda x, slope: x * slope)
