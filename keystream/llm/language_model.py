@@ -23,6 +23,15 @@ END = OWN + ENDINGS
 SYMBOLS = END + 1
 #: Longer documents are cut to this many tokens for training. Scores are of whole documents.
 STRETCH = 512
+#: Documents that a task works on at once.
+SLICE = 500
+
+
+def sliced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of at most ``SLICE``, which bounds what a task works on at once."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE):
+            yield batch.iloc[at:at + SLICE].copy()
 
 
 def symbol_of(word: str) -> int:
@@ -87,7 +96,7 @@ def train(coded: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = np.zeros(cuts[-1])
-            for batch in batches:
+            for batch in sliced(batches):
                 if len(batch):
                     symbols, lengths, _ = _sequences(batch["symbols"], STRETCH)
                     total += np.concatenate([x.ravel() for x in expected_counts(symbols, lengths, *current.value)])
@@ -131,7 +140,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = common.value
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for text in batch["text"]:
                 found = [w.decode() for w in (text or "").encode().lower().split()]
@@ -151,7 +160,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     model = spark.sparkContext.broadcast(train(coded.where(~F.col("held_out"))))
 
     def likelihood(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in sliced(batches):
             symbols, lengths, which = _sequences(batch["symbols"], None)
             begins, _, scale = forward(symbols, lengths, *model.value)
             batch.loc[batch.index[which], "hidden"] = np.add.reduceat(np.log10(scale), begins)
