@@ -10,7 +10,9 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,8 @@ END_ID = 1
 #: Tokens after which a block ends; a longer document has a block of its own.
 BLOCK_TOKENS = 1_000_000
 MAX_CACHED = 1_000_000
+#: Documents whose new words are encoded together.
+SLICE = 500
 BLOCKS = "part int, block int, first long, doc_ids array<long>, lengths array<long>, codes binary"
 
 
@@ -89,14 +93,16 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
 
-    def __missing__(self, part: str) -> bytes:
-        if len(self) > MAX_CACHED:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts. Parts not seen before go to the tokenizer in one call."""
+        split = [re.split("[ \n]+", text) for text in texts]
+        fresh = list({part for parts in split for part in parts if part not in self})
+        if len(self) + len(fresh) > MAX_CACHED:
             self.clear()
-        packed = self[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, re.split("[ \n]+", text)))
+            fresh = list({part for parts in split for part in parts})
+        for part, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
+            self[part] = array("I", found.ids).tobytes()
+        return [b"".join(map(self.__getitem__, parts)) for parts in split]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str | None = None) -> None:
@@ -120,8 +126,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str | None = None)
                                 columns=["part", "block", "first", "doc_ids", "lengths", "codes"])
 
         for batch in batches:
-            for name, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                ids.append(words.encode(text or "") + end)
+            texts = (words.encode([t or "" for t in batch["text"].iloc[at:at + SLICE]]) for at in range(0, len(batch), SLICE))
+            for name, packed in zip(batch["doc_id"].astype(object), chain.from_iterable(texts)):
+                ids.append(packed + end)
                 names.append(None if pd.isna(name) else int(name))
                 lengths.append(len(ids[-1]) // 4)
                 held += lengths[-1]

@@ -225,3 +225,53 @@ def test_forward_recursion_is_exact():
         assert np.isclose(np.log(scale).sum(), np.log(p.sum()), atol=1e-5)
         total += p.sum()
     assert np.isclose(total, 1)
+
+
+def test_written_ids_are_those_of_the_tokenizer(spark, odd, tmp_dir):
+    from tokenizers import Tokenizer
+
+    import zlib
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    token_store.write_tokens(odd, os.path.join(tmp_dir, "ids"))
+    got = {r.doc_id: r.ids_crc32 for r in token_store.read_tokens(spark, os.path.join(tmp_dir, "ids")).collect()}
+    for doc_id, text, _ in ODD:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [token_store.END_ID]
+        assert got[doc_id] == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def test_near_copies_link_across_a_large_group_and_repeated_ids(spark):
+    rng = np.random.default_rng(12)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for k in range(260):  # from equal texts to some that are too far from the first one, but near to others
+        copy = list(base)
+        for at in rng.integers(0, 150, k % 9):
+            copy[at] = f"x{rng.integers(4)}"
+        texts.append(" ".join(copy))
+    rows = [(i, t) for i, t in enumerate(texts)] + [(5, "one more text of that id " * 3), (900, "one more text of that id " * 3), (901, "long " * 50_000)]
+    sets = near_duplicates.shingle_sets([t for _, t in rows], 3)
+    group = list(range(len(rows)))
+    linked = [[j for j, y in enumerate(sets) if 100 * (n := len(np.intersect1d(x, y))) >= 90 * (len(x) + len(y) - n)] for x in sets]
+    for _ in rows:
+        after = [min(group[j] for j in js) for js in linked]
+        if after == group:
+            break
+        group = after
+    want = sorted((rows[i][0], len(sets[i]), min(rows[j][0] for j in range(len(rows)) if group[j] == group[i])) for i in range(len(rows)))
+    docs = spark.createDataFrame([(i, t, -1) for i, t in rows], "doc_id long, text string, node long")
+    assert sorted(map(tuple, near_duplicates.near_duplicates(docs, 3, 90).collect())) == want
+    assert near_duplicates.near_duplicates(docs.where("false")).count() == 0
+
+
+def test_one_toxic_row_is_enough_to_learn_from(spark):
+    rows = [(i, f"calm word{i % 7} again" if i else "vile nasty vile", int(i == 0)) for i in range(40)] + [(50, None, None), (51, "", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").withColumn("score", F.lit("clash"))
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, docs).collect()}
+    assert len(scores) == len(rows) and scores[0] == max(scores.values()) > min(scores.values()) >= 0
+    assert toxicity.score_toxicity(docs.where("false"), docs).count() == 0
+
+
+def test_stages_keep_columns_named_like_a_measure(spark):
+    text = " ".join(f"own{chr(97 + i)}" for i in range(20))
+    docs = spark.createDataFrame([(1, text, "h", -7, "mine")], "doc_id long, text string, source string, n_words long, kept string")
+    assert [tuple(r) for r in corpus_pipeline.drop_poor(spark, docs, "").collect()] == [(1, text, "h", -7, "mine")]
