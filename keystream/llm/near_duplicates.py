@@ -82,16 +82,19 @@ def set_records(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()).mapInPandas(record, "doc_id long, n long, node long, keys array<long>")
 
 
+def tree_order(sets: list[np.ndarray]) -> list[int]:
+    return sorted(range(len(sets)), key=lambda k: sets[k].astype(">u8").tobytes())
+
+
 def tree_overlaps(probe: np.ndarray, sets: list[np.ndarray], percent: int) -> list[int]:
     """How many shingles of ``probe`` each set holds, or -1 if it can't reach a similarity of ``percent``.
 
-    The sets, ordered by their shingles, are the branches of a prefix tree in depth-first order. What a set shares with
+    The sets, in the order of ``tree_order``, are the branches of a prefix tree in depth-first order. What a set shares with
     the one before it was counted there. A branch is left once too few shingles remain on either side; sets that go on
     from it are left where they begin.
     """
     found, before, counted = [-1] * len(sets), np.empty(0, "u8"), np.zeros(1, "i8")
-    for i in sorted(range(len(sets)), key=lambda k: sets[k].astype(">u8").tobytes()):
-        s = sets[i]
+    for i, s in enumerate(sets):
         m = min(len(s), len(before))
         differ = np.flatnonzero(s[:m] != before[:m])
         depth = min(int(differ[0]) if len(differ) else m, len(counted) - 1)
@@ -108,12 +111,10 @@ def tree_overlaps(probe: np.ndarray, sets: list[np.ndarray], percent: int) -> li
     return found
 
 
-def compared(pairs: DataFrame, records: DataFrame, docs: DataFrame, width: int, percent: int, least: int) -> DataFrame:
-    """Pairs (a, b) of set names with their numbers of shingles and of those in both: a, b, n_a, n_b, shared. Pairs that
-    can't reach a similarity of ``least`` percent may have -1 shared."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def sets_of(nodes: DataFrame, records: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The shingle sets (node, s) of the named nodes, read again from the documents that have them."""
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS))
-    slots = named.join(records.groupBy("node").agg(F.min("doc_id").alias("d")), "node").select(slot("d").alias("_slot")).distinct()
+    slots = nodes.join(records.groupBy("node").agg(F.min("doc_id").alias("d")), "node").select(slot("d").alias("_slot")).distinct()
     again = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()).join(F.broadcast(slots), slot("doc_id") == F.col("_slot"), "left_semi")
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,7 +123,11 @@ def compared(pairs: DataFrame, records: DataFrame, docs: DataFrame, width: int,
                 found = shingle_sets(batch["text"].iloc[at:at + SLICE].tolist(), width)
                 yield pd.DataFrame({"node": [set_name(s) for s in found], "s": [s.tobytes() for s in found]})
 
-    held = materialize(again.select("text").mapInPandas(sets, "node long, s binary").join(named, "node").dropDuplicates(["node"]))
+    return materialize(again.select("text").mapInPandas(sets, "node long, s binary").join(nodes, "node").dropDuplicates(["node"]))
+
+
+def compared(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes with their numbers of shingles and of those in both: a, b, n_a, n_b, shared."""
     spread = pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(SPREAD)).alias("spread"))
     # The set that others are compared with comes first, as a pair with itself.
     firsts = spread.select("a", F.col("a").alias("b"), "spread").distinct()
@@ -134,8 +139,9 @@ def compared(pairs: DataFrame, records: DataFrame, docs: DataFrame, width: int,
             found, members = [], []
 
             def flush() -> None:
-                shared = tree_overlaps(probe, [s for _, _, s in members], least)
-                found.extend((a, b, len(probe), len(s), k) for (a, b, s), k in zip(members, shared))
+                ordered = [members[i] for i in tree_order([s for _, _, s in members])]
+                shared = tree_overlaps(probe, [s for _, _, s in ordered], 0)
+                found.extend((a, b, len(probe), len(s), k) for (a, b, s), k in zip(ordered, shared))
                 members.clear()
 
             for a, b, s in zip(batch["a"].tolist(), batch["b"].tolist(), batch["s"]):
@@ -152,6 +158,50 @@ def compared(pairs: DataFrame, records: DataFrame, docs: DataFrame, width: int,
             .mapInPandas(walk, "a long, b long, n_a long, n_b long, shared long"))
 
 
+def open_links(rows: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between different components, from nodes (hub, node, component, far, s) compared under each hub.
+
+    ``far`` is a node's distance from the hub. Two sets are no closer to each other than their distances from the hub
+    differ, which rules out most pairs; the rest are looked up in the tree of the hub's sets. The nodes of a hub with many are
+    dealt to blocks, and each pair of blocks is joined by one task.
+    """
+    blocks = F.ceil(F.col("members") / TREE).cast("int")
+    sizes = rows.groupBy("hub").agg(F.count("*").alias("members"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    dealt = (rows.join(sizes.where("lo < hi").select("hub", "members"), "hub").withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .select("hub", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "node", "component", "far", "s"))
+    place = ["hub", "first", "second"]
+
+    def join(block: pd.DataFrame) -> list[tuple[int, int]]:
+        sets = [np.frombuffer(s, "u8") for s in block["s"]]
+        order = np.array(tree_order(sets))
+        sets, block, found = [sets[i] for i in order], block.iloc[order], []
+        n, component, far = np.array([len(s) for s in sets]), block["component"].to_numpy(), block["far"].to_numpy()
+        # Nodes of one block are compared where the block meets itself.
+        own, alone = block["own"].to_numpy(), block["first"].iat[0] == block["second"].iat[0]
+        for i, node in enumerate(block["node"].tolist()):
+            others = np.flatnonzero((component > component[i]) & (alone | (own != own[i])) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i]))
+                                    & ((100 + percent) * np.abs(far - far[i]) <= (100 - percent) * (n + n[i])))
+            for k, shared in zip(others, tree_overlaps(sets[i], [sets[k] for k in others], percent)):
+                if shared >= 0 and 100 * shared >= percent * (n[i] + n[k] - shared):
+                    found.append((node, int(block["node"].iat[k])))
+        return found
+
+    def join_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None  # rows of the last block, which may go on in the next batch
+        for batch in batches:
+            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            group = batch.groupby(place, sort=False).ngroup().to_numpy()
+            starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(batch) else np.zeros(1, "i8")
+            found = [link for i, j in zip(starts, starts[1:]) for link in join(batch.iloc[i:j])]
+            rest = batch.iloc[starts[-1]:]
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        if rest is not None and len(rest):
+            yield pd.DataFrame(join(rest), columns=["a", "b"], dtype="int64")
+
+    return dealt.repartition(*place).sortWithinPartitions(*place).mapInPandas(join_all, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents (doc_id, text) by links between those whose shingle sets have a Jaccard similarity of
     ``percent`` or more: doc_id, n_shingles and component_id, the smallest doc_id that links reach.
@@ -161,33 +211,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     left out; other columns are ignored.
 
     Equal sets are one node. Nodes that may be linked share a key. Each is compared with the smallest node of its keys, which
-    joins most copies with few comparisons. Then pairs of different components that share a key are compared, unless their
-    distances from that smallest node show that they lie too far apart.
+    joins most copies with few comparisons. Then the nodes of one smallest node that are still in different components are
+    joined with each other. Only links leave a task, never all pairs.
     """
     records = materialize(set_records(docs, width, percent))
     keyed = records.where("n > 0").select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top").select("key", "hub")
     held = materialize(keyed.join(shared, "key").distinct())
     near = held.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    measured = materialize(compared(near, records, docs, width, percent, 0))
-    linked = 100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))
-    links = measured.where(linked).select("a", "b")
+    sets = sets_of(near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), records, docs, width)
+    measured = materialize(compared(near, sets))
+    links = measured.where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
     known = connected_components(links)
-
-    # The hub of a key lies at distance 0 from itself; all other distances were measured.
-    away = measured.select(F.col("a").alias("hub"), F.col("b").alias("node"), F.col("n_b").alias("n"),
-                           (F.col("n_a") + F.col("n_b") - 2 * F.col("shared")).alias("far"))
-    placed = held.where("node <> hub").join(away, ["hub", "node"]).join(known, F.col("node") == F.col("id"), "left").select(
-        "key", "node", "n", "far", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
-    open_rows = materialize(placed.join(mixed, "key"))
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    both = F.col("x.n") + F.col("y.n")
-    possible = (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (
-        (100 + percent) * F.abs(F.col("x.far") - F.col("y.far")) <= (100 - percent) * both)
-    left = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & possible).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    more = compared(materialize(left), records, docs, width, percent, percent).where("shared >= 0").where(linked).select("a", "b")
+    away = measured.select(F.col("a").alias("hub"), F.col("b").alias("node"), (F.col("n_a") + F.col("n_b") - 2 * F.col("shared")).alias("far"))
+    placed = away.join(known, F.col("node") == F.col("id"), "left").join(sets, "node").select(
+        "hub", "node", F.coalesce("component", "node").alias("component"), "far", "s")
+    more = open_links(placed, percent)
     final = connected_components(links.union(more))
     grouped = materialize(records.select("doc_id", "n", "node").join(final, F.col("node") == F.col("id"), "left").select(
         "doc_id", "n", F.coalesce("component", "node").alias("component")))
