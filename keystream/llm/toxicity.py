@@ -28,23 +28,33 @@ MAX_CACHED = 500_000
 SAMPLE_PARTS = 64
 
 
-def gram_counts(labelled: DataFrame) -> pd.DataFrame:
-    """How often toxic and ordinary documents (text, toxic) hold each gram of their words.
+def columns(df: DataFrame) -> dict[str, np.ndarray]:
+    """The columns of a table of known size as arrays."""
+    table = df.toArrow()
+    return {name: table[name].to_numpy() for name in table.column_names}
 
-    Grams come as hashes, as do their ``context`` (all but the last character), and for every shorter length k their last
-    k characters, ``tail_k``, and those without the last one, ``head_k``.
+
+def gram_counts(labelled: DataFrame) -> tuple[dict[str, np.ndarray], list[dict[str, np.ndarray]]]:
+    """How often toxic and ordinary documents (text, toxic) hold each gram of their words, and from the shortest to the
+    longest, the ends of the grams with how many different grams have them.
+
+    Grams and ends come as hashes, with those of their ``context`` (all but the last character) and of their ``end`` without
+    the first character.
     """
     spelt = labelled.select("toxic", F.explode(words(F.lower("text"))).alias("w")).groupBy("w").agg(
-        F.sum("toxic").cast("double").alias("toxic"), F.sum(1 - F.col("toxic")).cast("double").alias("ordinary"))
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
     padded = F.concat(F.lit(PAD), "w", F.lit(STOP))
     grams = F.transform(F.sequence(F.lit(1), F.length("w") + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
-    counts = (spelt.select(F.explode(grams).alias("gram"), "toxic", "ordinary").groupBy("gram")
-              .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    part = lambda start, n: F.xxhash64(F.substring("gram", start, n))
-    return counts.select(
-        F.xxhash64("gram").alias("gram"), part(1, ORDER - 1).alias("context"), "toxic", "ordinary",
-        *[part(ORDER - k + 1, k).alias(f"tail_{k}") for k in range(1, ORDER)],
-        *[part(ORDER - k + 1, k - 1).alias(f"head_{k}") for k in range(1, ORDER)]).toPandas()
+    counts = materialize(spelt.select(F.explode(grams).alias("gram"), "toxic", "ordinary").groupBy("gram")
+                         .agg(F.sum("toxic").cast("float").alias("toxic"), F.sum("ordinary").cast("float").alias("ordinary")))
+
+    def hashed(df: DataFrame, n: int, *others: str) -> dict[str, np.ndarray]:
+        return columns(df.select(F.xxhash64("gram").alias("gram"), F.xxhash64(F.substring("gram", 1, n - 1)).alias("context"),
+                                 F.xxhash64(F.substring("gram", 2, n - 1)).alias("end"), *others))
+
+    ends = [hashed(counts.groupBy(F.substring("gram", ORDER - k + 1, k).alias("gram")).agg(F.count("*").alias("n")), k, "n")
+            for k in range(1, ORDER)]
+    return hashed(counts, ORDER, "toxic", "ordinary"), ends
 
 
 def sum_by(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -53,23 +63,24 @@ def sum_by(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.bincount(group, values)[group]
 
 
-def shared_backoff(grams: pd.DataFrame) -> np.ndarray:
+def shared_backoff(grams: dict[str, np.ndarray], ends: list[dict[str, np.ndarray]]) -> np.ndarray:
     """Kneser-Ney probability of each gram's last character after the shorter context, from how many different
     grams of either class hold it: the lower orders that both models fall back on."""
-    chance = tails = None
-    for k in range(1, ORDER):
-        shorter, (tails, first, n) = tails, np.unique(grams[f"tail_{k}"], return_index=True, return_counts=True)
-        context = grams[f"head_{k}"].to_numpy()[first]
-        lower = 1.0 / len(tails) if k == 1 else chance[np.searchsorted(shorter, grams[f"tail_{k - 1}"].to_numpy()[first])]
-        chance = (np.maximum(n - DISCOUNT, 0) + DISCOUNT * sum_by(context, np.ones(len(n))) * lower) / sum_by(context, n)
-    return chance[np.searchsorted(tails, grams[f"tail_{ORDER - 1}"])]
+    shorter = chance = None
+    for level in ends:
+        n = level["n"]
+        lower = 1.0 / len(n) if chance is None else chance[np.searchsorted(shorter, level["end"])]
+        found = (np.maximum(n - DISCOUNT, 0) + DISCOUNT * sum_by(level["context"], np.ones(len(n))) * lower) / sum_by(level["context"], n)
+        order = np.argsort(level["gram"])
+        shorter, chance = level["gram"][order], found[order]
+    return chance[np.searchsorted(shorter, grams["end"])]
 
 
 def as_second(word: Column) -> Column:
     return F.xxhash64(F.concat(word, F.lit(STOP)))
 
 
-def pair_counts(labelled: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+def pair_counts(labelled: DataFrame) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
     """How often toxic and ordinary documents hold a word u, and how often w follows it there, for frequent pairs, all
     as hashes; and the words that come second in them, with the hashes."""
     paired = lambda w: F.transform(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))),
@@ -79,32 +90,34 @@ def pair_counts(labelled: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     totals = pairs.groupBy("u").agg(F.sum("toxic").alias("toxic_u"), F.sum("ordinary").alias("ordinary_u"))
     frequent = pairs.where(F.col("toxic") + F.col("ordinary") >= MIN_PAIRS)
     hashed = frequent.join(totals, "u").select(F.xxhash64("u").alias("u"), as_second(F.col("w")).alias("w"), "toxic", "ordinary", "toxic_u", "ordinary_u")
-    return hashed.toPandas(), frequent.select("w", as_second(F.col("w")).alias("hash")).distinct().toPandas()
+    return columns(hashed), columns(frequent.select("w", as_second(F.col("w")).alias("hash")).distinct())
 
 
-def log_ratios(grams: pd.DataFrame, pairs: pd.DataFrame, seconds: pd.DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+def log_ratios(grams: dict[str, np.ndarray], ends: list[dict[str, np.ndarray]], pairs: dict[str, np.ndarray],
+               seconds: dict[str, np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
     """log P(toxic) - log P(ordinary) of each known gram, of an unknown gram after each known context, of each
     known word pair, and of what a word leaves to unknown pairs. Each is a pair of arrays: hashes and ratios."""
-    shared = shared_backoff(grams)
-    order = np.argsort(grams["gram"].to_numpy())
-    sorted_grams = grams["gram"].to_numpy()[order]
+    shared = shared_backoff(grams, ends)
+    order = np.argsort(grams["gram"])
+    sorted_grams = grams["gram"][order]
+    some_pairs = len(pairs["u"]) > 0
     spelt = [gram_hashes(w) for w in seconds["w"]]
     places = order[np.searchsorted(sorted_grams, np.array([h for hashes in spelt for h in hashes], "u8").view("i8"))]
     starts = np.cumsum([0] + [len(h) for h in spelt[:-1]])
-    word = np.argsort(seconds["hash"].to_numpy())
-    second = word[np.searchsorted(seconds["hash"].to_numpy()[word], pairs["w"])] if len(pairs) else np.empty(0, "i8")
+    word = np.argsort(seconds["hash"])
+    second = word[np.searchsorted(seconds["hash"][word], pairs["w"])] if some_pairs else np.empty(0, "i8")
     known = unknown = after = left = 0.0
     for name, sign in (("toxic", 1), ("ordinary", -1)):
-        n = grams[name].to_numpy()
+        n = grams[name]
         total = sum_by(grams["context"], n)
         some = total > 0
         rest = np.where(some, DISCOUNT * sum_by(grams["context"], (n > 0) * 1.0) / np.where(some, total, 1), 1.0)
         chance = np.log(np.where(some, np.maximum(n - DISCOUNT, 0) / np.where(some, total, 1), 0.0) + rest * shared)
         known, unknown = known + sign * chance, unknown + sign * np.log(rest)
-        if len(pairs):
+        if some_pairs:
             spelling = np.exp(np.add.reduceat(chance[places], starts))
-            of = pairs[f"{name}_u"].to_numpy()
-            seen = np.where(of > 0, np.maximum(pairs[name].to_numpy() - DISCOUNT, 0) / np.where(of > 0, of, 1), 0.0)
+            of = pairs[f"{name}_u"]
+            seen = np.where(of > 0, np.maximum(pairs[name] - DISCOUNT, 0) / np.where(of > 0, of, 1), 0.0)
             # A word that one follows every time still leaves what was discounted.
             open_share = 1 - sum_by(pairs["u"], seen)
             after, left = after + sign * np.log(seen + open_share * spelling[second]), left + sign * np.log(open_share)
@@ -198,7 +211,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_documents: int = MA
     fitting, held = sample.where("place % 4 <> 0"), sample.where("place % 4 = 0")
     if min(sizes.values()) < 4:
         held = sample
-    ratios = log_ratios(gram_counts(fitting), *pair_counts(fitting))
+    ratios = log_ratios(*gram_counts(fitting), *pair_counts(fitting))
     shown = held.select("toxic", evidence(F.col("text"), ratios).alias("x")).toPandas()
     *slopes, offset = fit_logistic(np.array(shown["x"].tolist()), shown["toxic"].to_numpy(float)).tolist()
     weighed = F.zip_with(evidence(F.col("text"), ratios), F.array(*map(F.lit, slopes)), lambda x, slope: x * slope)
