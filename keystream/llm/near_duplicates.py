@@ -52,6 +52,9 @@ def part_keys(s: np.ndarray, percent: int) -> np.ndarray:
     The shingles are dealt to more parts by their hash than two such sets can have differences, so one part is equal in
     both. Its key is the sum of the part's mixed hashes. How many parts depends on the size, which differs a little, so a set has
     keys for its own class of sizes and for the next one.
+
+    Empty parts are equal in sets that have nothing in common. Two sets at the similarity have ``sure`` equal parts, so a
+    set with fewer empty ones leaves those out and still meets the other.
     """
     if not len(s):
         return np.empty(0, "i8")
@@ -59,13 +62,18 @@ def part_keys(s: np.ndarray, percent: int) -> np.ndarray:
     own = int(math.log(len(s), growth) + 1e-9) if percent < 100 else len(s)
     mixed = (s ^ s >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     mixed ^= mixed >> np.uint64(29)
+    top = lambda size_class: math.floor(growth ** (size_class + 1) + 1e-6) + 1 if percent < 100 else 0
+    differences = lambda both: both * (100 - percent) // (100 + percent)
     for size_class in (own, own + 1):
-        largest = math.floor(growth ** (size_class + 1) + 1e-6) + 1 if percent < 100 else 0
-        parts = 2 * largest * (100 - percent) // (100 + percent) + 1
+        parts = differences(2 * top(size_class)) + 1
+        sure = parts - differences(top(size_class - 1) + top(size_class))
         sums = np.zeros(parts, "u8")
-        np.add.at(sums, (s >> np.uint64(33)).astype("i8") % parts, mixed)
+        part = (s >> np.uint64(33)).astype("i8") % parts
+        np.add.at(sums, part, mixed)
+        empty = np.bincount(part, minlength=parts) == 0
         keys = (sums + np.arange(1, parts + 1, dtype="u8") * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(size_class)) * np.uint64(0x9FB21C651E98DF25)
-        found.append(keys ^ keys >> np.uint64(32))
+        keys ^= keys >> np.uint64(32)
+        found.append(keys[~empty] if empty.sum() < sure else keys)
     return np.concatenate(found).astype("i8")
 
 
@@ -215,7 +223,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     joined with each other. Only links leave a task, never all pairs.
     """
     records = materialize(set_records(docs, width, percent))
-    keyed = records.where("n > 0").select("node", F.explode("keys").alias("key"))
+    # Dealt by key once, for both the grouping and the join.
+    keyed = records.where("n > 0").select("node", F.explode("keys").alias("key")).repartition("key")
     shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top").select("key", "hub")
     held = materialize(keyed.join(shared, "key").distinct())
     near = held.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
