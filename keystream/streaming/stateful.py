@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keystream.functions.jsonfields import NUMBER_FIELDS, with_checked_record
-from keystream.sources.topics import LONG_TOPIC_SCHEMA, TEXT_TOPIC_SCHEMA, readings
+from keystream.session import scratch_path
+from keystream.sources.topics import LONG_TOPIC_SCHEMA, TEXT_TOPIC_SCHEMA, readings, stream_path
 from keystream.streaming.jobs import start_query, topic_stream
 
 RUNNING_SUM_OUT = T.StructType([
@@ -117,14 +118,13 @@ def _married_deltas_fn():
     import pandas as pd
 
     def fn(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        pdf = pdf.sort_values(["ts", "topic", "partition", "offset"], kind="stable")
         order, present, married = state.get if state.exists else ("", False, None)
         old_present, old_married = present, married
-        for row in pdf.itertuples(index=False):
+        for chunk in pdfs:  # only the newest record counts, so a chunk at a time is enough
+            row = chunk.sort_values(["ts", "topic", "partition", "offset"]).iloc[-1]
             o = f"{pd.Timestamp(row.ts).value:020d}|{row.topic}|{int(row.partition):010d}|{int(row.offset):020d}"
             if o <= order:
-                continue  # an older record arriving late changes nothing
+                continue  # an older record or a copy changes nothing
             order = o
             present = not bool(row.deleted)
             married = None if (not present or pd.isna(row.married)) else bool(row.married)
@@ -148,7 +148,7 @@ def start_married_counts(spark: SparkSession, source: str, checkpoint: str, outp
     s = topic_stream(spark, source, PERSON_TOPIC_SCHEMA, files_per_batch).where(F.col("key").isNotNull())
     s = checked_persons(s).withColumn("deleted", F.col("value").isNull())
     s = s.select("key", "topic", "partition", "offset", F.col("timestamp").alias("ts"), "married", "deleted", "error")
-    s = s.dropDuplicates(["topic", "partition", "offset"]).where(F.col("deleted") | F.col("error").isNull())
+    s = s.where(F.col("deleted") | F.col("error").isNull())
     deltas = s.drop("error").groupBy("key").applyInPandasWithState(
         _married_deltas_fn(), REGROUP_DELTA_OUT, REGROUP_STATE, "append", GroupStateTimeout.NoTimeout)
     counts = deltas.groupBy("married").agg(F.sum("delta").alias("n"))
@@ -165,6 +165,13 @@ def current_counts(spark: SparkSession, output: str) -> DataFrame:
     return t.where(F.col("n") > 0).select("married", F.col("n").cast("long").alias("n"))
 
 
+def person_count_by_married_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Current persons by married status, after a stream kept the counts."""
+    folder = scratch_path(spark, "married-counts")
+    start_married_counts(spark, stream_path(base, "person_messages"), f"{folder}/checkpoint", f"{folder}/counts").awaitTermination()
+    return current_counts(spark, f"{folder}/counts")
+
+
 # --- mirroring with dense target offsets -----------------------------------------------------------------
 
 MIRROR_OUT = T.StructType([

@@ -144,6 +144,26 @@ def test_table_join_stream_equals_batch(spark, small_dir, tmp_dir):
         _same(current_join(spark, out), batch(spark, small_dir))
 
 
+def test_table_join_stream_withdraws_keys_and_keeps_large_values(spark, tmp_dir):
+    import datetime as dt
+    from keystream.sources.topics import LONG_TOPIC_SCHEMA
+    from keystream.streaming.joins import current_join, start_table_join
+    src, ck, out = (os.path.join(tmp_dir, n) for n in ("src", "ck", "out"))
+    long = lambda v: None if v is None else v.to_bytes(8, "big", signed=True)
+    big = 2**63 - 1
+
+    def arrive(*rows):  # made-up records: topic, key, offset (their order in time), value
+        new = [(k, long(v), t, 0, o, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=o), 0) for t, k, o, v in rows]
+        spark.createDataFrame(new, LONG_TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        _run(start_table_join(spark, src, ck, out, files_per_batch=1))
+        return sorted(tuple(r) for r in current_join(spark, out).collect())
+
+    assert arrive(("longs", b"a", 1, big - 1), ("long-limits", b"a", 2, big), ("longs", b"b", 3, -5)) == [("a", big - 1, big, 1)]
+    assert arrive(("long-limits", b"b", 4, big), ("long-limits", b"a", 6, None)) == [("b", -5, big, None)]
+    # A late older limit cannot bring the deleted key back.
+    assert arrive(("long-limits", b"a", 5, 7), ("longs", b"b", 7, 1)) == [("b", 1, big, big - 1)]
+
+
 def test_married_counts_stream_withdraws_old_groups(spark, small_dir, tmp_dir):
     from keystream.streaming.stateful import current_counts, start_married_counts
     src, ck, out = (os.path.join(tmp_dir, n) for n in ("src", "ck", "out"))
@@ -273,13 +293,41 @@ def test_export_files_are_joined_by_separator(spark, small_dir, tmp_dir):
         assert all(len(p.split("\n") if fmt == "json" else p.split("),(")) <= 30 for p in texts)
 
 
-def test_limit_lookup_stream_equals_batch(spark, small_dir, tmp_dir):
-    from keystream.streaming.joins import start_limit_lookup
+def test_limit_changes_may_arrive_after_their_readings(spark, small_dir, tmp_dir):
+    import datetime as dt
+    from keystream.streaming.joins import looked_up, start_limit_lookup
+    records = spark.read.parquet(os.path.join(small_dir, "long_records.parquet"))
     src, ck, out = (os.path.join(tmp_dir, n) for n in ("src", "ck", "out"))
-    _split(spark, small_dir, "long_records", src, 3)
-    _run(start_limit_lookup(spark, src, src, ck, out, files_per_batch=1))
-    got = read_sink(spark, out).drop("batch_id")
-    _same(got, longs.reading_limit_lookup(spark, small_dir))
+    follow = lambda: _run(start_limit_lookup(spark, src, ck, out, lateness=dt.timedelta(days=400), files_per_batch=1))
+    records.where("topic = 'longs'").coalesce(1).write.mode("append").parquet(src)
+    follow()
+    assert looked_up(spark, out).where("limit is not null").count() == 0
+    records.where("topic <> 'longs'").unionByName(records.limit(50)).coalesce(1).write.mode("append").parquet(src)
+    follow()
+    _same(looked_up(spark, out), longs.reading_limit_lookup(spark, small_dir))
+
+
+def test_readings_settle_once_and_late_records_are_kept(spark, tmp_dir):
+    import datetime as dt
+    from keystream.sources.topics import LONG_TOPIC_SCHEMA
+    from keystream.streaming.joins import looked_up, start_limit_lookup
+    src, ck, out = (os.path.join(tmp_dir, n) for n in ("src", "ck", "out"))
+    start, held = dt.datetime(2024, 1, 1), []
+
+    def arrive(*rows):  # made-up records: topic, seconds after the start, value
+        new = [(b"k", v.to_bytes(8, "big"), t, 0, len(held) + i, start + dt.timedelta(seconds=s), 0) for i, (t, s, v) in enumerate(rows)]
+        held.extend(new)
+        spark.createDataFrame(new, LONG_TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        _run(start_limit_lookup(spark, src, ck, out, lateness=dt.timedelta(seconds=60), files_per_batch=1))
+        return {r.reading: r.limit for r in looked_up(spark, out).collect()}
+
+    assert arrive(("longs", 10, 1), ("longs", 50, 2)) == {1: None, 2: None}
+    assert arrive(("long-limits", 5, 100), ("longs", 100, 3)) == {1: 100, 2: 100, 3: 100}
+    # The first reading is settled now; a change before the bound of 40 seconds comes too late, one after it does not.
+    assert arrive(("long-limits", 8, 200), ("long-limits", 45, 300), ("longs", 12, 4)) == {1: 100, 2: 300, 3: 300}
+    assert arrive(("longs", 1000, 5)) == {1: 100, 2: 300, 3: 300, 5: 300}
+    assert read_sink(spark, os.path.join(out, "late")).count() == 2
+    assert sorted(r.reading for r in read_sink(spark, os.path.join(out, "found")).collect()) == [1, 2, 3]
 
 
 def test_interval_join_stream_outer_after_watermark(spark, small_dir, tmp_dir):
