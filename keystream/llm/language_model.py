@@ -39,13 +39,13 @@ def symbol_of(word: str) -> int:
 
 
 def forward(symbols: np.ndarray, lengths: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray):
-    """Scaled forward recursion over sequences in falling order of length, side by side.
+    """Scaled forward recursion over sequences in falling order of length, side by side. ``start`` may have a row for each.
 
     Returns the state probabilities and scales at each place; the log likelihood of a sequence is the sum of
     the logs of its scales.
     """
     begins = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype("i8")
-    alpha, scale = np.empty((len(symbols), len(start)), "f4"), np.empty(len(symbols))
+    alpha, scale = np.empty((len(symbols), len(move)), "f4"), np.empty(len(symbols))
     before = None
     for t in range(int(lengths[0]) if len(lengths) else 0):
         n = int(np.searchsorted(-lengths, -t, "left"))
@@ -56,12 +56,16 @@ def forward(symbols: np.ndarray, lengths: np.ndarray, start: np.ndarray, move: n
     return begins, alpha, scale
 
 
-def expected_counts(symbols, lengths, start, move, emit):
-    """Expected starts, moves and emissions of each state over the sequences (forward-backward)."""
-    begins, alpha, scale = forward(symbols, lengths, start, move, emit)
+def expected_counts(symbols, lengths, whole, start, move, emit):
+    """Expected starts, moves and emissions of each state over the sequences (forward-backward).
+
+    Those not marked in ``whole`` go on from within a document: they begin in the long-run mix of states and count no start.
+    """
+    within = start @ np.linalg.matrix_power(move, STRETCH)
+    begins, alpha, scale = forward(symbols, lengths, np.where(whole[:, None], start, within), move, emit)
     starts, moves, emitted = np.zeros_like(start), np.zeros_like(move), np.zeros_like(emit)
     gamma = np.empty_like(alpha)
-    beta = np.ones((len(lengths), len(start)))
+    beta = np.ones((len(lengths), len(move)))
     for t in range(int(lengths[0]) - 1, -1, -1):
         n = int(np.searchsorted(-lengths, -t, "left"))
         at = begins[:n] + t
@@ -70,17 +74,18 @@ def expected_counts(symbols, lengths, start, move, emit):
             ahead = emit[symbols[at]] * beta[:n] / scale[at][:, None]
             moves += move * (alpha[at - 1].T @ ahead)
             beta[:n] = ahead @ move.T
-    starts += gamma[begins].sum(0)
+    starts += gamma[begins[whole]].sum(0)
     for k in range(len(start)):
         emitted[:, k] = np.bincount(symbols, gamma[:, k], len(emit))
     return starts, moves, emitted
 
 
-def _sequences(rows: pd.Series, stretch: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    parts = [(i, s[k:k + (stretch or len(s))]) for i, s in enumerate(np.frombuffer(r, "<u2") for r in rows)
+def _sequences(rows: pd.Series, stretch: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols, lengths, rows and whether it begins a document, for each stretch of the documents, longest first."""
+    parts = [(i, s[k:k + (stretch or len(s))], k == 0) for i, s in enumerate(np.frombuffer(r, "<u2") for r in rows)
              for k in range(0, len(s), stretch or len(s))]
     parts.sort(key=lambda p: -len(p[1]))
-    return np.concatenate([p[1] for p in parts]), np.array([len(p[1]) for p in parts]), np.array([p[0] for p in parts])
+    return np.concatenate([p[1] for p in parts]), np.array([len(p[1]) for p in parts]), np.array([p[0] for p in parts]), np.array([p[2] for p in parts])
 
 
 def train(coded: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,8 +103,8 @@ def train(coded: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             total = np.zeros(cuts[-1])
             for batch in sliced(batches):
                 if len(batch):
-                    symbols, lengths, _ = _sequences(batch["symbols"], STRETCH)
-                    total += np.concatenate([x.ravel() for x in expected_counts(symbols, lengths, *current.value)])
+                    symbols, lengths, _, whole = _sequences(batch["symbols"], STRETCH)
+                    total += np.concatenate([x.ravel() for x in expected_counts(symbols, lengths, whole, *current.value)])
             used = np.flatnonzero(total)
             yield pd.DataFrame({"i": used, "n": total[used]})
 
@@ -115,9 +120,9 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     Tokens are words with A to Z lowered, then one end. ``score`` is the hidden Markov model's and
     ``base_score`` that of token counts with half a token added to each and one kind for unknown words.
-    A null text is empty: only its end is scored. Rows of one doc_id are scored as one document's sum.
+    A null text is empty: only its end is scored. Rows that share a doc_id are scored one by one. An empty table gives no rows.
     """
-    docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.monotonically_increasing_id().alias("row"))
     spelt = docs.where(~F.col("held_out")).select(F.explode(words(ascii_lower(F.col("text")))).alias("word"))
     counts = materialize(spelt.groupBy("word").agg(F.count("*").alias("c")))
     ends = docs.where(~F.col("held_out")).count()
@@ -151,26 +156,26 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 rows.append((symbols.tobytes(), len(symbols), len(logs), logs.sum(), logs[mine].sum() - shares[symbols].sum(),
                              [w for w, h in zip(found, hits) if h is None]))
             yield pd.DataFrame(rows, columns=["symbols", "n_tokens", "n_common", "logs", "inner", "rare"]).assign(
-                doc_id=batch["doc_id"].to_numpy(), held_out=batch["held_out"].to_numpy())
+                row=batch["row"].to_numpy(), doc_id=batch["doc_id"].to_numpy(), held_out=batch["held_out"].to_numpy())
 
-    coded = materialize(docs.mapInPandas(encode, "doc_id long, held_out boolean, symbols binary, n_tokens long, n_common long, "
+    coded = materialize(docs.mapInPandas(encode, "row long, doc_id long, held_out boolean, symbols binary, n_tokens long, n_common long, "
                                                  "logs double, inner double, rare array<string>"))
-    rare = (coded.select("doc_id", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("doc_id")
+    rare = (coded.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row")
             .agg(F.count("c").alias("n_rare"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("rare_logs")))
     model = spark.sparkContext.broadcast(train(coded.where(~F.col("held_out"))))
 
     def likelihood(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in sliced(batches):
-            symbols, lengths, which = _sequences(batch["symbols"], None)
+            symbols, lengths, which, _ = _sequences(batch["symbols"], None)
             begins, _, scale = forward(symbols, lengths, *model.value)
             batch.loc[batch.index[which], "hidden"] = np.add.reduceat(np.log10(scale), begins)
             yield batch.drop(columns="symbols")
 
-    fields = "doc_id long, held_out boolean, n_tokens long, n_common long, logs double, inner double"
+    fields = "row long, doc_id long, held_out boolean, n_tokens long, n_common long, logs double, inner double"
     scored = coded.drop("rare").mapInPandas(likelihood, f"{fields}, hidden double")
     extra = F.coalesce("rare_logs", F.lit(0.0))
     end_log = math.log10(ends + 0.5)
-    return scored.join(rare.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),

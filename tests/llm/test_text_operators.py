@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import os
 import re
 
@@ -82,6 +83,52 @@ def test_licenses_are_found_across_breaks_and_edits(spark):
     assert licenses.find_licenses(empty(docs), notices).count() == 0
 
 
+def test_versions_of_a_license_are_told_apart(spark):
+    gpl = next(text for name, text in licenses.NOTICES if name == "GPL-3.0" and len(text) > 200)
+    named = [(name, text) for name, text in licenses.NOTICES if "GPL" in name]
+    texts = [*named, (None, gpl.replace("version 3", "version 1")), (None, "the GNU General Public License, version 2"),
+             ("GPL-2.0", "words " * 9000 + "Licensed under the GNU General Public License, version 2 This work is licensed under the GNU General Public License, version 2")]
+    docs = spark.createDataFrame([(i, text, "clash") for i, (_, text) in enumerate(texts)] * 2, "doc_id long, text string, license string")
+    notices = spark.createDataFrame(licenses.NOTICES, "license string, text string")
+    got = {(r.doc_id, r.license) for r in licenses.find_licenses(docs, notices).collect()}
+    assert got == {(i, name) for i, (name, _) in enumerate(texts) if name}
+
+
+def test_likelihoods_of_odd_and_repeated_rows(spark, odd):
+    rows = odd.select("doc_id", "text").collect() + [(4, "one three")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("clash"))
+    tokens = lambda text: [*WORD.findall((text or "").lower()), "<end>"]
+    counts = collections.Counter(t for i, text in rows if i != 8 for t in tokens(text))
+    n, v = sum(counts.values()), len(counts)
+    want = sorted((i or 0, len(tokens(t)), sum(counts[w] > 0 for w in tokens(t)), n,
+                   round(sum(np.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in tokens(t)), 3)) for i, t in rows)
+    got = language_model.score_documents(docs, F.col("doc_id") == 8).collect()
+    assert sorted((int(r.doc_id or 0), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 3)) for r in got) == want
+    assert all(np.isfinite(r.score) and r.score < 0 for r in got)
+    assert language_model.score_documents(empty(docs), F.lit(False)).count() == 0
+
+
+def test_expected_counts_match_all_paths():
+    rng = np.random.default_rng(3)
+    start, move, emit = (x / x.sum(-1, keepdims=True) for x in (rng.random(2), rng.random((2, 2)), rng.random((3, 2))))
+    parts, whole = [[0, 2, 1, 1], [1, 0]], np.array([True, False])
+    starts, moves, emitted = np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2))
+    for part, first in zip(parts, whole):
+        begin = start if first else start @ np.linalg.matrix_power(move, language_model.STRETCH)
+        paths = {p: begin[p[0]] * np.prod([move[a, b] for a, b in zip(p, p[1:])]) * np.prod([emit[s, k] for s, k in zip(part, p)])
+                 for p in itertools.product(range(2), repeat=len(part))}
+        for path, weight in paths.items():
+            weight /= sum(paths.values())
+            starts[path[0]] += weight * first
+            for a, b in zip(path, path[1:]):
+                moves[a, b] += weight
+            for s, k in zip(part, path):
+                emitted[s, k] += weight
+    got = language_model.expected_counts(np.array(sum(parts, [])), np.array([4, 2]), whole, start, move, emit)
+    for mine, theirs in zip(got, (starts, moves, emitted)):
+        assert np.allclose(mine, theirs, atol=1e-5)
+
+
 def test_leaks_match_brute_force(spark):
     items = [(1, "A b c d e f g h i j k"), (2, "short item"), (3, None), (4, "..."), (5, "b c d e f g h i j k")]
     texts = ["x a B c, d e f g h i j k y", "a short. Item and short item", "b c d e f g h i j", None, "", "a b c d e f g h i j k " * 3]
