@@ -1,10 +1,11 @@
 """Reference SQL (DuckDB dialect, over views named after the tables) for the jobs whose result it
 can state. Each statement lives beside its job; this maps job names to them."""
 
-from keystream.plans import (counters, database, episodes, files, journal, longs, person_versions, persons, rejects,
+from keystream.plans import (counters, database, episodes, erasure, files, journal, longs, person_versions, persons, rejects,
                              requests, topics)
 
 ORACLE_SQL: dict[str, str] = {
+    "deleted_person_erasure": erasure.PERSON_ERASURE_SQL,
     "limit_breach_episodes": episodes.BREACH_EPISODES_SQL,
     "person_history_table": person_versions.HISTORY_TABLE_SQL,
     "adult_person_changelog": person_versions.ADULT_CHANGELOG_SQL,

@@ -3,12 +3,12 @@
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
-from keystream.plans import (counters, database, episodes, files, journal, longs, person_versions, persons, rejects,
+from keystream.plans import (counters, database, episodes, erasure, files, journal, longs, person_versions, persons, rejects,
                              requests, topics)
 from keystream.plans.oracles import ORACLE_SQL
 
 JOBS = {}
-for mod in (longs, counters, requests, persons, journal, files, database, topics, episodes, person_versions, rejects):
+for mod in (longs, counters, requests, persons, journal, files, database, topics, episodes, person_versions, rejects, erasure):
     for name in ORACLE_SQL:
         if hasattr(mod, name):
             JOBS[name] = getattr(mod, name)

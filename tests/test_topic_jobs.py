@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keystream.functions.jsonfields import Field, with_checked_record
 from keystream.operators.runs import fold_key_stream, fold_keys
-from keystream.plans import episodes, files, journal, person_versions, persons, rejects, requests
+from keystream.plans import episodes, erasure, files, journal, person_versions, persons, rejects, requests
 from keystream.plans.longs import governed_readings
 from keystream.streaming import commands, jobs, numbers, person_chain
 from keystream.streaming.topics import RECORD, follow_topic, read_topic, start_topic_writer
@@ -184,3 +184,19 @@ def test_an_empty_last_line_is_a_line(spark, tmp_dir):
     want = ["a", "", "b", "", ""]
     assert [r.value for r in spark.read.parquet(os.path.join(tmp_dir, "out")).orderBy("line_no").collect()] == want
     assert [r.line for r in files.read_line_files(spark, folder).orderBy("line_no").collect()] == want
+
+
+def test_nothing_of_a_deleted_person_is_left(spark, tmp_dir):
+    import datetime as dt
+
+    person = lambda i: f'{{"id":"{i}","name":"N","age":30}}'
+    # Made-up records: a is deleted for good, b is created again, c was never deleted.
+    held = [("a", person("a")), ("a", "not json"), ("c", person("a")), (None, person("a")), (None, '{"id":"a","age":"?"}'), ("a", None),
+            ("b", person("b")), ("b", None), ("b", person("b")), ("c", person("c")), (None, "unreadable"), (None, None), ("A", person("a "))]
+    rows = [("person-created-json", 0, i, k, v, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=i), None) for i, (k, v) in enumerate(held)]
+    messages = spark.createDataFrame(rows + rows[:8], "topic string, partition int, offset long, key string, value string, timestamp timestamp, schema_id int")
+    erasure.write_erased(messages, os.path.join(tmp_dir, "erased"))
+    offsets = lambda name: sorted(r.offset for r in spark.read.parquet(os.path.join(tmp_dir, "erased", name)).collect())
+    assert offsets("topics") == [5, 6, 7, 8, 9, 10, 11, 12]
+    assert offsets("review") == [10]
+    assert erasure.erase_deleted(messages.where("false")).count() == 0
