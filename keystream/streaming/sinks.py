@@ -39,9 +39,12 @@ def folder_sink(root: str, transform: Callable[[DataFrame], DataFrame] | None =
 
 
 def one_attempt(df: DataFrame, by: str) -> DataFrame:
-    """Keeps the rows of the first attempt of every ``by`` value (attempts repeat the same rows)."""
+    """Keeps the rows of the first attempt of every ``by`` value (attempts repeat the same rows).
+
+    The attempts to keep, a row per batch, go to the rows: dealt by batch, all rows of a large batch would meet in one task.
+    """
     first = df.groupBy(by).agg(F.min("attempt").alias("attempt"))
-    return df.join(first, [by, "attempt"], "left_semi").drop("attempt")
+    return df.join(F.broadcast(first), [by, "attempt"], "left_semi").drop("attempt")
 
 
 def read_sink(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:

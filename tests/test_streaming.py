@@ -172,6 +172,17 @@ def test_married_counts_stream_withdraws_old_groups(spark, small_dir, tmp_dir):
     _same(current_counts(spark, out), persons.person_count_by_married(spark, small_dir))
 
 
+def test_rows_of_a_large_batch_are_read_by_many_tasks(spark, tmp_dir):
+    from keystream.streaming.sinks import write_batch
+    write_batch(spark.range(4000).repartition(4), tmp_dir, 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the sink were too large to send
+    try:
+        assert read_sink(spark, tmp_dir).select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_request_publish_rerun_publishes_nothing_twice(spark, small_dir, tmp_dir):
     from keystream.plans import requests as rq
     from keystream.streaming.publish import publish_number_batch, publish_person_batch
