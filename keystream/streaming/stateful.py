@@ -23,6 +23,7 @@ from keystream.functions.jsonfields import NUMBER_FIELDS, with_checked_record
 from keystream.session import scratch_path
 from keystream.sources.topics import LONG_TOPIC_SCHEMA, TEXT_TOPIC_SCHEMA, readings, stream_path
 from keystream.streaming.jobs import start_query, topic_stream
+from keystream.streaming.sinks import read_attempts, read_sink, write_batch
 
 RUNNING_SUM_OUT = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
@@ -108,68 +109,59 @@ def keys_in_one_partition(df: DataFrame, key: str = "key") -> DataFrame:
 
 # --- regrouping a table with withdrawals ---------------------------------------------------------------
 
-REGROUP_DELTA_OUT = T.StructType([T.StructField("married", T.BooleanType()), T.StructField("delta", T.LongType())])
-REGROUP_STATE = T.StructType([T.StructField("order", T.StringType()), T.StructField("present", T.BooleanType()),
-                              T.StructField("married", T.BooleanType())])
-
-
-def _married_deltas_fn():
-    """The per-key fold turning applied changes into signed group deltas (a closure, see above)."""
-    import pandas as pd
-
-    def fn(key, pdfs, state):
-        order, present, married = state.get if state.exists else ("", False, None)
-        old_present, old_married = present, married
-        for chunk in pdfs:  # only the newest record counts, so a chunk at a time is enough
-            row = chunk.sort_values(["ts", "topic", "partition", "offset"]).iloc[-1]
-            o = f"{pd.Timestamp(row.ts).value:020d}|{row.topic}|{int(row.partition):010d}|{int(row.offset):020d}"
-            if o <= order:
-                continue  # an older record or a copy changes nothing
-            order = o
-            present = not bool(row.deleted)
-            married = None if (not present or pd.isna(row.married)) else bool(row.married)
-        state.update((order, present, married))
-        rows = []
-        if old_present and (not present or old_married != married):
-            rows.append((old_married, -1))
-        if present and (not old_present or old_married != married):
-            rows.append((married, 1))
-        yield pd.DataFrame(rows, columns=["married", "delta"]).astype({"married": "object", "delta": "int64"})
-    return fn
-
-
 def start_married_counts(spark: SparkSession, source: str, checkpoint: str, output: str,
-                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Current persons counted by married status on a stream. Per key state turns each applied
-    change into signed deltas (-1 for the old group, +1 for the new one); a summing aggregate
-    keeps the counts, so an update withdraws the key from its old group and a delete removes it."""
+                         files_per_batch: int | None = None, available_now: bool = True,
+                         processing_time: str | None = None) -> StreamingQuery:
+    """Current persons counted by married status on a stream.
+
+    A batch is first reduced to the newest record of each key, which is compared with the newest one that earlier batches saw.
+    If it is newer, the key leaves its old group and enters its new one; a delete only leaves. ``output/persons`` holds
+    the keys that each batch changed, ``output/counts`` the new counts of the groups that it changed.
+    """
     from keystream.plans.persons import checked_persons
     from keystream.sources.topics import PERSON_TOPIC_SCHEMA
+    order = ["timestamp", "topic", "partition", "offset"]
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.groupBy("key").agg(F.max(F.struct(*order, "present", "married")).alias("now"))
+        if batch_id:
+            earlier = read_sink(batch.sparkSession, f"{output}/persons").where(F.col("batch_id") < batch_id)
+            before = earlier.join(newest.select("key"), "key", "left_semi").groupBy("key").agg(F.max("now").alias("before"))
+            changed = newest.join(before, "key", "left").where(F.col("before").isNull() | (F.col("now") > F.col("before")))
+        else:
+            changed = newest.withColumn("before", F.lit(None).cast(newest.schema["now"].dataType))
+        write_batch(changed, f"{output}/persons", batch_id)
+        moves = read_attempts(batch.sparkSession, f"{output}/persons/batch_id={batch_id}").select(F.explode(F.array(
+            F.struct("now.present", "now.married", F.lit(1).alias("n")),
+            F.struct("before.present", "before.married", F.lit(-1).alias("n")))).alias("move")).select("move.*").where("present").drop("present")
+        if batch_id:
+            moves = moves.unionByName(newest_counts(batch.sparkSession, output, batch_id))
+        write_batch(moves.groupBy("married").agg(F.sum("n").alias("n")), f"{output}/counts", batch_id)
+
     s = topic_stream(spark, source, PERSON_TOPIC_SCHEMA, files_per_batch).where(F.col("key").isNotNull())
-    s = checked_persons(s).withColumn("deleted", F.col("value").isNull())
-    s = s.select("key", "topic", "partition", "offset", F.col("timestamp").alias("ts"), "married", "deleted", "error")
-    s = s.where(F.col("deleted") | F.col("error").isNull())
-    deltas = s.drop("error").groupBy("key").applyInPandasWithState(
-        _married_deltas_fn(), REGROUP_DELTA_OUT, REGROUP_STATE, "append", GroupStateTimeout.NoTimeout)
-    counts = deltas.groupBy("married").agg(F.sum("delta").alias("n"))
-    from keystream.streaming.sinks import folder_sink
-    return start_query(counts.writeStream.outputMode("update").foreachBatch(folder_sink(output)), checkpoint,
-                  available_now, None)
+    s = checked_persons(s).where(F.col("value").isNull() | F.col("error").isNull())
+    s = s.select("key", *order, F.col("value").isNotNull().alias("present"), "married")
+    return start_query(s.writeStream.foreachBatch(keep), checkpoint, available_now, processing_time)
+
+
+def newest_counts(spark: SparkSession, output: str, before_batch: int | None = None) -> DataFrame:
+    """The newest count of each group, or the newest one that batches before the given one left."""
+    counts = read_sink(spark, f"{output}/counts")
+    if before_batch is not None:
+        counts = counts.where(F.col("batch_id") < before_batch)
+    return counts.groupBy("married").agg(F.max_by("n", "batch_id").alias("n"))
 
 
 def current_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Newest count per group from the sink; groups that reached zero are gone."""
-    from keystream.streaming.sinks import read_sink
-    ch = read_sink(spark, output)
-    t = ch.groupBy("married").agg(F.max_by("n", "batch_id").alias("n"))
-    return t.where(F.col("n") > 0).select("married", F.col("n").cast("long").alias("n"))
+    """Newest count per group; groups that reached zero are gone."""
+    return newest_counts(spark, output).where(F.col("n") > 0)
 
 
 def person_count_by_married_stream(spark: SparkSession, base: str) -> DataFrame:
     """Current persons by married status, after a stream kept the counts."""
     folder = scratch_path(spark, "married-counts")
-    start_married_counts(spark, stream_path(base, "person_messages"), f"{folder}/checkpoint", f"{folder}/counts").awaitTermination()
-    return current_counts(spark, f"{folder}/counts")
+    start_married_counts(spark, stream_path(base, "person_messages"), f"{folder}/checkpoint", folder).awaitTermination()
+    return current_counts(spark, folder)
 
 
 # --- mirroring with dense target offsets -----------------------------------------------------------------

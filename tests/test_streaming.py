@@ -172,6 +172,27 @@ def test_married_counts_stream_withdraws_old_groups(spark, small_dir, tmp_dir):
     _same(current_counts(spark, out), persons.person_count_by_married(spark, small_dir))
 
 
+def test_married_counts_follow_every_batch(spark, tmp_dir):
+    import datetime as dt
+    from keystream.sources.topics import PERSON_TOPIC_SCHEMA
+    from keystream.streaming.stateful import current_counts, start_married_counts
+    src, ck, out = (os.path.join(tmp_dir, n) for n in ("src", "ck", "out"))
+    person = lambda married: f'{{"id": "i", "name": "n", "age": 3, "married": {married}}}'
+
+    def arrive(*rows):  # made-up records: key, offset (their order in time), value
+        new = [(k, v, "person-created-json", 0, o, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=o), 1) for k, o, v in rows]
+        spark.createDataFrame(new, PERSON_TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        _run(start_married_counts(spark, src, ck, out, files_per_batch=1))
+        return {r.married: r.n for r in current_counts(spark, out).collect()}
+
+    assert arrive(("a", 1, person("true")), ("b", 2, person("true")), ("c", 3, person("null"))) == {True: 2, None: 1}
+    assert arrive(("a", 5, person("false")), ("b", 6, None), ("d", 7, "no person")) == {False: 1, None: 1}
+    # A copy and a late older record change nothing, and only keys that changed are kept again.
+    assert arrive(("a", 5, person("false")), ("b", 4, person("true")), ("c", 8, person("true"))) == {False: 1, True: 1}
+    kept = read_sink(spark, os.path.join(out, "persons")).collect()
+    assert sorted((r.batch_id, r.key) for r in kept) == [(0, "a"), (0, "b"), (0, "c"), (1, "a"), (1, "b"), (2, "c")]
+
+
 def test_rows_of_a_large_batch_are_read_by_many_tasks(spark, tmp_dir):
     from keystream.streaming.sinks import write_batch
     write_batch(spark.range(4000).repartition(4), tmp_dir, 0)
