@@ -1,7 +1,7 @@
 """Create-person commands handled as a stream, by the state of their entity.
 
-The state of each entity starts from the event journal and lives in the query's checkpoint. Decisions go through
-Spark's file sink, which commits them together with the state, so a restart decides no command twice and skips none.
+Whether an entity exists follows from the event journal and the decisions of earlier batches. Each batch writes its decisions
+under its batch id, so a batch that runs again after a stop decides no command twice and skips none.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keystream.plans.journal import ENTITY_PREFIX, EVENT, TAG, created_feed, rebuild_state
+from keystream.plans.journal import ENTITY_PREFIX, EVENT, TAG, created_feed, decide_commands, rebuild_state
 from keystream.session import scratch_path
 from keystream.sources.topics import read_table, stream_path
-from keystream.streaming.jobs import start_query
+from keystream.streaming.jobs import start_query, topic_stream
+from keystream.streaming.sinks import read_sink, write_batch
 from keystream.streaming.topics import start_topic_writer
 
 COMMANDS = "seq_nr long, entity_id string, name string, age int, cmd_time long"
@@ -21,53 +22,26 @@ DECISIONS = "seq_nr long, entity_id string, name string, age int, accepted boole
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _decider():
-    """The processor that keeps for each entity whether it exists (built here, so that Spark ships it by value)."""
-    import time
-
-    import pandas as pd
-    from pyspark.sql.streaming import StatefulProcessor
-
-    class Decider(StatefulProcessor):
-        def init(self, handle) -> None:
-            self.exists = handle.getValueState("exists", "exists boolean")
-
-        def handleInitialState(self, key, journal, timers) -> None:
-            self.exists.update((True,))
-
-        def handleInputRows(self, key, rows, timers):
-            # Retries of one entity are few; all of a batch are needed to find the first in order.
-            batch = pd.concat(list(rows), ignore_index=True).sort_values("seq_nr")
-            known = self.exists.exists()
-            accepted = pd.Series(False, index=batch.index)
-            if not known:
-                accepted.iloc[0] = True
-                self.exists.update((True,))
-            yield batch[["seq_nr", "entity_id", "name", "age"]].assign(
-                accepted=accepted, reason=[None if a else "exists" for a in accepted],
-                time=pd.Series([int(time.time() * 1000) if a else None for a in accepted], index=batch.index, dtype="Int64"))
-
-        def close(self) -> None:
-            pass
-
-    return Decider()
-
-
 def start_command_handling(spark: SparkSession, source: str, journal: DataFrame, decisions: str, checkpoint: str,
                            files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Decides the commands that arrive under ``source``: the first command of an entity that has no event yet is accepted.
 
-    ``journal`` is read when the checkpoint is new; later runs know its entities from their state. Within a batch the
+    An entity has an event if ``journal`` holds one or an earlier batch accepted a command for it. Within a batch the
     commands of an entity are handled by seq_nr. Every command gives a row in ``decisions``, rejected ones with a reason.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        known = journal.select("persistence_id")
+        if batch_id:
+            earlier = read_sink(batch.sparkSession, decisions).where((F.col("batch_id") < batch_id) & F.col("accepted"))
+            known = known.union(earlier.select(F.concat(F.lit(ENTITY_PREFIX), "entity_id")))
+        began = batch.select("began").first()
+        write_batch(decide_commands(batch, known, began[0] if began else 0), decisions, batch_id)
+
     reader = spark.readStream.schema(COMMANDS)
     commands = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
-    known = journal.where(F.col("persistence_id").startswith(ENTITY_PREFIX)).select(
-        F.expr(f"substring(persistence_id, {len(ENTITY_PREFIX) + 1})").alias("entity_id")).distinct()
-    decided = commands.groupBy("entity_id").transformWithStateInPandas(
-        _decider(), DECISIONS, "append", "none", initialState=known.groupBy("entity_id"))
-    return start_query(decided.writeStream.format("parquet").option("path", decisions), checkpoint, available_now, None)
+    # The time of the batch, which stays the same when the batch runs again.
+    timed = commands.withColumn("began", F.unix_millis(F.current_timestamp()))
+    return start_query(timed.writeStream.foreachBatch(decide), checkpoint, available_now, None)
 
 
 def decided_events(decisions: DataFrame, last_ordering: int) -> DataFrame:
@@ -80,13 +54,18 @@ def decided_events(decisions: DataFrame, last_ordering: int) -> DataFrame:
 
 
 def read_decisions(spark: SparkSession, decisions: str) -> DataFrame:
-    return spark.read.schema(DECISIONS).parquet(decisions)
+    return read_sink(spark, decisions).drop("batch_id")
 
 
 def start_event_feed(spark: SparkSession, decisions: str, last_ordering: int, topic: str, folder: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Publishes the events of new decisions to a topic, in order of their orderings within each partition and batch."""
-    events = decided_events(spark.readStream.schema(DECISIONS).parquet(decisions), last_ordering)
+    """Publishes the events of new decisions to a topic, in order of their orderings within each partition and batch.
+
+    Decisions of a batch that ran twice are published once.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    accepted = topic_stream(spark, decisions, DECISIONS).where("accepted").dropDuplicates(["seq_nr"])
+    events = decided_events(accepted, last_ordering)
     feed = created_feed(events).select("key", F.col("message").alias("value"), F.timestamp_millis("time").alias("timestamp"),
                                        F.col("ordering").alias("source_id"))
     return start_topic_writer(feed, topic, folder, checkpoint, in_order=True, available_now=available_now)

@@ -12,6 +12,7 @@ from keystream.operators.runs import fold_key_stream, fold_keys
 from keystream.plans import episodes, erasure, files, journal, person_versions, persons, rejects, requests
 from keystream.plans.longs import governed_readings
 from keystream.streaming import commands, jobs, numbers, person_chain
+from keystream.streaming.sinks import write_batch
 from keystream.streaming.topics import RECORD, follow_topic, read_topic, start_topic_writer
 
 
@@ -113,6 +114,17 @@ def test_command_service_goes_on_after_a_stop(spark, small_dir, tmp_dir):
     assert all(r.rejected == refused[k] for k, r in got.items())
 
 
+def test_commands_of_a_repeated_batch_count_once(spark, small_dir, tmp_dir):
+    known, source = read(spark, small_dir, "person_journal"), os.path.join(small_dir, "person_commands.parque[t]")
+    decisions, topic = os.path.join(tmp_dir, "decisions"), os.path.join(tmp_dir, "person-created")
+    states = rows_of(commands.run_service(spark, source, known, tmp_dir))
+    published = read_topic(spark, topic).count()
+    # What a batch leaves that wrote its decisions, stopped and ran again.
+    write_batch(commands.read_decisions(spark, decisions), decisions, 0)
+    assert rows_of(commands.run_service(spark, source, known, tmp_dir)) == states
+    assert read_topic(spark, topic).count() == published > 0
+
+
 def test_users_own_logic_gives_the_same_episodes_in_batch_and_stream(spark, small_dir, tmp_dir):
     columns = ["key_bytes", "key", "partition", "offset", "ts", "value", "limit"]
     # A key at its limit, one without limit, and one whose single episode crosses many time slices.
