@@ -41,6 +41,12 @@ def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
     return sets
 
 
+def sets_by_slice(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
+    """The set of each text, with the words of a slice in memory at once."""
+    for at in range(0, len(texts), SLICE):
+        yield from shingle_sets(texts[at:at + SLICE], width)
+
+
 def set_name(s: np.ndarray) -> int:
     """A number that equal sets share."""
     return int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True)
@@ -51,7 +57,8 @@ def part_keys(s: np.ndarray, percent: int) -> np.ndarray:
 
     The shingles are dealt to more parts by their hash than two such sets can have differences, so one part is equal in
     both. Its key is the sum of the part's mixed hashes. How many parts depends on the size, which differs a little, so a set has
-    keys for its own class of sizes and for the next one.
+    keys for its own class of sizes and for the next one. They have 48 bits: most of what a shuffle writes is keys, and
+    two that are equal by chance only cost a comparison.
 
     Empty parts are equal in sets that have nothing in common. Two sets at the similarity have ``sure`` equal parts, so a
     set with fewer empty ones leaves those out and still meets the other.
@@ -74,20 +81,32 @@ def part_keys(s: np.ndarray, percent: int) -> np.ndarray:
         keys = (sums + np.arange(1, parts + 1, dtype="u8") * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(size_class)) * np.uint64(0x9FB21C651E98DF25)
         keys ^= keys >> np.uint64(32)
         found.append(keys[~empty] if empty.sum() < sure else keys)
-    return np.concatenate(found).astype("i8")
+    return (np.concatenate(found) >> np.uint64(16)).astype("i8")
 
 
-def set_records(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n (size of its set), node (the set's name) and the set's keys."""
+def set_records(docs: DataFrame, width: int) -> DataFrame:
+    """Per document: doc_id, n (size of its set) and node (the set's name)."""
     def record(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(len(s), set_name(s)) for s in sets_by_slice(batch["text"].tolist(), width)]
+            yield pd.DataFrame(found, columns=["n", "node"], dtype="int64").assign(doc_id=batch["doc_id"].to_numpy())
+
+    return docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()).mapInPandas(record, "doc_id long, n long, node long")
+
+
+def set_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The keys of each document's set, a row each: node, key.
+
+    They take about as much room as the texts, so they go straight to the tasks that group them and are never stored.
+    """
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), SLICE):
-                part = batch.iloc[at:at + SLICE]
-                sets = shingle_sets(part["text"].tolist(), width)
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n": [len(s) for s in sets], "node": [set_name(s) for s in sets],
-                                    "keys": [part_keys(s, percent) for s in sets]})
+                sets = shingle_sets(batch["text"].iloc[at:at + SLICE].tolist(), width)
+                yield pd.DataFrame({"node": [set_name(s) for s in sets], "keys": [part_keys(s, percent) for s in sets]})
 
-    return docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()).mapInPandas(record, "doc_id long, n long, node long, keys array<long>")
+    return (docs.where(F.col("doc_id").isNotNull()).select("text").mapInPandas(keys, "node long, keys array<long>")
+            .select("node", F.explode("keys").alias("key")))
 
 
 def tree_order(sets: list[np.ndarray]) -> list[int]:
@@ -119,27 +138,28 @@ def tree_overlaps(probe: np.ndarray, sets: list[np.ndarray], percent: int) -> li
     return found
 
 
-def sets_of(nodes: DataFrame, records: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """The shingle sets (node, s) of the named nodes, read again from the documents that have them."""
+def texts_of(nodes: DataFrame, records: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """A text (node, text) for each of the named nodes, read again from the documents that have them.
+
+    Texts travel instead of their sets, which are larger and can't be compressed.
+    """
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS))
     slots = nodes.join(records.groupBy("node").agg(F.min("doc_id").alias("d")), "node").select(slot("d").alias("_slot")).distinct()
     again = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()).join(F.broadcast(slots), slot("doc_id") == F.col("_slot"), "left_semi")
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), SLICE):
-                found = shingle_sets(batch["text"].iloc[at:at + SLICE].tolist(), width)
-                yield pd.DataFrame({"node": [set_name(s) for s in found], "s": [s.tobytes() for s in found]})
+            yield pd.DataFrame({"node": [set_name(s) for s in sets_by_slice(batch["text"].tolist(), width)], "text": batch["text"].to_numpy()})
 
-    return materialize(again.select("text").mapInPandas(sets, "node long, s binary").join(nodes, "node").dropDuplicates(["node"]))
+    return materialize(again.select("text").mapInPandas(named, "node long, text string").join(nodes, "node").dropDuplicates(["node"]))
 
 
-def compared(pairs: DataFrame, held: DataFrame) -> DataFrame:
+def compared(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Pairs (a, b) of nodes with their numbers of shingles and of those in both: a, b, n_a, n_b, shared."""
     spread = pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(SPREAD)).alias("spread"))
     # The set that others are compared with comes first, as a pair with itself.
     firsts = spread.select("a", F.col("a").alias("b"), "spread").distinct()
-    rows = firsts.union(spread).join(held, F.col("b") == F.col("node")).select("a", "spread", "b", "s")
+    rows = firsts.union(spread).join(texts, F.col("b") == F.col("node")).select("a", "spread", "b", "text")
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         probe = np.empty(0, "u8")
@@ -152,13 +172,13 @@ def compared(pairs: DataFrame, held: DataFrame) -> DataFrame:
                 found.extend((a, b, len(probe), len(s), k) for (a, b, s), k in zip(ordered, shared))
                 members.clear()
 
-            for a, b, s in zip(batch["a"].tolist(), batch["b"].tolist(), batch["s"]):
+            for a, b, s in zip(batch["a"].tolist(), batch["b"].tolist(), sets_by_slice(batch["text"].tolist(), width)):
                 if a == b or len(members) >= TREE:
                     flush()
                 if a == b:
-                    probe = np.frombuffer(s, "u8")
+                    probe = s
                 else:
-                    members.append((a, b, np.frombuffer(s, "u8")))
+                    members.append((a, b, s))
             flush()
             yield pd.DataFrame(found, columns=["a", "b", "n_a", "n_b", "shared"])
 
@@ -166,8 +186,8 @@ def compared(pairs: DataFrame, held: DataFrame) -> DataFrame:
             .mapInPandas(walk, "a long, b long, n_a long, n_b long, shared long"))
 
 
-def open_links(rows: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between different components, from nodes (hub, node, component, far, s) compared under each hub.
+def open_links(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between different components, from nodes (hub, node, component, far) compared under each hub.
 
     ``far`` is a node's distance from the hub. Two sets are no closer to each other than their distances from the hub
     differ, which rules out most pairs; the rest are looked up in the tree of the hub's sets. The nodes of a hub with many are
@@ -175,13 +195,13 @@ def open_links(rows: DataFrame, percent: int) -> DataFrame:
     """
     blocks = F.ceil(F.col("members") / TREE).cast("int")
     sizes = rows.groupBy("hub").agg(F.count("*").alias("members"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-    dealt = (rows.join(sizes.where("lo < hi").select("hub", "members"), "hub").withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    dealt = (rows.join(sizes.where("lo < hi").select("hub", "members"), "hub").join(texts, "node").withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("hub", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "node", "component", "far", "s"))
+             .select("hub", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "node", "component", "far", "text"))
     place = ["hub", "first", "second"]
 
     def join(block: pd.DataFrame) -> list[tuple[int, int]]:
-        sets = [np.frombuffer(s, "u8") for s in block["s"]]
+        sets = list(sets_by_slice(block["text"].tolist(), width))
         order = np.array(tree_order(sets))
         sets, block, found = [sets[i] for i in order], block.iloc[order], []
         n, component, far = np.array([len(s) for s in sets]), block["component"].to_numpy(), block["far"].to_numpy()
@@ -222,20 +242,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     joins most copies with few comparisons. Then the nodes of one smallest node that are still in different components are
     joined with each other. Only links leave a task, never all pairs.
     """
-    records = materialize(set_records(docs, width, percent))
+    records = materialize(set_records(docs, width))
     # Dealt by key once, for both the grouping and the join.
-    keyed = records.where("n > 0").select("node", F.explode("keys").alias("key")).repartition("key")
+    keyed = set_keys(docs, width, percent).repartition("key")
     shared = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub < top").select("key", "hub")
     held = materialize(keyed.join(shared, "key").distinct())
     near = held.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    sets = sets_of(near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), records, docs, width)
-    measured = materialize(compared(near, sets))
+    texts = texts_of(near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), records, docs, width)
+    measured = materialize(compared(near, texts, width))
     links = measured.where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
     known = connected_components(links)
     away = measured.select(F.col("a").alias("hub"), F.col("b").alias("node"), (F.col("n_a") + F.col("n_b") - 2 * F.col("shared")).alias("far"))
-    placed = away.join(known, F.col("node") == F.col("id"), "left").join(sets, "node").select(
-        "hub", "node", F.coalesce("component", "node").alias("component"), "far", "s")
-    more = open_links(placed, percent)
+    placed = away.join(known, F.col("node") == F.col("id"), "left").select(
+        "hub", "node", F.coalesce("component", "node").alias("component"), "far")
+    more = open_links(placed, texts, width, percent)
     final = connected_components(links.union(more))
     grouped = materialize(records.select("doc_id", "n", "node").join(final, F.col("node") == F.col("id"), "left").select(
         "doc_id", "n", F.coalesce("component", "node").alias("component")))

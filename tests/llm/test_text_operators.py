@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from keystream import session
 from keystream.llm import chat, decontamination, language_model, licenses, near_duplicates, pieces, quality, token_counts, token_store, toxicity
 from keystream.llm.components import connected_components
 
@@ -224,6 +225,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == dict(enumerate(group))
 
 
+def test_near_duplicates_store_less_than_the_texts(spark, tmp_dir, monkeypatch):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{k}" for k in rng.integers(0, 10 ** 6, 2000)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    names = itertools.count()
+    monkeypatch.setattr(session, "scratch_path", lambda spark, name: f"{tmp_dir}/{name}-{next(names)}")
+    assert near_duplicates.near_duplicates(docs).where("doc_id = component_id").count() == 100
+    stored = sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(tmp_dir) for f in files)
+    assert 0 < stored < sum(map(len, texts)) / 4
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(31, 30)], "a long, b long")
     assert {r.id: r.component for r in connected_components(links).collect()} == {**{i: 0 for i in range(21)}, 30: 30, 31: 30}
