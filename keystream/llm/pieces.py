@@ -18,6 +18,8 @@ from keystream.llm.text import with_fields
 SPACE = "▁"
 #: Encodings of segments kept in a task, and the longest segment kept.
 MAX_CACHED, MAX_CACHED_CHARS = 1_000_000, 40
+#: Documents whose ids and texts are in memory at once in a task.
+SLICE = 500
 
 
 class PieceTable:
@@ -185,7 +187,7 @@ def with_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     @F.pandas_udf("piece_ids array<int>, piece_text string")
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder, decode = PieceEncoder(table()), piece_decoder(model.value)
-        for texts in batches:
+        for texts in (batch.iloc[at:at + SLICE] for batch in batches for at in range(0, len(batch), SLICE)):
             ids = [encoder.encode(t or "") for t in texts]
             yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "piece_text": pd.Series(map(decode, ids), dtype=object)})
 

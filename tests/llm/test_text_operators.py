@@ -236,6 +236,12 @@ def test_near_duplicates_store_less_than_the_texts(spark, tmp_dir, monkeypatch):
     assert 0 < stored < sum(map(len, texts)) / 4
 
 
+def test_pieces_of_many_documents_stay_in_order(spark):
+    docs = spark.range(0, 2 * pieces.SLICE + 7, 1, 1).selectExpr("id doc_id", "if(id % 5 = 0, null, concat('row ', id)) text")
+    rows = pieces.with_pieces(docs).collect()
+    assert len(rows) == 2 * pieces.SLICE + 7 and all(r.piece_text == (r.text or "") for r in rows)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(31, 30)], "a long, b long")
     assert {r.id: r.component for r in connected_components(links).collect()} == {**{i: 0 for i in range(21)}, 30: 30, 31: 30}
