@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,13 @@ from keystream.session import scratch_path
 END_ID = 1
 #: Tokens after which a block ends; a longer document has a block of its own.
 BLOCK_TOKENS = 1_000_000
-MAX_CACHED = 1_000_000
+MAX_CACHED = 600_000
 #: Documents whose new words are encoded together.
 SLICE = 500
+#: Stands between parts that are encoded together.
+BETWEEN = "\x01"
+#: The place between an ASCII letter or digit and the mark after it, but for the bar that ends a special token's name.
+BEFORE_MARK = re.compile(r"(?<=[A-Za-z0-9])(?=[!-/:-@\[-`{}~])")
 BLOCKS = "part int, block int, first long, doc_ids array<long>, lengths array<long>, codes binary"
 
 
@@ -85,23 +90,36 @@ class Codes:
 
 
 class WordIds(dict):
-    """Ids of white-space-free parts of texts as bytes. The tokenizer drops white space and splits there, so the
-    ids of a text are those of its parts."""
+    """Ids of parts of texts as bytes. The tokenizer drops white space and splits there, and between an ASCII letter
+    or digit and the ASCII mark after it, so the ids of a text are those of its parts."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.between = self.ids(BETWEEN)
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of whole texts. Parts not seen before go to the tokenizer in one call."""
-        split = [re.split("[ \n]+", text) for text in texts]
-        fresh = list({part for parts in split for part in parts if part not in self})
+        """Ids of whole texts. Parts not seen before go to the tokenizer as one text, with a character between them
+        whose id no other part has."""
+        split = [BEFORE_MARK.sub(" ", text).replace("\n", " ").split(" ") for text in texts]
+        fresh = set(chain.from_iterable(split)).difference(self)
         if len(self) + len(fresh) > MAX_CACHED:
             self.clear()
-            fresh = list({part for parts in split for part in parts})
-        for part, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self[part] = array("I", found.ids).tobytes()
+            fresh = set(chain.from_iterable(split))
+        alone = [part for part in fresh if BETWEEN in part] if len(self.between) == 1 else list(fresh)
+        for part in alone:
+            self[part] = self.ids(part).tobytes()
+        together = list(fresh.difference(alone))
+        if together:
+            found = self.ids(f" {BETWEEN} ".join(together))
+            packed, start = found.tobytes(), 0
+            for part, end in zip(together, [*(4 * np.flatnonzero(found == self.between[0])).tolist(), len(packed)], strict=True):
+                self[part] = packed[start:end]
+                start = end + 4
         return [b"".join(map(self.__getitem__, parts)) for parts in split]
 
 
@@ -116,20 +134,22 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str | None = None)
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
     end = np.array([END_ID], "<u4").tobytes()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part = WordIds(tokenizer.value), TaskContext.get().partitionId()
         block = first = held = 0
         ids, names, lengths = [], [], []
+        kinds = pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()
 
-        def flush() -> pd.DataFrame:
-            return pd.DataFrame([(part, block, first, names, lengths, pack(np.frombuffer(b"".join(ids), "<u4")))],
-                                columns=["part", "block", "first", "doc_ids", "lengths", "codes"])
+        def flush() -> pa.RecordBatch:
+            row = part, block, first, names, lengths, pack(np.frombuffer(b"".join(ids), "<u4"))
+            return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, kinds)],
+                                              ["part", "block", "first", "doc_ids", "lengths", "codes"])
 
         for batch in batches:
-            texts = (words.encode([t or "" for t in batch["text"].iloc[at:at + SLICE]]) for at in range(0, len(batch), SLICE))
-            for name, packed in zip(batch["doc_id"].astype(object), chain.from_iterable(texts)):
+            texts = (words.encode([t or "" for t in batch["text"].slice(at, SLICE).to_pylist()]) for at in range(0, len(batch), SLICE))
+            for name, packed in zip(batch["doc_id"].to_pylist(), chain.from_iterable(texts)):
                 ids.append(packed + end)
-                names.append(None if pd.isna(name) else int(name))
+                names.append(name)
                 lengths.append(len(ids[-1]) // 4)
                 held += lengths[-1]
                 if held >= BLOCK_TOKENS:
@@ -139,7 +159,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str | None = None)
             yield flush()
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInPandas(encode, BLOCKS).write.parquet(path))
+     .mapInArrow(encode, BLOCKS).write.parquet(path))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -340,3 +340,20 @@ def test_stages_keep_columns_named_like_a_measure(spark):
     text = " ".join(f"own{chr(97 + i)}" for i in range(20))
     docs = spark.createDataFrame([(1, text, "h", -7, "mine")], "doc_id long, text string, source string, n_words long, kept string")
     assert [tuple(r) for r in corpus_pipeline.drop_poor(spark, docs, "").collect()] == [(1, text, "h", -7, "mine")]
+
+
+def test_parts_encoded_together_have_the_ids_of_whole_texts(monkeypatch):
+    """All texts are made up for the test, from characters that the tokenizer treats apart."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        words = token_store.WordIds(f.read())
+    calls, ids = [], words.ids
+    words.ids = lambda text: calls.append(text) or ids(text)
+    assert len(words.encode([f"word{i}, again." for i in range(500)])) == 500 and len(calls) == 1
+    signs = ["'", "s", "re", ".", ",", "a", "H", "̱", "́", "e", "=", "̸", "3", "٣", "İ", "̇", " ", "\n", "\t", "\xa0",
+             "\x01", "<|endoftext|>", "<|", "|>", "_", "\xb2", "中", "ि", "\xdf", "Σ", "\x85", "\x1f", ""]
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(signs, rng.integers(30))) for _ in range(3000)]
+    monkeypatch.setattr(token_store, "MAX_CACHED", 2000)
+    for at in range(0, len(texts), 300):
+        for text, packed in zip(texts[at:at + 300], words.encode(texts[at:at + 300])):
+            assert np.frombuffer(packed, "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
