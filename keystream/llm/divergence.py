@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import CountVectorizer
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keystream.llm.text import ascii_lower
-from keystream.session import materialize, scratch_path
+from keystream.session import materialize
 
 #: Documents of a language that must hold a term for it to count.
 MIN_DOCUMENTS = 30
@@ -17,50 +19,51 @@ MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 #: Frequencies are whole numbers: parts of this one, plus 1. Every term counts this much more often than it was seen.
 UNIT, EXTRA = 1_000_000_000, 5
-#: Distinct terms that one vocabulary may be drawn from; more are dealt to several, by the hash of the term.
-MAX_TERMS = 5_000_000
+#: Sums of terms that a task holds before it hands them on.
+MAX_TERMS = 500_000
 #: Terms compared at once by a task.
 BLOCK_TERMS = 4096
-SEPARATOR = " "
-
-
-def letters(text: Column) -> Column:
-    """Maximal runs of letters from A to Z, lowered, and of characters beyond ASCII."""
-    return F.array_remove(F.split(ascii_lower(text), "[\\x00-\\x40\\x5B-\\x60\\x7B-\\x7F]+"), "")
 
 
 def group_counts(docs: DataFrame, min_documents: int, max_terms: int = MAX_TERMS) -> DataFrame:
     """How often each group holds each kept term of its language: lang, source, slot (the term's number), term, count.
 
-    ``docs`` has lang, source and terms. A term is counted together with its language, so that one CountVectorizer
-    keeps the terms of every language that ``min_documents`` of its own documents hold. Its vectors are added up per
-    group as (slot, count) pairs, never as arrays of the vocabulary's length.
+    ``docs`` has lang, source and text. Terms are maximal runs of letters from A to Z, lowered, and of characters beyond
+    ASCII. Every task adds up the terms of its documents by group and hands on its sums whenever they hold ``max_terms``
+    entries. A term is kept if ``min_documents`` documents of its language hold it.
     """
-    spark = docs.sparkSession
-    kinds = docs.select(F.explode("terms").alias("t")).agg(F.approx_count_distinct("t")).first()[0]
-    blocks, parts = kinds // max_terms + 1, []
-    for block in range(blocks):
-        held = docs.select("lang", "source", "terms" if blocks == 1 else F.filter(
-            "terms", lambda t: F.pmod(F.xxhash64(t), F.lit(blocks)) == block).alias("terms"))
-        vectorizer = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=2 ** 31 - 1)
-        try:
-            # Only the documents that hold a term decide whether it is kept.
-            model = vectorizer.fit(held.select(F.array_distinct("terms").alias("terms")))
-        except Exception as e:  # no term of this block is frequent enough
-            if "vocabulary size should be > 0" not in str(e):
-                raise
-            continue
-        path = scratch_path(spark, "term-vectors")
-        model.transform(held).select("lang", "source", "vector").write.parquet(path)
-        entries = spark.read.schema("lang string, source string, vector struct<indices:array<int>,values:array<double>>").parquet(path)
-        named = spark.createDataFrame(pd.DataFrame({"slot": range(len(model.vocabulary)), "term": model.vocabulary}), "slot long, term string")
-        summed = (entries.select("lang", "source", F.explode(F.arrays_zip("vector.indices", "vector.values")).alias("e"))
-                  .groupBy("lang", "source", F.col("e.indices").cast("long").alias("slot")).agg(F.sum(F.col("e.values").cast("long")).alias("count")))
-        parts.append(summed.join(named, "slot").withColumn("slot", F.col("slot") * blocks + block))
-    empty = spark.createDataFrame([], "slot long, lang string, source string, count long, term string")
-    for part in parts:
-        empty = empty.unionByName(part)
-    return empty.withColumn("term", F.expr(f"substring(term, char_length(lang) + {len(SEPARATOR) + 1})"))
+    # Lowers A to Z and blanks all other ASCII characters but letters; the bytes of characters beyond ASCII stay.
+    table = bytes(c if c > 127 or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups, held = {}, 0
+
+        def sums() -> Iterator[pa.RecordBatch]:
+            for (lang, source), (counts, documents) in groups.items():
+                n = len(counts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * n, pa.string()), pa.array([source] * n, pa.string()), pa.array(list(counts), pa.binary()).cast(pa.string()),
+                     pa.array(list(counts.values()), pa.int64()), pa.array([documents[t] for t in counts], pa.int64())],
+                    ["lang", "source", "term", "count", "documents"])
+
+        for batch in batches:
+            for lang, source, text in zip(*(batch[name].to_pylist() for name in ("lang", "source", "text"))):
+                counts, documents = groups.setdefault((lang, source), (Counter(), Counter()))
+                terms, before = text.encode().translate(table).split(), len(counts)
+                counts.update(terms)
+                documents.update(set(terms))
+                held += len(counts) - before
+                if held >= max_terms:
+                    yield from sums()
+                    groups, held = {}, 0
+        yield from sums()
+
+    summed = materialize(
+        docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, count long, documents long")
+        .groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents")))
+    kept = (summed.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents)
+            .select("lang", "term", F.monotonically_increasing_id().alias("slot")))
+    return summed.drop("documents").join(materialize(kept), ["lang", "term"]).select("lang", "source", "slot", "term", "count")
 
 
 def frequency(count: Column, total: Column, terms: Column) -> Column:
@@ -111,15 +114,14 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     by item. Repeated rows count each. A source that is alone in its language has no pairs; an empty table has no rows.
     """
     lang = F.coalesce("lang", F.lit(""))
-    named = docs.select(lang.alias("lang"), F.coalesce("source", F.lit("")).alias("source"), letters(F.coalesce("text", F.lit(""))).alias("terms"))
-    terms = materialize(named.select("lang", "source", F.transform("terms", lambda t: F.concat("lang", F.lit(SEPARATOR), t)).alias("terms")))
-    counts = materialize(group_counts(terms, min_documents))
+    named = docs.select(lang.alias("lang"), F.coalesce("source", F.lit("")).alias("source"), F.coalesce("text", F.lit("")).alias("text"))
+    counts = materialize(group_counts(named, min_documents))
     whole = counts.groupBy("lang", "slot").agg(F.sum("count").alias("all"))
     langs = whole.groupBy("lang").agg(F.count("*").alias("v"), F.sum("all").alias("whole_n"))
     sizes = counts.groupBy("lang", "source").agg(F.sum("count").alias("n"))
     filled = lambda c: F.coalesce(c, F.lit(0)).cast("long")
     groups = materialize(
-        terms.select("lang", "source").distinct().join(langs, "lang", "left").join(sizes, ["lang", "source"], "left")
+        named.select("lang", "source").distinct().join(langs, "lang", "left").join(sizes, ["lang", "source"], "left")
         .select("lang", "source", filled("v").alias("v"), filled("n").alias("n"), filled("whole_n").alias("whole_n"))
         .withColumn("none", F.when(F.col("v") > 0, frequency(F.lit(0).cast("long"), F.col("n"), F.col("v"))).otherwise(0)))
     placed = materialize(counts.join(groups, ["lang", "source"]).withColumn("p", frequency(F.col("count"), F.col("n"), F.col("v"))))

@@ -131,3 +131,9 @@ def test_estimates_are_unbiased_and_within_their_deviation():
     error = (meant * y).sum(1) - (x * y).sum(1)
     assert abs(error.mean()) < 0.01
     assert (np.abs(error) <= vectors.DEVIATIONS * aside).mean() > 0.999
+
+
+def test_term_counts_are_added_up_before_they_leave_a_task(spark):
+    docs = spark.createDataFrame([("en", "s", "One two, ONE é1é")] * 30 + [("en", "t", "two rare")], "lang string, source string, text string").coalesce(1)
+    counted = divergence.group_counts(docs, 30)
+    assert {(r.source, r.term, r["count"]) for r in counted.collect()} == {("s", "one", 60), ("s", "two", 30), ("s", "é", 60), ("t", "two", 1)}
