@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keystream.llm.text import ascii_lower, words
 from keystream.session import materialize
 
 STATES, ROUNDS = 8, 8
@@ -23,6 +25,8 @@ END = OWN + ENDINGS
 SYMBOLS = END + 1
 #: Longer documents are cut to this many tokens for training. Scores are of whole documents.
 STRETCH = 512
+#: Words that a task counts before it hands the sums on.
+MAX_COUNTED = 500_000
 #: Documents that a task works on at once.
 SLICE = 500
 
@@ -34,6 +38,19 @@ def sliced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[at:at + SLICE].copy()
 
 
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of texts, A to Z lowered, with their counts: sums of a task, handed on whenever they hold ``MAX_COUNTED`` words."""
+    counts = Counter()
+    rows = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "c"])
+    for batch in batches:
+        for text in batch["text"].to_pylist():
+            counts.update((text or "").encode().lower().split())
+            if len(counts) >= MAX_COUNTED:
+                yield rows()
+                counts.clear()
+    yield rows()
+
+
 def symbol_of(word: str) -> int:
     return OWN + zlib.crc32(word[-3:].encode()) % ENDINGS
 
@@ -123,14 +140,17 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     A null text is empty: only its end is scored. Rows that share a doc_id are scored one by one. An empty table gives no rows.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.monotonically_increasing_id().alias("row"))
-    spelt = docs.where(~F.col("held_out")).select(F.explode(words(ascii_lower(F.col("text")))).alias("word"))
-    counts = materialize(spelt.groupBy("word").agg(F.count("*").alias("c")))
+    counted = docs.where(~F.col("held_out")).select("text").mapInArrow(count_words, "word string, c long")
+    counts = materialize(counted.groupBy("word").agg(F.sum("c").alias("c")))
     ends = docs.where(~F.col("held_out")).count()
     n_words, kinds = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     n, v = n_words + ends, kinds + (ends > 0)
     top = counts.orderBy(F.desc("c"), "word").limit(COMMON).collect()
     spark = docs.sparkSession
-    common = spark.sparkContext.broadcast({r.word: (i if i < OWN else symbol_of(r.word), r.c) for i, r in enumerate(top)})
+    # Places of the commonest words, with the symbol and the logarithm at each.
+    common = spark.sparkContext.broadcast((
+        {r.word.encode(): i for i, r in enumerate(top)},
+        np.array([i if i < OWN else symbol_of(r.word) for i, r in enumerate(top)], "<u2"), np.log10(np.array([r.c for r in top], "f8") + 0.5)))
     own = {r.word for r in top[:OWN]}
 
     @F.pandas_udf("long")
@@ -144,17 +164,19 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         shares[s] = math.log10(total + 0.5 * (size + 1))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = common.value
+        places, own_symbols, own_logs = common.value
         for batch in sliced(batches):
             rows = []
             for text in batch["text"]:
-                found = [w.decode() for w in (text or "").encode().lower().split()]
-                hits = [known.get(w) for w in found]
-                symbols = np.array([symbol_of(w) if h is None else h[0] for w, h in zip(found, hits)] + [END], "<u2")
-                logs = np.log10(np.array([h[1] for h in hits if h], "f8") + 0.5)
-                mine = np.array([h[0] >= OWN for h in hits if h], bool)
-                rows.append((symbols.tobytes(), len(symbols), len(logs), logs.sum(), logs[mine].sum() - shares[symbols].sum(),
-                             [w for w, h in zip(found, hits) if h is None]))
+                found = (text or "").encode().lower().split()
+                place = np.fromiter(map(places.get, found, repeat(-1)), "i8", len(found))
+                hits, rare = place[place >= 0], [found[i].decode() for i in np.flatnonzero(place < 0)]
+                symbols = np.full(len(found) + 1, END, "<u2")
+                symbols[:-1][place >= 0] = own_symbols[hits]
+                symbols[:-1][place < 0] = [symbol_of(w) for w in rare]
+                logs = own_logs[hits]
+                rows.append((symbols.tobytes(), len(symbols), len(logs), logs.sum(),
+                             logs[own_symbols[hits] >= OWN].sum() - shares[symbols].sum(), rare))
             yield pd.DataFrame(rows, columns=["symbols", "n_tokens", "n_common", "logs", "inner", "rare"]).assign(
                 row=batch["row"].to_numpy(), doc_id=batch["doc_id"].to_numpy(), held_out=batch["held_out"].to_numpy())
 

@@ -7,6 +7,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -357,3 +358,10 @@ def test_parts_encoded_together_have_the_ids_of_whole_texts(monkeypatch):
     for at in range(0, len(texts), 300):
         for text, packed in zip(texts[at:at + 300], words.encode(texts[at:at + 300])):
             assert np.frombuffer(packed, "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_words_are_added_up_within_a_task(monkeypatch):
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())}) for texts in (["One two\x0bONE", None], ["É é one", ""])]
+    assert [b.to_pydict() for b in language_model.count_words(batches)] == [{"word": ["one", "two", "É", "é"], "c": [3, 1, 1, 1]}]
+    monkeypatch.setattr(language_model, "MAX_COUNTED", 2)
+    assert [b["c"].to_pylist() for b in language_model.count_words(batches)] == [[2, 1], [1, 1, 1], []]
